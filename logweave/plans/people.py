@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from logweave.functions.parse import SIGNED_DIGITS_PATTERN, strict_int
 from logweave.functions.text import field, split_all
+from logweave.session import run_folder, table_path
 from logweave.sources.files import load_table
+from logweave.streaming.runner import drain
+from logweave.streaming.sources import parquet_stream
 
 PEOPLE_SCHEMA = "name string, age int, hobby string"
 YOUNGER_THAN = 25
@@ -38,6 +41,14 @@ def hobby_people_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_people(load_table(spark, tables_dir, "hobby_files"), keep=("path", "line_no"))
 
 
+def hobby_ranking_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hobby ranking over the people files read as a stream, full ranking each trigger."""
+    lines = parquet_stream(spark, table_path(tables_dir, "hobby_files"))
+    ranking = hobby_ranking(parse_people(lines))
+    result = drain(ranking, run_folder(spark, "hobby_ranking"), "complete")
+    return result.orderBy(F.desc("count"), F.asc("hobby"))
+
+
 # Oracle SQL over ``hobby_files``: typed people rows.
 HOBBY_PEOPLE_PARSE_SQL = r"""
 WITH t AS (SELECT path, line_no, string_split(value, ';') AS p FROM hobby_files WHERE value <> '')

@@ -8,6 +8,8 @@ unknown part.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,11 @@ from logweave.functions.text import field, field_count, split_all, trim_control
 from logweave.operators.quarantine import OK, RAW, Parsed
 from logweave.operators.rank import top_k_per_group
 from logweave.operators.ranges import range_lookup
+from logweave.session import run_folder, table_path
 from logweave.sources.files import load_table
+from logweave.streaming.runner import drain, run_available
+from logweave.streaming.sinks import batch_text_folders, with_batch_time
+from logweave.streaming.sources import parquet_stream
 
 SEARCH_COLUMNS = ["partition", "offset", "session_id", "ip", "event_time", "keyword"]
 UNKNOWN = "0"
@@ -162,6 +168,39 @@ def search_trending_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyword_windows(searches, "ingest_ts", "4 seconds", "2 seconds")
 
 
+def trending_stream(records: DataFrame) -> DataFrame:
+    """Running searches per keyword, most searched first (complete mode)."""
+    searches = parse_searches(records).rows.where(F.col(OK))
+    return trending_totals(searches).orderBy(F.desc("count"), F.asc("keyword"))
+
+
+def geo_enrich_stream(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Enriched messages of every kept record, stamped with the batch time."""
+    searches = parse_searches(records).rows.where(F.col(OK))
+    return with_batch_time(geo_messages(locate(searches, ranges)))
+
+
+def search_trending_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running keyword totals of the search topic read as a stream."""
+    records = parquet_stream(spark, table_path(tables_dir, "search_stream"))
+    result = drain(trending_stream(records), run_folder(spark, "search_trending_total"), "complete")
+    return result.orderBy(F.desc("count"), F.asc("keyword"))
+
+
+def search_geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the search topic, append province and city, archive every batch as text.
+
+    Returns the archived messages of all batches.
+    """
+    records = parquet_stream(spark, table_path(tables_dir, "search_stream"))
+    enriched = geo_enrich_stream(records, load_table(spark, tables_dir, "ip_ranges"))
+    folder = run_folder(spark, "search_geo_enrich")
+    archive = os.path.join(folder, "messages")
+    run_available(enriched, "append", os.path.join(folder, "checkpoint"),
+                  sink=batch_text_folders(archive))
+    return spark.read.text(archive).select("value")
+
+
 # Oracle SQL over ``search_stream``: parsed searches (ingest_ts and message kept for reuse).
 SEARCH_ROWS_SQL = r"""
 WITH t AS (

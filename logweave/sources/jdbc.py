@@ -115,9 +115,14 @@ def _staging_name(table: str) -> str:
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                batch_size: int = 1000) -> None:
-    """Append all rows of ``df`` to ``table`` atomically: all rows or none."""
+                batch_size: int = 1000, keys: Sequence[str] = (), key_length: int = 4000) -> None:
+    """Append all rows of ``df`` to ``table`` atomically: all rows or none.
+
+    String ``keys`` (columns later filtered on) are stored as
+    ``VARCHAR(key_length)`` when the table is created.
+    """
     spark = df.sparkSession
+    properties = _with_key_types(df, keys, properties, key_length)
     _ensure_table(df, url, table, properties)
     stage = _staging_name(table)
     write_jdbc(df, url, stage, mode="overwrite", properties=properties, batch_size=batch_size)
