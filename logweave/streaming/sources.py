@@ -52,11 +52,12 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """Parquet files of a folder, or one Parquet file, read as a stream.
 
     Archived topics and line tables are replayed this way; files are taken
-    oldest first.  The schema is read from the files unless given.
+    oldest first, from nested folders too.  The schema is read from the
+    files unless given.
     """
     folder, name = (path, None) if os.path.isdir(path) else os.path.split(path)
     schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if name:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
