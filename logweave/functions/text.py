@@ -54,3 +54,15 @@ def field_count(parts: Column) -> Column:
 def field(parts: Column, n: int) -> Column:
     """Field ``n`` (1-based) of a split line, null when absent."""
     return F.get(parts, n - 1)
+
+
+def evaluate_once(df, expr: Column, name: str, keep: list[str | Column]):
+    """Select ``keep`` plus ``expr`` as column ``name``, computed once per row.
+
+    An expensive expression (a regex split) that feeds several fields and a
+    filter would otherwise be copied by the optimizer into each field and
+    into the pushed-down filter.  Producing it from a one-element
+    ``explode`` makes it a generated column: later projections read it and
+    filters on it stay above, so it is evaluated exactly once.
+    """
+    return df.select(*keep, F.explode(F.array(expr)).alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.parse import strict_int
-from logweave.functions.text import WHITESPACE, field, split_all, trim_control
+from logweave.functions.text import WHITESPACE, evaluate_once, field, split_all, trim_control
 from logweave.operators.quarantine import OK, RAW, Parsed
 from logweave.operators.rank import top_k, top_k_per_group
 from logweave.operators.segment import segment
@@ -26,9 +26,11 @@ def parse_clicks(lines: DataFrame, column: str = "value") -> Parsed:
     Brackets are removed from the query; case and Unicode are kept.  Both
     ranks must be decimal 32-bit integers with an optional sign.
     """
-    parts = split_all(trim_control(F.col(column)), f"[{WHITESPACE}]+")
-    typed = lines.select(
-        F.col(column).alias(RAW),
+    split = evaluate_once(lines, split_all(trim_control(F.col(column)), f"[{WHITESPACE}]+"),
+                          "_parts", [F.col(column).alias(RAW)])
+    parts = F.col("_parts")
+    typed = split.select(
+        RAW,
         F.size(parts).alias("_n"),
         field(parts, 1).alias("query_time"),
         field(parts, 2).alias("user_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.parse import compact_utc_timestamp, ipv4_number
-from logweave.functions.text import field, field_count, split_all, trim_control
+from logweave.functions.text import evaluate_once, field, field_count, split_all, trim_control
 from logweave.operators.quarantine import OK, RAW, Parsed
 from logweave.operators.rank import top_k_per_group
 from logweave.operators.ranges import range_lookup
@@ -37,12 +37,13 @@ def parse_searches(records: DataFrame, column: str = "value") -> Parsed:
     is read in UTC and is null when it does not have the compact form.
     ``ingest_ts`` is carried along for arrival-time windows.
     """
-    text = trim_control(F.col(column))
-    parts = split_all(text, ",")
-    typed = records.select(
-        F.col("partition"), F.col("offset"), F.col("ingest_ts"),
-        F.col(column).alias(RAW),
-        text.alias("message"),
+    trimmed = evaluate_once(records, trim_control(F.col(column)), "message",
+                            ["partition", "offset", "ingest_ts", F.col(column).alias(RAW)])
+    split = evaluate_once(trimmed, split_all(F.col("message"), ","), "_parts",
+                          ["partition", "offset", "ingest_ts", RAW, "message"])
+    parts = F.col("_parts")
+    typed = split.select(
+        "partition", "offset", "ingest_ts", RAW, "message",
         field_count(parts).alias("_n"),
         field(parts, 1).alias("session_id"),
         field(parts, 2).alias("ip"),
