@@ -30,6 +30,11 @@ class Parsed:
         """Rows that parsed, with only the typed columns."""
         return self.rows.where(F.col(OK)).select(*self.columns)
 
+    @property
+    def valid(self) -> DataFrame:
+        """Rows that parsed, with every column the parser produced."""
+        return self.rows.where(F.col(OK)).drop(OK)
+
     @property
     def rejected(self) -> DataFrame:
         """Rows that did not parse, with their raw text as ``raw``."""
