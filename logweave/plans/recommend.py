@@ -23,12 +23,23 @@ INT_MAX = 2147483647
 
 @dataclass(frozen=True)
 class RatingModel:
-    """A fitted model with its error on held-out ratings."""
+    """A fitted model with its error on held-out ratings.
+
+    Factors model the deviation from the mean training rating, so
+    predictions are ``mean + user . movie`` and heavy regularisation falls
+    back to the mean rather than to zero.
+    """
 
     model: ALSModel
+    mean: float
     holdout_rmse: float
     baseline_rmse: float
 
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows holding ``user`` and ``item`` ids."""
+        return self.model.transform(pairs).withColumn(
+            "prediction", F.col("prediction") + F.lit(self.mean))
+
 
 def numeric_id(text: Column) -> Column:
     """A non-negative int id for ALS: the id itself when it is a canonical integer
@@ -46,7 +57,7 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
             .withColumn("item", numeric_id(F.col("movie_id"))))
 
 
-def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
+def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.3,
         holdout: float = 0.2, seed: int = 42) -> RatingModel:
     """Fit on part of the ratings and measure RMSE on the held-out rest.
 
@@ -55,17 +66,18 @@ def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1
     """
     matrix = rating_matrix(ratings)
     train, test = matrix.randomSplit([1.0 - holdout, holdout], seed)
+    mean = train.agg(F.avg("rating")).first()[0]
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item",
-              ratingCol="rating", coldStartStrategy="drop", seed=seed, nonnegative=True)
-    model = als.fit(train)
+              ratingCol="residual", coldStartStrategy="drop", seed=seed)
+    model = als.fit(train.withColumn("residual", F.col("rating") - F.lit(mean)))
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    rmse = evaluator.evaluate(model.transform(test))
-    mean = train.agg(F.avg("rating")).first()[0]
+    fitted = RatingModel(model, mean, 0.0, 0.0)
+    rmse = evaluator.evaluate(fitted.predict(test))
     baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
-    return RatingModel(model, rmse, baseline)
+    return RatingModel(model, mean, rmse, baseline)
 
 
-def recommend(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+def recommend(fitted: RatingModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` best-scored movies that the user has not rated.
 
     Asks the model for ``k`` plus the largest number of movies any user has
@@ -74,9 +86,10 @@ def recommend(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
     """
     matrix = rating_matrix(ratings)
     most_rated = matrix.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + most_rated)
+    recs = fitted.model.recommendForAllUsers(k + most_rated)
     scored = recs.select("user", F.explode("recommendations").alias("r")) \
-        .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("predicted_rating"))
+        .select("user", F.col("r.item").alias("item"),
+                (F.col("r.rating") + F.lit(fitted.mean)).alias("predicted_rating"))
     unseen = scored.join(matrix.select("user", "item"), ["user", "item"], "left_anti")
     users = matrix.select("user", "user_id").distinct()
     items = matrix.select("item", "movie_id").distinct()
@@ -91,4 +104,4 @@ def movie_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model on the parsed ratings and recommend ten unseen movies per user."""
     ratings = parse_ratings(load_table(spark, tables_dir, "rating_log")).kept
     fitted = fit(ratings)
-    return recommend(fitted.model, ratings)
+    return recommend(fitted, ratings)

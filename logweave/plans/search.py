@@ -27,6 +27,7 @@ from logweave.streaming.sources import parquet_stream
 SEARCH_COLUMNS = ["partition", "offset", "session_id", "ip", "event_time", "keyword"]
 UNKNOWN = "0"
 SESSIONS_RSD = 0.02
+EXACT_BELOW = 64
 
 
 def parse_searches(records: DataFrame, column: str = "value") -> Parsed:
@@ -95,14 +96,24 @@ def province_top_keywords(located: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("province", F.col("rank").cast("int"), "keyword", "count")
 
 
-def distinct_sessions(searches: DataFrame, rsd: float = SESSIONS_RSD) -> DataFrame:
-    """Estimated distinct sessions per keyword (HyperLogLog++, relative error ``rsd``).
+def distinct_sessions(searches: DataFrame, rsd: float = SESSIONS_RSD,
+                      exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct sessions per keyword.
 
-    The sketch is a fixed-size buffer per keyword merged across tasks, so a
-    popular keyword costs no more memory than a rare one.
+    Large keywords use HyperLogLog++ (relative error ``rsd``): a fixed-size
+    buffer per keyword merged across tasks, so a popular keyword costs no
+    more memory than a rare one.  A sketch can be far off in relative terms
+    for tiny groups (two sessions in one register read as one), so keywords
+    estimated below ``exact_below`` are counted exactly in a second pass over
+    only their rows, which are few by construction.
     """
-    return searches.groupBy("keyword").agg(
-        F.approx_count_distinct("session_id", rsd).alias("sessions"))
+    estimates = searches.groupBy("keyword").agg(
+        F.approx_count_distinct("session_id", rsd).alias("_estimate"))
+    small = estimates.where(F.col("_estimate") < exact_below).select("keyword")
+    exact = (searches.join(small, "keyword", "left_semi").groupBy("keyword")
+             .agg(F.count_distinct("session_id").alias("_exact")))
+    return (estimates.join(exact, "keyword", "left")
+            .select("keyword", F.coalesce("_exact", "_estimate").alias("sessions")))
 
 
 def keyword_windows(searches: DataFrame, time_col: str, size: str, slide: str | None = None,
