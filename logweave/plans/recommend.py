@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.plans.ratings import parse_ratings
+from logweave.session import checkpoint_root
 from logweave.sources.files import load_table
 
 INT_MAX = 2147483647
@@ -58,13 +59,13 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
 
 
 def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.3,
-        holdout: float = 0.2, seed: int = 42) -> RatingModel:
+        holdout: float = 0.2, seed: int = 42, matrix: DataFrame | None = None) -> RatingModel:
     """Fit on part of the ratings and measure RMSE on the held-out rest.
 
     The baseline is the RMSE of predicting every held-out rating with the
     training mean, the bar a useful model must clear.
     """
-    matrix = rating_matrix(ratings)
+    matrix = matrix if matrix is not None else rating_matrix(ratings)
     train, test = matrix.randomSplit([1.0 - holdout, holdout], seed)
     mean = train.agg(F.avg("rating")).first()[0]
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item",
@@ -77,14 +78,15 @@ def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.3
     return RatingModel(model, mean, rmse, baseline)
 
 
-def recommend(fitted: RatingModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+def recommend(fitted: RatingModel, ratings: DataFrame, k: int = 10,
+              matrix: DataFrame | None = None) -> DataFrame:
     """Each user's ``k`` best-scored movies that the user has not rated.
 
     Asks the model for ``k`` plus the largest number of movies any user has
     rated, so that after removing rated movies at least ``k`` remain for
     every user who has that many unrated movies; the result is exact.
     """
-    matrix = rating_matrix(ratings)
+    matrix = matrix if matrix is not None else rating_matrix(ratings)
     most_rated = matrix.groupBy("user").count().agg(F.max("count")).first()[0] or 0
     recs = fitted.model.recommendForAllUsers(k + most_rated)
     scored = recs.select("user", F.explode("recommendations").alias("r")) \
@@ -101,7 +103,14 @@ def recommend(fitted: RatingModel, ratings: DataFrame, k: int = 10) -> DataFrame
 
 
 def movie_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the model on the parsed ratings and recommend ten unseen movies per user."""
+    """Fit the model on the parsed ratings and recommend ten unseen movies per user.
+
+    The rating matrix feeds the split, the fit and the recommendations, so
+    it is written once to the shared checkpoint folder (cutting its lineage
+    back to the raw lines) instead of being recomputed by each step.
+    """
+    checkpoint_root(spark)
     ratings = parse_ratings(load_table(spark, tables_dir, "rating_log")).kept
-    fitted = fit(ratings)
-    return recommend(fitted, ratings)
+    matrix = rating_matrix(ratings).checkpoint()
+    fitted = fit(ratings, matrix=matrix)
+    return recommend(fitted, ratings, matrix=matrix)
