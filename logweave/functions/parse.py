@@ -89,3 +89,18 @@ def millis_to_timestamp(c: Column | str) -> Column:
 def round_half_up(c: Column | str, places: int = 2) -> Column:
     """Round half away from zero at ``places`` decimals."""
     return F.round(_col(c), places)
+
+
+def mean_half_up(c: Column | str, places: int = 2) -> Column:
+    """Aggregate: the mean rounded half up at ``places`` decimals, exactly.
+
+    Values are summed as decimals (each double taken at its shortest decimal
+    form, as written in the source text), so a mean that is exactly halfway,
+    such as 75.225, rounds up however the binary sum would have landed.
+    When some value does not fit the decimal type the double mean is used.
+    """
+    value = _col(c)
+    exact = value.try_cast("decimal(28,10)")
+    unfit = F.count_if(value.isNotNull() & exact.isNull())
+    return F.when(unfit == 0, F.round(F.avg(exact), places).cast("double")) \
+        .otherwise(F.round(F.avg(value), places))
