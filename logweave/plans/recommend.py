@@ -82,16 +82,27 @@ def recommend(fitted: RatingModel, ratings: DataFrame, k: int = 10,
               matrix: DataFrame | None = None) -> DataFrame:
     """Each user's ``k`` best-scored movies that the user has not rated.
 
-    Asks the model for ``k`` plus the largest number of movies any user has
-    rated, so that after removing rated movies at least ``k`` remain for
-    every user who has that many unrated movies; the result is exact.
+    A user who rated ``r`` movies needs the top ``k + r`` scored movies for
+    ``k`` unseen ones to survive removing the rated ones.  Users are grouped
+    by the power of two above their ``r`` and each group asks the model for
+    ``k`` plus that bound, so a few heavy raters do not make every user
+    carry thousands of candidates; the result is still exact.
     """
     matrix = matrix if matrix is not None else rating_matrix(ratings)
-    most_rated = matrix.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = fitted.model.recommendForAllUsers(k + most_rated)
-    scored = recs.select("user", F.explode("recommendations").alias("r")) \
-        .select("user", F.col("r.item").alias("item"),
-                (F.col("r.rating") + F.lit(fitted.mean)).alias("predicted_rating"))
+    rated = matrix.groupBy("user").agg(F.count(F.lit(1)).alias("_rated"))
+    tiers = rated.withColumn("_tier", F.ceil(F.log2(F.greatest(F.col("_rated"), F.lit(1)))).cast("int"))
+    levels = sorted(r["_tier"] for r in tiers.select("_tier").distinct().collect())
+    scored = None
+    for level in levels:
+        users = tiers.where(F.col("_tier") == level).select("user")
+        recs = fitted.model.recommendForUserSubset(users, k + 2 ** level)
+        part = recs.select("user", F.explode("recommendations").alias("r")).select(
+            "user", F.col("r.item").alias("item"),
+            (F.col("r.rating") + F.lit(fitted.mean)).alias("predicted_rating"))
+        scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        return ratings.sparkSession.createDataFrame(
+            [], "user_id string, movie_id string, predicted_rating double, rank int")
     unseen = scored.join(matrix.select("user", "item"), ["user", "item"], "left_anti")
     users = matrix.select("user", "user_id").distinct()
     items = matrix.select("item", "movie_id").distinct()
