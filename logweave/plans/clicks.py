@@ -9,15 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from logweave.functions.parse import strict_int
-from logweave.functions.text import WHITESPACE, evaluate_once, field, split_all, trim_control
-from logweave.operators.quarantine import OK, RAW, Parsed
+from logweave.functions.text import WHITESPACE
+from logweave.operators.quarantine import Parsed
+from logweave.operators.records import parse_records
 from logweave.operators.rank import top_k, top_k_per_group
 from logweave.operators.segment import segment
 from logweave.sources.files import load_table
 
-CLICK_COLUMNS = ["query_time", "user_id", "query", "result_rank", "click_rank", "url"]
+CLICK_SCHEMA = StructType([
+    StructField("query_time", StringType()),
+    StructField("user_id", StringType()),
+    StructField("query", StringType()),
+    StructField("result_rank", IntegerType()),
+    StructField("click_rank", IntegerType()),
+    StructField("url", StringType()),
+])
+CLICK_COLUMNS = CLICK_SCHEMA.fieldNames()
 
 
 def parse_clicks(lines: DataFrame, column: str = "value") -> Parsed:
@@ -26,20 +35,8 @@ def parse_clicks(lines: DataFrame, column: str = "value") -> Parsed:
     Brackets are removed from the query; case and Unicode are kept.  Both
     ranks must be decimal 32-bit integers with an optional sign.
     """
-    split = evaluate_once(lines, split_all(trim_control(F.col(column)), f"[{WHITESPACE}]+"),
-                          "_parts", [F.col(column).alias(RAW)])
-    parts = F.col("_parts")
-    typed = split.select(
-        RAW,
-        F.size(parts).alias("_n"),
-        field(parts, 1).alias("query_time"),
-        field(parts, 2).alias("user_id"),
-        F.translate(field(parts, 3), "[]", "").alias("query"),
-        strict_int(field(parts, 4)).alias("result_rank"),
-        strict_int(field(parts, 5)).alias("click_rank"),
-        field(parts, 6).alias("url"))
-    ok = (F.col("_n") == 6) & F.col("result_rank").isNotNull() & F.col("click_rank").isNotNull()
-    return Parsed(typed.withColumn(OK, F.coalesce(ok, F.lit(False))), CLICK_COLUMNS)
+    parsed = parse_records(lines, f"[{WHITESPACE}]+", CLICK_SCHEMA, column)
+    return Parsed(parsed.rows.withColumn("query", F.translate("query", "[]", "")), CLICK_COLUMNS)
 
 
 def hour_of(query_time: str = "query_time"):

@@ -125,3 +125,17 @@ def test_cells_round_trip_to_newest_values(spark, scratch):
     current = {r["row_key"]: (r["value"], r["version"])
                for r in cells.latest_cells(spark.read.parquet(store)).collect()}
     assert current == {"spark": ("12", 2), "hive": ("6", 1)}
+
+
+def test_generic_delimited_parser(spark):
+    from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+    from logweave.operators.records import parse_records
+    schema = StructType([StructField("name", StringType()), StructField("n", IntegerType()),
+                         StructField("x", DoubleType()), StructField("t", LongType())])
+    raw = spark.createDataFrame([(1, "a|1|2.5|10"), (2, " b|-2|1e3|11|| "), (3, "c|1.0|2|3"),
+                                 (4, "d|1|2"), (5, None), (6, "|3|.5|-4")], "id int, value string")
+    parsed = parse_records(raw, r"\|", schema, keep=("id",))
+    assert [tuple(r) for r in parsed.kept.orderBy("id").collect()] == [
+        (1, "a", 1, 2.5, 10), (2, "b", -2, 1000.0, 11), (6, "", 3, 0.5, -4)]
+    assert sorted((r["raw"] or "") for r in parsed.rejected.collect()) == ["", "c|1.0|2|3", "d|1|2"]
