@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 WHITESPACE = r" \t\n\x0B\f\r"
 CONTROL_OR_SPACE = r"\x00-\x20"
 TOKEN_PATTERN = rf"[^{WHITESPACE}]+"
+# The characters U+0000 to U+0020 themselves, for character-set trimming.
+CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Strip leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(_col(c), rf"^[{CONTROL_OR_SPACE}]+|[{CONTROL_OR_SPACE}]+$", "")
+    return F.trim(_col(c), F.lit(CONTROL_CHARS))
 
 
 def is_nonblank(c: Column | str) -> Column:
@@ -45,8 +47,18 @@ def split_all(c: Column | str, pattern: str) -> Column:
     return F.split(_col(c), pattern, -1)
 
 
-def field_count(parts: Column) -> Column:
-    """Number of fields of a split line, not counting trailing empty fields."""
+def field_count(parts: Column, text: Column | None = None, sep_char: str | None = None) -> Column:
+    """Number of fields of a split line, not counting trailing empty fields.
+
+    With the split ``text`` and a single-character literal separator
+    ``sep_char``, the trailing empty fields are exactly the separators at
+    the end of the text, so the count comes from string lengths.  Otherwise
+    the array is searched from the end for its last non-empty field.
+    """
+    if text is not None and sep_char is not None and len(sep_char) == 1:
+        stripped = F.rtrim(text, F.lit(sep_char))
+        trailing = F.char_length(text) - F.char_length(stripped)
+        return F.when(stripped == "", F.lit(0)).otherwise(F.size(parts) - trailing)
     last_filled = F.array_position(F.reverse(F.transform(parts, lambda x: x != F.lit(""))), True)
     return F.when(last_filled == 0, F.lit(0)).otherwise(F.size(parts) - last_filled + 1)
 

@@ -35,15 +35,29 @@ def _convert(text: Column, data_type) -> Column:
     raise TypeError(f"unsupported field type {data_type}")
 
 
+TEXT = "_text"
+
+
+def _literal_char(sep: str) -> str | None:
+    """The separator character when ``sep`` is a single literal character."""
+    if len(sep) == 1 and not sep.isalnum() and sep not in ".[]{}()\\*+?^$|":
+        return sep
+    if len(sep) == 2 and sep[0] == "\\" and not sep[1].isalnum():
+        return sep[1]
+    return None
+
+
 def split_fields(lines: DataFrame, sep: str, column: str = "value", keep: Sequence[str] = (),
                  trim: bool = True) -> DataFrame:
-    """``keep`` columns, the raw line as ``_raw`` and its fields as ``_parts``.
+    """``keep`` columns, the raw line as ``_raw``, the trimmed text as ``_text``
+    and its fields as ``_parts``.
 
     The split is evaluated once per line (see ``evaluate_once``), however
     many fields and filters read it later.
     """
     text = trim_control(F.col(column)) if trim else F.col(column)
-    return evaluate_once(lines, split_all(text, sep), FIELDS, [*keep, F.col(column).alias(RAW)])
+    trimmed = evaluate_once(lines, text, TEXT, [*keep, F.col(column).alias(RAW)])
+    return evaluate_once(trimmed, split_all(F.col(TEXT), sep), FIELDS, [*keep, RAW, TEXT])
 
 
 def parse_records(lines: DataFrame, sep: str, schema: StructType, column: str = "value",
@@ -55,7 +69,7 @@ def parse_records(lines: DataFrame, sep: str, schema: StructType, column: str =
     """
     split = split_fields(lines, sep, column, keep)
     parts = F.col(FIELDS)
-    n = F.size(parts) if count_trailing_empty else field_count(parts)
+    n = F.size(parts) if count_trailing_empty else field_count(parts, F.col(TEXT), _literal_char(sep))
     typed = split.select(*keep, RAW, n.alias("_n"),
                          *[_convert(field(parts, i + 1), f.dataType).alias(f.name)
                            for i, f in enumerate(schema.fields)])

@@ -45,7 +45,7 @@ def parse_searches(records: DataFrame, column: str = "value") -> Parsed:
     parts = F.col("_parts")
     typed = split.select(
         "partition", "offset", "ingest_ts", RAW, "message",
-        field_count(parts).alias("_n"),
+        field_count(parts, F.col("message"), ",").alias("_n"),
         field(parts, 1).alias("session_id"),
         field(parts, 2).alias("ip"),
         compact_utc_timestamp(field(parts, 3)).alias("event_time"),

@@ -47,6 +47,25 @@ def test_field_count_ignores_trailing_empty_fields(spark):
     assert count(",,,", ",") == 0
 
 
+def test_field_count_shortcut_for_single_character_separators(spark):
+    import random
+    rng = random.Random(11)
+    texts = ["".join(rng.choice("a,,b ") for _ in range(rng.randint(0, 9))) for _ in range(400)]
+    texts += [",,,", "a,", ",a", "", "a,b,,"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    parts = split_all(F.col("v"), ",")
+    rows = df.select(field_count(parts).alias("slow"), field_count(parts, F.col("v"), ",").alias("fast"),
+                     "v").collect()
+    for r in rows:
+        java_like = len([f for f in r["v"].split(",")]) if r["v"].strip(",") else 0
+        if java_like:
+            parts_list = r["v"].split(",")
+            while parts_list and parts_list[-1] == "":
+                parts_list.pop()
+            java_like = len(parts_list)
+        assert r["slow"] == r["fast"] == java_like, r["v"]
+
+
 def test_strict_numbers(spark):
     assert one(spark, strict_int, "+42") == 42
     assert one(spark, strict_int, "-7") == -7
