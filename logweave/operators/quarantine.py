@@ -2,7 +2,7 @@
 
 A parser returns one frame with every input row, the typed fields, a
 boolean ``_ok`` and the raw text.  ``kept`` and ``rejected`` are two views
-of it; ``write_split`` stores both in a single pass, partitioned by status,
+of it; ``write_split`` stores both in a single pass, partitioned by ``parse_status``,
 so a large input is read once.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 OK = "_ok"
 RAW = "_raw"
+STATUS = "parse_status"
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,15 @@ class Parsed:
             .withColumn("dropped", F.col("total") - F.col("kept"))
 
     def write_split(self, path: str, fmt: str = "parquet") -> None:
-        """Write kept rows and the quarantine in one job under ``path/status=...``."""
+        """Write kept rows and the quarantine in one job under ``path/parse_status=...``."""
         status = F.when(F.col(OK), F.lit("kept")).otherwise(F.lit("rejected"))
         out = self.rows.select(*[F.when(F.col(OK), F.col(c)).alias(c) for c in self.columns],
                                F.when(~F.col(OK), F.col(RAW)).alias("raw"),
-                               status.alias("status"))
-        out.write.mode("overwrite").partitionBy("status").format(fmt).save(path)
+                               status.alias(STATUS))
+        out.write.mode("overwrite").partitionBy(STATUS).format(fmt).save(path)
+
+    def store(self, path: str) -> DataFrame:
+        """Write kept rows and the quarantine in one pass; return the kept rows as stored."""
+        self.write_split(path)
+        stored = self.rows.sparkSession.read.parquet(path)
+        return stored.where(F.col(STATUS) == "kept").select(*self.columns)

@@ -7,6 +7,8 @@ makes seven fields and the line is set aside.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -16,6 +18,7 @@ from logweave.operators.quarantine import Parsed
 from logweave.operators.records import parse_records
 from logweave.operators.rank import top_k, top_k_per_group
 from logweave.operators.segment import segment
+from logweave.session import run_folder
 from logweave.sources.files import load_table
 
 CLICK_SCHEMA = StructType([
@@ -130,8 +133,9 @@ def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed click records of ``click_log``."""
-    return _clicks(spark, tables_dir)
+    """Typed click records of ``click_log``, stored with the quarantine of malformed lines."""
+    parsed = parse_clicks(load_table(spark, tables_dir, "click_log"))
+    return parsed.store(os.path.join(run_folder(spark, "click_log_parse"), "clicks"))
 
 
 def click_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,8 +143,8 @@ def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed searches of ``search_stream``."""
-    return _parsed(spark, tables_dir).kept
+    """Typed searches of ``search_stream``, stored with the quarantine of malformed records."""
+    return _parsed(spark, tables_dir).store(os.path.join(run_folder(spark, "search_parse"), "searches"))
 
 
 def search_ip_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

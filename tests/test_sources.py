@@ -83,8 +83,8 @@ def test_quarantine_keeps_raw_lines_in_one_pass(spark, scratch):
         ("1", "2", 4.0, 978300000), ("3", "4", 5.0, 978300001)]
     out = os.path.join(scratch, "split")
     parsed.write_split(out)
-    assert spark.read.parquet(os.path.join(out, "status=kept")).count() == 2
-    rejected = sorted(r["raw"] for r in spark.read.parquet(os.path.join(out, "status=rejected")).collect())
+    assert spark.read.parquet(os.path.join(out, "parse_status=kept")).count() == 2
+    rejected = sorted(r["raw"] for r in spark.read.parquet(os.path.join(out, "parse_status=rejected")).collect())
     assert rejected == ["", "1::2::4::99999999999999999999", "5::6::four::1", "7::8::3"]
     assert tuple(parsed.counts().first()) == (6, 2, 4)
 

@@ -85,6 +85,32 @@ def test_watermark_trace_and_batch_equivalent(spark, scratch):
     assert batch == final
 
 
+def test_watermark_and_windows_resume_from_checkpoint(spark, scratch):
+    source = os.path.join(scratch, "ticks")
+    os.makedirs(source)
+    emitted: list[dict] = []
+
+    def collect(batch, batch_id):
+        rows = {(r["window_start"].second, r["word"]): r["count"] for r in batch.collect()}
+        if rows:
+            emitted.append(rows)
+
+    schema = "batch_no bigint, value string"
+    checkpoint = os.path.join(scratch, "cp")
+    for feeds_now in (WATERMARK_FEEDS[:3], WATERMARK_FEEDS[3:]):
+        stream = parquet_stream(spark, source, schema=spark.createDataFrame([], schema).schema)
+        counts = feeds.watermarked_window_counts(feeds.tick_words(stream))
+        query = start(counts, "update", checkpoint, sink=collect)
+        try:
+            for rows in feeds_now:
+                n = WATERMARK_FEEDS.index(rows)
+                feed(spark, source, n, [(n, tick(s, w)) for s, w in rows], schema)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert emitted == WATERMARK_EMITTED
+
+
 def test_running_counts_resume_after_restart(spark, scratch):
     source, job = os.path.join(scratch, "lines"), os.path.join(scratch, "job")
     os.makedirs(source)
