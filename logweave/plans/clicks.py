@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -124,6 +124,21 @@ def user_query_lists(clicks: DataFrame) -> DataFrame:
             .withColumn("n_queries", F.size("queries").cast("bigint")))
 
 
+def rank_report(clicks: DataFrame) -> DataFrame:
+    """Per result rank: clicks, their share of all clicks, and the mean click order.
+
+    Shows how strongly clicks concentrate on the first results.  The share
+    divides by a total taken over the per-rank rows, a table as small as
+    the number of ranks.
+    """
+    per_rank = clicks.groupBy("result_rank").agg(F.count(F.lit(1)).alias("clicks"),
+                                                 F.avg("click_rank").alias("avg_click_rank"))
+    everything = Window.partitionBy()
+    return per_rank.select("result_rank", "clicks",
+                           (F.col("clicks") / F.sum("clicks").over(everything)).alias("share"),
+                           "avg_click_rank")
+
+
 def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_clicks(load_table(spark, tables_dir, "click_log")).kept
 
@@ -185,6 +200,11 @@ def click_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_users(_clicks(spark, tables_dir))
 
 
+def click_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, share of clicks and mean click order per result rank."""
+    return rank_report(_clicks(spark, tables_dir))
+
+
 def click_user_query_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct queries of every user as a sorted list."""
     return user_query_lists(_clicks(spark, tables_dir))
@@ -257,3 +277,11 @@ SELECT user_id, list_sort(list(DISTINCT query)) AS queries,
        count(DISTINCT query)::BIGINT AS n_queries
 FROM c GROUP BY user_id
 """
+
+# Oracle SQL: clicks, share and mean click order per result rank.
+CLICK_RANK_REPORT_SQL = f"""
+WITH c AS ({CLICK_LOG_PARSE_SQL}),
+r AS (SELECT result_rank, count(*)::BIGINT AS clicks, avg(click_rank)::DOUBLE AS avg_click_rank
+      FROM c GROUP BY result_rank)
+SELECT result_rank, clicks, clicks / sum(clicks) OVER () AS share, avg_click_rank FROM r
+"""

@@ -128,6 +128,14 @@ def keyword_windows(searches: DataFrame, time_col: str, size: str, slide: str |
     return counts.select(*cols, "keyword", "count")
 
 
+def hourly_traffic(searches: DataFrame) -> DataFrame:
+    """Searches per hour of event time (UTC), busiest first; records without a time are left out."""
+    return (searches.where(F.col("event_time").isNotNull())
+            .groupBy(F.date_trunc("hour", "event_time").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("searches"))
+            .orderBy(F.desc("searches"), F.asc("hour_start")))
+
+
 def trending_totals(searches: DataFrame) -> DataFrame:
     """Searches per keyword since the start (batch or running stream)."""
     return searches.groupBy("keyword").agg(F.count(F.lit(1)).alias("count"))
@@ -174,6 +182,11 @@ def search_keyword_event_windows(spark: SparkSession, tables_dir: str) -> DataFr
                            with_end=False)
 
 
+def search_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches per hour of the time they happened, busiest first."""
+    return hourly_traffic(_parsed(spark, tables_dir).kept)
+
+
 def search_trending_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches per keyword in 4-second arrival windows sliding every 2 seconds."""
     searches = _parsed(spark, tables_dir).rows.where(F.col(OK))
@@ -327,3 +340,10 @@ SEARCH_GEO_ENRICH_SQL = f"""
 WITH l AS ({SEARCH_LOCATED_SQL})
 SELECT message || ',' || province || ',' || city AS value FROM l
 """
+
+# Oracle SQL: searches per hour of event time, busiest first.
+SEARCH_HOURLY_TRAFFIC_SQL = f"""
+WITH s AS ({SEARCH_ROWS_SQL})
+SELECT date_trunc('hour', event_time) AS hour_start, count(*)::BIGINT AS searches
+FROM s WHERE event_time IS NOT NULL GROUP BY 1 ORDER BY searches DESC, hour_start ASC
+"""
