@@ -84,3 +84,16 @@ def test_top_k_and_per_group(spark):
                               "h int, t string, n int")
     got = sorted(tuple(r) for r in top_k_per_group(g, ["h"], 2, [F.desc("n"), F.asc("t")]).collect())
     assert got == [(1, "x", 2, 1), (1, "y", 2, 2), (2, "x", 9, 1)]
+
+
+def test_max_before_matches_a_running_maximum(spark):
+    from logweave.operators.prefix import max_before
+    rng = random.Random(5)
+    keys = rng.sample(range(0, 50_000), 700)
+    rows = [(k, rng.randint(-100, 100)) for k in keys]
+    df = spark.createDataFrame(rows, "k bigint, v int")
+    got = {r["k"]: r["m"] for r in max_before(df, "k", "v", "m", block=64).collect()}
+    best = None
+    for k, v in sorted(rows):
+        assert got[k] == best
+        best = v if best is None else max(best, v)
