@@ -59,9 +59,20 @@ def query_terms(clicks: DataFrame, lexicon: DataFrame) -> DataFrame:
     return segment(clicks, "query", terms, out_col="term", position_col="position")
 
 
-def top_keywords(terms: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent terms; ties by term."""
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("count"))
+def term_counts(clicks: DataFrame, lexicon: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Occurrences of every term over all clicks, per ``keys``: ``*keys, term, count``.
+
+    Clicks are first counted per (keys, query), combining on the map side,
+    so each distinct query is segmented once and its terms are weighted by
+    its clicks; a popular query costs one segmentation, not one per click.
+    """
+    per_query = clicks.groupBy(*keys, "query").agg(F.count(F.lit(1)).alias("_clicks"))
+    terms = query_terms(per_query, lexicon)
+    return terms.groupBy(*keys, "term").agg(F.sum("_clicks").alias("count"))
+
+
+def top_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent terms of ``term, count`` rows; ties by term."""
     return top_k(counts, k, [F.desc("count"), F.asc("term")])
 
 
@@ -92,8 +103,7 @@ def hourly_traffic(clicks: DataFrame) -> DataFrame:
 def hourly_top_keywords(clicks: DataFrame, lexicon: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent terms of every hour, ranked 1..k; ties by term."""
     with_hour = clicks.select(hour_of().alias("hour"), "query").where(F.col("hour").isNotNull())
-    terms = query_terms(with_hour, lexicon)
-    counts = terms.groupBy("hour", "term").agg(F.count(F.lit(1)).alias("count"))
+    counts = term_counts(with_hour, lexicon, ("hour",))
     ranked = top_k_per_group(counts, ["hour"], k, [F.desc("count"), F.asc("term")])
     return ranked.select("hour", F.col("rank").cast("int"), "term", "count")
 
@@ -161,8 +171,7 @@ def click_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent search terms over all clicks."""
-    return top_keywords(query_terms(_clicks(spark, tables_dir).select("query"),
-                                    _lexicon(spark, tables_dir)))
+    return top_keywords(term_counts(_clicks(spark, tables_dir), _lexicon(spark, tables_dir)))
 
 
 def click_user_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,3 +294,48 @@ r AS (SELECT result_rank, count(*)::BIGINT AS clicks, avg(click_rank)::DOUBLE AS
       FROM c GROUP BY result_rank)
 SELECT result_rank, clicks, clicks / sum(clicks) OVER () AS share, avg_click_rank FROM r
 """
+
+# Oracle SQL: dictionary pieces of every click's query, longest term first (with the time).
+CLICK_TERM_ROWS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT regexp_replace(term, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS term
+  FROM lexicon WHERE kind = 'term'
+),
+p AS (
+  SELECT '(' || string_agg(regexp_escape(term), '|' ORDER BY length(term) DESC, term)
+         || '|[^ \\t\\n\\x0B\\f\\r])' AS pat
+  FROM d WHERE term <> ''
+),
+c AS ({CLICK_LOG_PARSE_SQL}),
+q AS (SELECT DISTINCT query FROM c),
+s AS (
+  SELECT q.query,
+         regexp_extract_all(regexp_replace(q.query, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                            (SELECT pat FROM p), 1) AS pieces
+  FROM q
+),
+t AS (SELECT query, CAST(generate_subscripts(pieces, 1) AS INTEGER) AS position, unnest(pieces) AS term FROM s)
+SELECT c.query_time, c.user_id, c.query, t.position, t.term FROM c JOIN t ON c.query = t.query
+"""
+
+# Oracle SQL: dictionary pieces of every click's query.
+CLICK_QUERY_TERMS_SQL = f"""
+WITH t AS ({CLICK_TERM_ROWS_SQL})
+SELECT user_id, query, position, term FROM t
+"""
+
+# Oracle SQL: the three most frequent terms of every hour.
+CLICK_HOURLY_TOP_KEYWORDS_SQL = f"""
+WITH t AS ({CLICK_TERM_ROWS_SQL}),
+h AS (SELECT CAST(substr(query_time, 1, 2) AS INTEGER) AS hour, term FROM t
+      WHERE regexp_full_match(substr(query_time, 1, 2), '[0-9]{{2}}')),
+c AS (SELECT hour, term, count(*)::BIGINT AS count FROM h GROUP BY hour, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY count DESC, term ASC) AS rank FROM c)
+SELECT hour, CAST(rank AS INTEGER) AS rank, term, count FROM r WHERE rank <= 3
+"""
+
+# Oracle SQL: the ten most frequent terms.
+CLICK_TOP_KEYWORDS_SQL = f"""
+WITH t AS ({CLICK_QUERY_TERMS_SQL})
+SELECT term, count(*)::BIGINT AS count FROM t GROUP BY term ORDER BY count DESC, term ASC LIMIT 10
+"""
