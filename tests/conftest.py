@@ -19,6 +19,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="logweave-tests-")
     session = build_session(app="logweave-tests", master="local[4]", shuffle_partitions=4,
                             extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+                                   "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                                    "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

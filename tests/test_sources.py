@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from logweave.operators.quarantine import Parsed
 from logweave.plans import clicks, directory, ratings, words
 from logweave.sources import cells, files, jdbc
@@ -139,3 +141,23 @@ def test_generic_delimited_parser(spark):
     assert [tuple(r) for r in parsed.kept.orderBy("id").collect()] == [
         (1, "a", 1, 2.5, 10), (2, "b", -2, 1000.0, 11), (6, "", 3, 0.5, -4)]
     assert sorted((r["raw"] or "") for r in parsed.rejected.collect()) == ["", "c|1.0|2|3", "d|1|2"]
+
+
+def test_catalog_tables_and_partition_resizing(spark, scratch):
+    df = spark.range(40).withColumn("k", F.col("id") % 4)
+    df.write.mode("overwrite").saveAsTable("numbers_for_test")
+    assert files.read_table(spark, "numbers_for_test").count() == 40
+    assert files.resize(df.repartition(8), 2).rdd.getNumPartitions() == 2
+    assert files.resize(df.coalesce(1), 6).rdd.getNumPartitions() == 6
+    keyed = files.resize(df, 3, by=["k"])
+    assert keyed.rdd.getNumPartitions() == 3
+
+
+def test_console_sink_runs_to_completion(spark, scratch):
+    from logweave.streaming.runner import run_available
+    from logweave.streaming.sinks import to_console
+    from logweave.streaming.sources import parquet_stream
+    source = os.path.join(scratch, "lines")
+    spark.createDataFrame([("a b",)], "value string").write.parquet(source)
+    stream = parquet_stream(spark, source)
+    run_available(stream, "append", os.path.join(scratch, "cp"), writer=to_console(stream, rows=5))
