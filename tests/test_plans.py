@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from logweave.plans import calls, clicks, devices, ratings, search, words
+from logweave.sources.files import load_table
 
 
 def plan(df) -> str:
@@ -35,5 +36,6 @@ def test_no_python_evaluation_in_reports(spark, small_tables):
 
 
 def test_parse_splits_each_line_once(spark, small_tables):
-    text = plan(clicks.click_log_parse(spark, small_tables))
+    lines = load_table(spark, small_tables, "click_log")
+    text = plan(clicks.parse_clicks(lines).kept)
     assert text.count("split(") == 1
