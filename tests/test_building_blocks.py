@@ -96,3 +96,21 @@ def test_arrival_stamp(spark):
     assert stamp_arrival(df).first()["arrival_ts"] is not None
     stamped = df.withColumn("arrival_ts", F.lit(None).cast("timestamp"))
     assert stamp_arrival(stamped).first()["arrival_ts"] is None
+
+
+def test_partition_batches_share_one_setup(spark):
+    from logweave.operators.batches import map_batches
+
+    def setup():
+        return {"setups": 1, "prefix": "p-"}
+
+    def label(batch, resource):
+        return batch.assign(label=resource["prefix"] + batch["id"].astype(str),
+                            setups=resource["setups"])
+
+    df = spark.range(0, 1000, numPartitions=4)
+    out = map_batches(df, label, "id long, label string, setups int", setup=setup)
+    rows = out.collect()
+    assert len(rows) == 1000 and all(r["label"] == f"p-{r['id']}" for r in rows)
+    plain = map_batches(df, lambda b: b.assign(id=b["id"] * 2), "id long")
+    assert plain.agg(F.sum("id")).first()[0] == 999000
