@@ -122,6 +122,7 @@ def test_compact_json_escapes_only_what_json_requires(spark):
 
 
 def test_normalize_name_in_dataframes_and_sql(spark):
+    # Made-up names for the test.
     rows = [(" Michael\t",), ("andy",), ("straße",), (None,)]
     df = spark.createDataFrame(rows, "name string")
     assert [r[0] for r in df.select(normalize_name("name")).collect()] == [

@@ -29,6 +29,7 @@ def test_whole_files_and_lines_agree(spark, scratch):
 
 
 def test_csv_and_json_readers(spark, scratch):
+    # Made-up people for the test.
     path = os.path.join(scratch, "people.csv")
     with open(path, "w") as f:
         f.write("name;age\nAnn;30\nBo;19\n")
@@ -36,6 +37,7 @@ def test_csv_and_json_readers(spark, scratch):
     assert dict(inferred.dtypes) == {"name": "string", "age": "int"}
     declared = files.read_csv(spark, path, sep=";", schema="name string, age string")
     assert declared.count() == 3
+    # Made-up people for the test.
     jpath = os.path.join(scratch, "people.json")
     with open(jpath, "w") as f:
         f.write('{"name":"Michael"}\n{"name":"Andy","age":30}\n{"name":"Justin","age":19}\n')
@@ -106,6 +108,7 @@ def test_click_lines_with_spaces_or_bad_ranks_are_set_aside(spark):
 
 def test_jdbc_reads_a_join_evaluated_by_the_database(spark):
     url = jdbc.LOCAL_URL
+    # Made-up employees and departments for the test.
     emp = spark.createDataFrame([(1001, "a"), (1002, "b"), (1003, "c"), (1004, "d")], "deptno int, name string")
     dept = spark.createDataFrame([(1001, "sales"), (1002, "ops")], "deptno int, dname string")
     jdbc.replace_jdbc(emp, url, "emp_test")

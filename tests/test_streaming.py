@@ -151,6 +151,7 @@ def test_upserts_replace_and_repeat_harmlessly(spark):
 def test_hobby_ranking_over_arriving_files(spark, scratch):
     folder = os.path.join(scratch, "people")
     os.makedirs(folder)
+    # Made-up people for the test.
     rows = ["Ann;20;basketball", "Bo;21;basketball", "Cy;22;basketball", "Di;19;swimming",
             "Ed;18;swimming", "Fi;24;running", "Gu;25;running", "Ho;40;basketball", "Ix;31;swimming"]
     people_lines = watch_text(spark, folder, max_files_per_trigger=1)
@@ -189,6 +190,7 @@ def test_per_batch_counts_restart_every_batch(spark, scratch):
 
 
 def test_successful_calls_pass_continuous_processing(spark):
+    # Made-up call records generated from a rate source.
     rate = spark.readStream.format("rate").option("rowsPerSecond", 50).option("numPartitions", 1).load()
     status = F.when(F.col("value") % 3 == 0, F.lit("success")).otherwise(F.lit("Success"))
     records = rate.select(F.concat(F.lit(" s"), F.col("value").cast("string"), F.lit(",1,2,"), status,
