@@ -97,3 +97,28 @@ def test_max_before_matches_a_running_maximum(spark):
     for k, v in sorted(rows):
         assert got[k] == best
         best = v if best is None else max(best, v)
+
+
+def test_range_lookup_shuffle_path_with_a_hot_bucket(spark):
+    rng = random.Random(9)
+    ranges = [(i * 1000, i * 1000 + 499, f"r{i}") for i in range(200)]
+    hot = 5_123
+    points = [hot] * 600 + [rng.randrange(0, 200_000) for _ in range(1200)]
+    pdf = spark.createDataFrame([(i, p) for i, p in enumerate(points)], "id int, p bigint")
+    rdf = spark.createDataFrame(ranges, "lo bigint, hi bigint, name string")
+    looked = range_lookup(pdf, "p", rdf, "lo", "hi", ["name"], bucket_bits=10, broadcast_row_limit=0)
+    got = {r["id"]: r["name"] for r in looked.collect()}
+    assert len(got) == len(points)
+    for i, p in enumerate(points):
+        want = next((n for lo, hi, n in ranges if lo <= p <= hi), None)
+        assert got[i] == want
+
+
+def test_stop_tokens_shuffle_path_matches_broadcast_path(spark):
+    from logweave.plans.words import flag_stop_tokens
+    words = spark.createDataFrame([(w,) for w in [",", "a", ",", "b,", "!", "%"] * 50], "word string")
+    stop = spark.createDataFrame([(t,) for t in [",", ".", "!", "#", "$", "%"]], "token string")
+    small = sorted(tuple(r) for r in flag_stop_tokens(words, stop).collect())
+    large = sorted(tuple(r) for r in flag_stop_tokens(words, stop, broadcast_limit=0).collect())
+    assert small == large
+    assert sum(1 for _, s in small if s) == 200
