@@ -8,16 +8,18 @@ punctuation and Unicode are kept, so 'spark', 'Spark' and 'spark!' differ.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import is_nonblank, tokens, trim_control
 from logweave.operators.rank import top_k
-from logweave.session import run_folder
+from logweave.session import checkpoint_root, run_folder
 from logweave.sources.cells import append_cells, to_cells
 from logweave.sources.files import format_pairs, lines_to_files, load_table, timestamped, write_lines
 
+CELLS_CONF = "spark.logweave.cells.path"
 STOP_KIND = "stop"
 STOP_BROADCAST_LIMIT = 100_000
 
@@ -153,12 +155,18 @@ def whole_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_to_files(_lines(spark, tables_dir))
 
 
+def cell_store(spark: SparkSession) -> str:
+    """The word-count cell store: ``spark.logweave.cells.path``, else one under the shared folder."""
+    return spark.conf.get(CELLS_CONF, None) or os.path.join(checkpoint_root(spark), "cells", "word_counts")
+
+
 def word_count_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts appended to a cell store; returns the cells written."""
-    cells = word_count_cells_of(count_words(_lines(spark, tables_dir)))
-    store = os.path.join(run_folder(spark, "word_count_cells"), "cells")
+    """Word counts appended to the cell store as a new version; returns this run's cells."""
+    version = int(time.time() * 1000)
+    cells = word_count_cells_of(count_words(_lines(spark, tables_dir)), version)
+    store = cell_store(spark)
     append_cells(cells, store)
-    return spark.read.parquet(store)
+    return spark.read.parquet(store).where(F.col("version") == version)
 
 
 # Oracle SQL over ``word_lines``: one row per token occurrence.
