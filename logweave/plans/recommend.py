@@ -20,6 +20,7 @@ from logweave.session import checkpoint_root
 from logweave.sources.files import load_table
 
 INT_MAX = 2147483647
+TIER_BASE = 8
 
 
 @dataclass(frozen=True)
@@ -78,24 +79,35 @@ def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.3
     return RatingModel(model, mean, rmse, baseline)
 
 
+def fit_all(matrix: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.3,
+            seed: int = 42) -> RatingModel:
+    """Fit on every rating, for serving; accuracy is measured separately with ``fit``."""
+    mean = matrix.agg(F.avg("rating")).first()[0]
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item",
+              ratingCol="residual", coldStartStrategy="drop", seed=seed)
+    model = als.fit(matrix.withColumn("residual", F.col("rating") - F.lit(mean)))
+    return RatingModel(model, mean, float("nan"), float("nan"))
+
+
 def recommend(fitted: RatingModel, ratings: DataFrame, k: int = 10,
-              matrix: DataFrame | None = None) -> DataFrame:
+              matrix: DataFrame | None = None, tier_base: int = TIER_BASE) -> DataFrame:
     """Each user's ``k`` best-scored movies that the user has not rated.
 
     A user who rated ``r`` movies needs the top ``k + r`` scored movies for
     ``k`` unseen ones to survive removing the rated ones.  Users are grouped
-    by the power of two above their ``r`` and each group asks the model for
-    ``k`` plus that bound, so a few heavy raters do not make every user
-    carry thousands of candidates; the result is still exact.
+    by the power of ``tier_base`` at or above their ``r`` and each group asks
+    the model for ``k`` plus that bound, so a few heavy raters do not make
+    every user carry thousands of candidates; the result is still exact.
     """
     matrix = matrix if matrix is not None else rating_matrix(ratings)
     rated = matrix.groupBy("user").agg(F.count(F.lit(1)).alias("_rated"))
-    tiers = rated.withColumn("_tier", F.ceil(F.log2(F.greatest(F.col("_rated"), F.lit(1)))).cast("int"))
+    tiers = rated.withColumn("_tier", F.ceil(F.log(float(tier_base), F.greatest(F.col("_rated"), F.lit(1)))
+                                             - F.lit(1e-9)).cast("int"))
     levels = sorted(r["_tier"] for r in tiers.select("_tier").distinct().collect())
     scored = None
     for level in levels:
         users = tiers.where(F.col("_tier") == level).select("user")
-        recs = fitted.model.recommendForUserSubset(users, k + 2 ** level)
+        recs = fitted.model.recommendForUserSubset(users, k + tier_base ** level)
         part = recs.select("user", F.explode("recommendations").alias("r")).select(
             "user", F.col("r.item").alias("item"),
             (F.col("r.rating") + F.lit(fitted.mean)).alias("predicted_rating"))
@@ -114,7 +126,9 @@ def recommend(fitted: RatingModel, ratings: DataFrame, k: int = 10,
 
 
 def movie_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the model on the parsed ratings and recommend ten unseen movies per user.
+    """Fit the model on all parsed ratings and recommend ten unseen movies per user.
+
+    Held-out accuracy of the same settings is measured by ``fit``.
 
     The rating matrix feeds the split, the fit and the recommendations, so
     it is written once to the shared checkpoint folder (cutting its lineage
@@ -123,5 +137,4 @@ def movie_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     ratings = parse_ratings(load_table(spark, tables_dir, "rating_log")).kept
     matrix = rating_matrix(ratings).checkpoint()
-    fitted = fit(ratings, matrix=matrix)
-    return recommend(fitted, ratings, matrix=matrix)
+    return recommend(fit_all(matrix), ratings, matrix=matrix)
