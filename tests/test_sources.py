@@ -164,3 +164,18 @@ def test_console_sink_runs_to_completion(spark, scratch):
     spark.createDataFrame([("a b",)], "value string").write.parquet(source)
     stream = parquet_stream(spark, source)
     run_available(stream, "append", os.path.join(scratch, "cp"), writer=to_console(stream, rows=5))
+
+
+def test_jdbc_partitioned_read_and_single_file_csv(spark, scratch):
+    url = jdbc.LOCAL_URL
+    numbers = spark.range(0, 1000).withColumn("v", F.col("id") * 3)
+    jdbc.replace_jdbc(numbers, url, "numbers_partitioned")
+    parallel = jdbc.read_jdbc(spark, url, "numbers_partitioned", partition_column="id",
+                              lower_bound=0, upper_bound=1000, num_partitions=4)
+    assert parallel.rdd.getNumPartitions() == 4
+    assert parallel.agg(F.sum("v")).first()[0] == 3 * 999 * 1000 // 2
+    folder = files.write_csv(numbers.repartition(5), os.path.join(scratch, "report"), single_file=True)
+    parts = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(parts) == 1
+    back = spark.read.option("header", True).csv(folder)
+    assert back.columns == ["id", "v"] and back.count() == 1000
