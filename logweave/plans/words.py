@@ -130,9 +130,19 @@ def top_words_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_stop_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts without standalone punctuation tokens."""
-    counts, _ = count_words_without_stop(_lines(spark, tables_dir), _stop(spark, tables_dir))
-    return counts
+    """Word counts without standalone punctuation tokens, with the left-out tally.
+
+    One pass stores the counts and fills the observation; the tally
+    (tokens left out and kept) is then written beside the counts as
+    ``tally``.  Returns the stored counts.
+    """
+    counts, seen = count_words_without_stop(_lines(spark, tables_dir), _stop(spark, tables_dir))
+    folder = run_folder(spark, "word_count_stop_tokens")
+    counts.write.parquet(os.path.join(folder, "counts"))
+    tally = seen.get
+    spark.createDataFrame([(tally["dropped"], tally["kept"])], "dropped bigint, kept bigint") \
+        .write.json(os.path.join(folder, "tally"))
+    return spark.read.parquet(os.path.join(folder, "counts"))
 
 
 def stop_token_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
