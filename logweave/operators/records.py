@@ -65,12 +65,13 @@ def parse_records(lines: DataFrame, sep: str, schema: StructType, column: str =
     """Typed records under ``schema`` from delimited lines, with the lines that do not fit.
 
     ``keep`` columns of the input (such as a partition and offset) are
-    carried to the output.  Null lines never fit.
+    carried to the output, and ``rows`` also holds the trimmed line as
+    ``_text``.  Null lines never fit.
     """
     split = split_fields(lines, sep, column, keep)
     parts = F.col(FIELDS)
     n = F.size(parts) if count_trailing_empty else field_count(parts, F.col(TEXT), _literal_char(sep))
-    typed = split.select(*keep, RAW, n.alias("_n"),
+    typed = split.select(*keep, RAW, TEXT, n.alias("_n"),
                          *[_convert(field(parts, i + 1), f.dataType).alias(f.name)
                            for i, f in enumerate(schema.fields)])
     ok = F.col(RAW).isNotNull() & (F.col("_n") == len(schema.fields))

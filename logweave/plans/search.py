@@ -12,10 +12,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logweave.functions.parse import compact_utc_timestamp, ipv4_number
-from logweave.functions.text import evaluate_once, field, field_count, split_all, trim_control
-from logweave.operators.quarantine import OK, RAW, Parsed
+from logweave.operators.quarantine import OK, Parsed
+from logweave.operators.records import TEXT, parse_records
 from logweave.operators.rank import top_k_per_group
 from logweave.operators.ranges import range_lookup
 from logweave.session import run_folder, table_path
@@ -24,6 +25,12 @@ from logweave.streaming.runner import drain, run_available
 from logweave.streaming.sinks import batch_text_folders, with_batch_time
 from logweave.streaming.sources import parquet_stream
 
+SEARCH_SCHEMA = StructType([
+    StructField("session_id", StringType()),
+    StructField("ip", StringType()),
+    StructField("sent_at", StringType()),
+    StructField("keyword", StringType()),
+])
 SEARCH_COLUMNS = ["partition", "offset", "session_id", "ip", "event_time", "keyword"]
 UNKNOWN = "0"
 SESSIONS_RSD = 0.02
@@ -36,22 +43,14 @@ def parse_searches(records: DataFrame, column: str = "value") -> Parsed:
     A record needs exactly four comma-separated fields once trimmed
     (trailing empty fields not counted).  Fields are kept as sent; the time
     is read in UTC and is null when it does not have the compact form.
-    ``ingest_ts`` is carried along for arrival-time windows.
+    ``ingest_ts`` and the trimmed ``message`` are carried along for
+    arrival-time windows and enrichment.
     """
-    trimmed = evaluate_once(records, trim_control(F.col(column)), "message",
-                            ["partition", "offset", "ingest_ts", F.col(column).alias(RAW)])
-    split = evaluate_once(trimmed, split_all(F.col("message"), ","), "_parts",
-                          ["partition", "offset", "ingest_ts", RAW, "message"])
-    parts = F.col("_parts")
-    typed = split.select(
-        "partition", "offset", "ingest_ts", RAW, "message",
-        field_count(parts, F.col("message"), ",").alias("_n"),
-        field(parts, 1).alias("session_id"),
-        field(parts, 2).alias("ip"),
-        compact_utc_timestamp(field(parts, 3)).alias("event_time"),
-        field(parts, 4).alias("keyword"))
-    ok = F.col(RAW).isNotNull() & (F.col("_n") == 4)
-    return Parsed(typed.withColumn(OK, F.coalesce(ok, F.lit(False))), SEARCH_COLUMNS)
+    parsed = parse_records(records, ",", SEARCH_SCHEMA, column,
+                           keep=("partition", "offset", "ingest_ts"))
+    rows = (parsed.rows.withColumnRenamed(TEXT, "message")
+            .withColumn("event_time", compact_utc_timestamp(F.col("sent_at"))))
+    return Parsed(rows, SEARCH_COLUMNS)
 
 
 def _region_part(region: Column, n: int) -> Column:
