@@ -46,7 +46,8 @@ def ipv4_number(c: Column | str) -> Column:
     (octet 256, three or five octets, empty) gives null.
     """
     c = _col(c)
-    octets = [F.regexp_extract(c, IPV4_PATTERN, i).try_cast("bigint") for i in range(1, 5)]
+    pieces = F.split(c, r"\.", -1)
+    octets = [F.get(pieces, i).try_cast("bigint") for i in range(4)]
     in_range = octets[0] <= 255
     for o in octets[1:]:
         in_range = in_range & (o <= 255)
