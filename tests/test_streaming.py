@@ -212,3 +212,32 @@ def test_timestamps_are_instants(spark):
     row = spark.createDataFrame([(1709510421672,)], "ms bigint").select(
         F.timestamp_millis("ms").alias("t")).first()
     assert row["t"].replace(tzinfo=datetime.timezone.utc).timestamp() == 1709510421.672
+
+
+def test_update_mode_emits_changed_rows_and_complete_mode_everything(spark, scratch):
+    source = os.path.join(scratch, "lines")
+    os.makedirs(source)
+    schema = "value string"
+    changed: list[dict] = []
+    everything: list[dict] = []
+
+    def collect_into(target):
+        def write(batch, batch_id):
+            rows = {r["word"]: r["count"] for r in batch.collect()}
+            if rows:
+                target.append(rows)
+        return write
+
+    stream = parquet_stream(spark, source, schema=spark.createDataFrame([], schema).schema)
+    q1 = start(count_words(stream), "update", os.path.join(scratch, "cp1"), sink=collect_into(changed))
+    q2 = start(count_words(stream), "complete", os.path.join(scratch, "cp2"), sink=collect_into(everything))
+    try:
+        for n, rows in enumerate([[("spark hive",)], [("hive",)], [("spark spark",)]]):
+            feed(spark, source, n, rows, schema)
+            q1.processAllAvailable()
+            q2.processAllAvailable()
+    finally:
+        q1.stop()
+        q2.stop()
+    assert changed == [{"spark": 1, "hive": 1}, {"hive": 2}, {"spark": 3}]
+    assert everything == [{"spark": 1, "hive": 1}, {"spark": 1, "hive": 2}, {"spark": 3, "hive": 2}]
