@@ -13,7 +13,7 @@ def latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return newest_versions(load_table(spark, tables_dir, "wide_cells"))
 
 
-# Oracle SQL over ``wide_cells``: newest version of each cell.
+# DuckDB SQL stating the result, over ``wide_cells``: newest version of each cell.
 LATEST_CELLS_SQL = """
 SELECT DISTINCT c.row_key, c.family, c.qualifier, c.value, c.version
 FROM wide_cells c

@@ -219,7 +219,7 @@ def click_user_query_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_query_lists(_clicks(spark, tables_dir))
 
 
-# Oracle SQL over ``click_log``: the parsed clicks.
+# DuckDB SQL stating the result, over ``click_log``: the parsed clicks.
 CLICK_LOG_PARSE_SQL = r"""
 WITH t AS (
   SELECT regexp_split_to_array(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
@@ -237,27 +237,27 @@ SELECT query_time, user_id, query, result_rank, click_rank, url FROM typed
 WHERE nf = 6 AND result_rank IS NOT NULL AND click_rank IS NOT NULL
 """
 
-# Oracle SQL: clicks per user and query.
+# DuckDB SQL stating the result: clicks per user and query.
 CLICK_USER_QUERY_COUNTS_SQL = f"""
 WITH c AS ({CLICK_LOG_PARSE_SQL})
 SELECT user_id, query, count(*)::BIGINT AS clicks FROM c GROUP BY user_id, query
 """
 
-# Oracle SQL: max, min and mean clicks per user and query pair.
+# DuckDB SQL stating the result: max, min and mean clicks per user and query pair.
 CLICK_COUNT_STATS_SQL = f"""
 WITH u AS ({CLICK_USER_QUERY_COUNTS_SQL})
 SELECT max(clicks)::BIGINT AS max_clicks, min(clicks)::BIGINT AS min_clicks,
        avg(clicks)::DOUBLE AS avg_clicks FROM u
 """
 
-# Oracle SQL: the fifty queries with the most clicks.
+# DuckDB SQL stating the result: the fifty queries with the most clicks.
 CLICK_TOP_QUERIES_SQL = f"""
 WITH c AS ({CLICK_LOG_PARSE_SQL})
 SELECT query, count(*)::BIGINT AS total FROM c GROUP BY query
 ORDER BY total DESC, query ASC LIMIT 50
 """
 
-# Oracle SQL: clicks per hour of day.
+# DuckDB SQL stating the result: clicks per hour of day.
 CLICK_HOURLY_TRAFFIC_SQL = f"""
 WITH c AS ({CLICK_LOG_PARSE_SQL})
 SELECT CAST(substr(query_time, 1, 2) AS INTEGER) AS hour, count(*)::BIGINT AS total FROM c
@@ -265,21 +265,21 @@ WHERE regexp_full_match(substr(query_time, 1, 2), '[0-9]{{2}}')
 GROUP BY 1 ORDER BY total DESC, hour ASC
 """
 
-# Oracle SQL: clicks and distinct users per query.
+# DuckDB SQL stating the result: clicks and distinct users per query.
 CLICK_QUERY_USERS_SQL = f"""
 WITH c AS ({CLICK_LOG_PARSE_SQL})
 SELECT query, count(*)::BIGINT AS clicks, count(DISTINCT user_id)::BIGINT AS users
 FROM c GROUP BY query
 """
 
-# Oracle SQL: the ten users with the most clicks.
+# DuckDB SQL stating the result: the ten users with the most clicks.
 CLICK_TOP_USERS_SQL = f"""
 WITH c AS ({CLICK_LOG_PARSE_SQL})
 SELECT user_id, count(*)::BIGINT AS clicks, count(DISTINCT query)::BIGINT AS queries
 FROM c GROUP BY user_id ORDER BY clicks DESC, user_id ASC LIMIT 10
 """
 
-# Oracle SQL: sorted distinct queries of every user.
+# DuckDB SQL stating the result: sorted distinct queries of every user.
 CLICK_USER_QUERY_LISTS_SQL = f"""
 WITH c AS ({CLICK_LOG_PARSE_SQL})
 SELECT user_id, list_sort(list(DISTINCT query)) AS queries,
@@ -287,7 +287,7 @@ SELECT user_id, list_sort(list(DISTINCT query)) AS queries,
 FROM c GROUP BY user_id
 """
 
-# Oracle SQL: clicks, share and mean click order per result rank.
+# DuckDB SQL stating the result: clicks, share and mean click order per result rank.
 CLICK_RANK_REPORT_SQL = f"""
 WITH c AS ({CLICK_LOG_PARSE_SQL}),
 r AS (SELECT result_rank, count(*)::BIGINT AS clicks, avg(click_rank)::DOUBLE AS avg_click_rank
@@ -295,7 +295,7 @@ r AS (SELECT result_rank, count(*)::BIGINT AS clicks, avg(click_rank)::DOUBLE AS
 SELECT result_rank, clicks, clicks / sum(clicks) OVER () AS share, avg_click_rank FROM r
 """
 
-# Oracle SQL: dictionary pieces of every click's query, longest term first (with the time).
+# DuckDB SQL stating the result: dictionary pieces of every click's query, longest term first (with the time).
 CLICK_TERM_ROWS_SQL = f"""
 WITH d AS (
   SELECT DISTINCT regexp_replace(term, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS term
@@ -318,13 +318,13 @@ t AS (SELECT query, CAST(generate_subscripts(pieces, 1) AS INTEGER) AS position,
 SELECT c.query_time, c.user_id, c.query, t.position, t.term FROM c JOIN t ON c.query = t.query
 """
 
-# Oracle SQL: dictionary pieces of every click's query.
+# DuckDB SQL stating the result: dictionary pieces of every click's query.
 CLICK_QUERY_TERMS_SQL = f"""
 WITH t AS ({CLICK_TERM_ROWS_SQL})
 SELECT user_id, query, position, term FROM t
 """
 
-# Oracle SQL: the three most frequent terms of every hour.
+# DuckDB SQL stating the result: the three most frequent terms of every hour.
 CLICK_HOURLY_TOP_KEYWORDS_SQL = f"""
 WITH t AS ({CLICK_TERM_ROWS_SQL}),
 h AS (SELECT CAST(substr(query_time, 1, 2) AS INTEGER) AS hour, term FROM t
@@ -334,7 +334,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY count DESC, term A
 SELECT hour, CAST(rank AS INTEGER) AS rank, term, count FROM r WHERE rank <= 3
 """
 
-# Oracle SQL: the ten most frequent terms.
+# DuckDB SQL stating the result: the ten most frequent terms.
 CLICK_TOP_KEYWORDS_SQL = f"""
 WITH t AS ({CLICK_QUERY_TERMS_SQL})
 SELECT term, count(*)::BIGINT AS count FROM t GROUP BY term ORDER BY count DESC, term ASC LIMIT 10

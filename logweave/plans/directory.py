@@ -57,18 +57,18 @@ def customer_name_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(f"SELECT c_custkey, {SQL_FUNCTION}(c_name) AS name_norm FROM customer_names")
 
 
-# Oracle SQL: suppliers with their nation name.
+# DuckDB SQL stating the result: suppliers with their nation name.
 SUPPLIER_NATION_JOIN_SQL = """
 SELECT s_suppkey, s_name, n_name FROM supplier JOIN nation ON s_nationkey = n_nationkey
 """
 
-# Oracle SQL: every supplier with its nation name or the unknown label.
+# DuckDB SQL stating the result: every supplier with its nation name or the unknown label.
 SUPPLIER_NATION_LEFT_DEFAULT_SQL = """
 SELECT s_suppkey, s_name, coalesce(n_name, '未知') AS dept_name
 FROM supplier LEFT JOIN nation ON s_nationkey = n_nationkey
 """
 
-# Oracle SQL: trimmed, upper-cased customer names (ASCII names).
+# DuckDB SQL stating the result: trimmed, upper-cased customer names (ASCII names).
 CUSTOMER_NAME_NORMALIZE_SQL = r"""
 SELECT c_custkey, upper(regexp_replace(c_name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS name_norm
 FROM customer

@@ -29,7 +29,7 @@ def ingest_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-# Oracle SQL: rows read, parsed and set aside per raw log.
+# DuckDB SQL stating the result: rows read, parsed and set aside per raw log.
 INGEST_LINE_REPORT_SQL = f"""
 WITH k AS (
   SELECT 'click_log' AS source, (SELECT count(*) FROM click_log) AS total,

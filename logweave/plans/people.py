@@ -49,7 +49,7 @@ def hobby_ranking_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.orderBy(F.desc("count"), F.asc("hobby"))
 
 
-# Oracle SQL over ``hobby_files``: typed people rows.
+# DuckDB SQL stating the result, over ``hobby_files``: typed people rows.
 HOBBY_PEOPLE_PARSE_SQL = r"""
 WITH t AS (SELECT path, line_no, string_split(value, ';') AS p FROM hobby_files WHERE value <> '')
 SELECT path, line_no, p[1] AS name,
@@ -58,7 +58,7 @@ SELECT path, line_no, p[1] AS name,
 FROM t
 """
 
-# Oracle SQL: hobbies of people younger than 25, most first.
+# DuckDB SQL stating the result: hobbies of people younger than 25, most first.
 HOBBY_RANKING_SQL = f"""
 WITH p AS ({HOBBY_PEOPLE_PARSE_SQL})
 SELECT hobby, count(*)::BIGINT AS count FROM p WHERE age < 25 AND hobby IS NOT NULL

@@ -225,7 +225,7 @@ def search_geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(archive).select("value")
 
 
-# Oracle SQL over ``search_stream``: parsed searches (ingest_ts and message kept for reuse).
+# DuckDB SQL stating the result, over ``search_stream``: parsed searches (ingest_ts and message kept for reuse).
 SEARCH_ROWS_SQL = r"""
 WITH t AS (
   SELECT partition, "offset", ingest_ts, value,
@@ -248,13 +248,13 @@ SELECT partition, "offset", ingest_ts, message, p[1] AS session_id, p[2] AS ip,
 FROM n WHERE nf = 4
 """
 
-# Oracle SQL: the parsed searches.
+# DuckDB SQL stating the result: the parsed searches.
 SEARCH_PARSE_SQL = f"""
 WITH s AS ({SEARCH_ROWS_SQL})
 SELECT partition, "offset", session_id, ip, event_time, keyword FROM s
 """
 
-# Oracle SQL: searches with address number, province and city.
+# DuckDB SQL stating the result: searches with address number, province and city.
 SEARCH_LOCATED_SQL = f"""
 WITH s AS ({SEARCH_ROWS_SQL}),
 r AS (
@@ -286,19 +286,19 @@ SELECT pts.*, coalesce(rng.province, '0') AS province, coalesce(rng.city, '0') A
 FROM pts LEFT JOIN rng ON pts.ip_number BETWEEN rng.lo AND rng.hi
 """
 
-# Oracle SQL: province and city of every search's address.
+# DuckDB SQL stating the result: province and city of every search's address.
 SEARCH_IP_LOOKUP_SQL = f"""
 WITH l AS ({SEARCH_LOCATED_SQL})
 SELECT partition, "offset", ip, ip_number, province, city FROM l
 """
 
-# Oracle SQL: searches per province and city.
+# DuckDB SQL stating the result: searches per province and city.
 SEARCH_PROVINCE_TRAFFIC_SQL = f"""
 WITH l AS ({SEARCH_LOCATED_SQL})
 SELECT province, city, count(*)::BIGINT AS searches FROM l GROUP BY province, city
 """
 
-# Oracle SQL: five most searched keywords per province.
+# DuckDB SQL stating the result: five most searched keywords per province.
 SEARCH_PROVINCE_TOP_KEYWORDS_SQL = f"""
 WITH l AS ({SEARCH_LOCATED_SQL}),
 c AS (SELECT province, keyword, count(*)::BIGINT AS count FROM l GROUP BY province, keyword),
@@ -306,14 +306,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY province ORDER BY count DESC, ke
 SELECT province, CAST(rank AS INTEGER) AS rank, keyword, count FROM r WHERE rank <= 5
 """
 
-# Oracle SQL: searches per keyword in ten-minute event-time windows.
+# DuckDB SQL stating the result: searches per keyword in ten-minute event-time windows.
 SEARCH_KEYWORD_EVENT_WINDOWS_SQL = f"""
 WITH s AS ({SEARCH_ROWS_SQL})
 SELECT time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start, keyword, count(*)::BIGINT AS count
 FROM s WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
-# Oracle SQL: searches per keyword in 4 s arrival windows sliding every 2 s.
+# DuckDB SQL stating the result: searches per keyword in 4 s arrival windows sliding every 2 s.
 SEARCH_TRENDING_WINDOW_SQL = f"""
 WITH s AS ({SEARCH_ROWS_SQL}),
 b AS (
@@ -328,19 +328,19 @@ SELECT window_start, window_start + INTERVAL 4 SECOND AS window_end, keyword, co
 FROM w GROUP BY 1, 3
 """
 
-# Oracle SQL: running total of searches per keyword, most searched first.
+# DuckDB SQL stating the result: running total of searches per keyword, most searched first.
 SEARCH_TRENDING_TOTAL_SQL = f"""
 WITH s AS ({SEARCH_ROWS_SQL})
 SELECT keyword, count(*)::BIGINT AS count FROM s GROUP BY keyword ORDER BY count DESC, keyword ASC
 """
 
-# Oracle SQL: trimmed message with province and city appended.
+# DuckDB SQL stating the result: trimmed message with province and city appended.
 SEARCH_GEO_ENRICH_SQL = f"""
 WITH l AS ({SEARCH_LOCATED_SQL})
 SELECT message || ',' || province || ',' || city AS value FROM l
 """
 
-# Oracle SQL: searches per hour of event time, busiest first.
+# DuckDB SQL stating the result: searches per hour of event time, busiest first.
 SEARCH_HOURLY_TRAFFIC_SQL = f"""
 WITH s AS ({SEARCH_ROWS_SQL})
 SELECT date_trunc('hour', event_time) AS hour_start, count(*)::BIGINT AS searches

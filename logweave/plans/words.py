@@ -179,7 +179,7 @@ def word_count_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(store).where(F.col("version") == version)
 
 
-# Oracle SQL over ``word_lines``: one row per token occurrence.
+# DuckDB SQL stating the result, over ``word_lines``: one row per token occurrence.
 WORD_TOKENS_SQL = r"""
 WITH t AS (
   SELECT path, line_no,
@@ -191,32 +191,32 @@ SELECT path, line_no, CAST(generate_subscripts(toks, 1) AS INTEGER) AS position,
 FROM t
 """
 
-# Oracle SQL: occurrences of every word.
+# DuckDB SQL stating the result: occurrences of every word.
 WORD_COUNT_SQL = f"""
 WITH t AS ({WORD_TOKENS_SQL})
 SELECT token AS word, count(*)::BIGINT AS count FROM t GROUP BY token
 """
 
-# Oracle SQL: the three most frequent words.
+# DuckDB SQL stating the result: the three most frequent words.
 TOP_WORDS_SQL = f"""
 WITH c AS ({WORD_COUNT_SQL})
 SELECT word, count FROM c ORDER BY count DESC, word ASC LIMIT 3
 """
 
-# Oracle SQL: the distinct stop tokens of the lexicon.
+# DuckDB SQL stating the result: the distinct stop tokens of the lexicon.
 STOP_TOKENS_SQL = r"""
 SELECT DISTINCT regexp_replace(term, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS token
 FROM lexicon WHERE kind = 'stop'
   AND regexp_replace(term, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') <> ''
 """
 
-# Oracle SQL: word counts without stop tokens.
+# DuckDB SQL stating the result: word counts without stop tokens.
 WORD_COUNT_STOP_TOKENS_SQL = f"""
 WITH c AS ({WORD_COUNT_SQL}), s AS ({STOP_TOKENS_SQL})
 SELECT word, count FROM c WHERE word NOT IN (SELECT token FROM s)
 """
 
-# Oracle SQL: stop and other token occurrences.
+# DuckDB SQL stating the result: stop and other token occurrences.
 STOP_TOKEN_TALLY_SQL = f"""
 WITH t AS ({WORD_TOKENS_SQL}), s AS ({STOP_TOKENS_SQL})
 SELECT count(*) FILTER (WHERE token IN (SELECT token FROM s))::BIGINT AS dropped,
@@ -224,12 +224,12 @@ SELECT count(*) FILTER (WHERE token IN (SELECT token FROM s))::BIGINT AS dropped
 FROM t
 """
 
-# Oracle SQL: non-blank lines.
+# DuckDB SQL stating the result: non-blank lines.
 NONBLANK_LINES_SQL = r"""
 SELECT path, line_no, value FROM word_lines WHERE regexp_matches(value, '[^\x00-\x20]')
 """
 
-# Oracle SQL: one row per file with its content.
+# DuckDB SQL stating the result: one row per file with its content.
 WHOLE_FILES_SQL = r"""
 SELECT path, string_agg(value, chr(10) ORDER BY line_no) AS content, count(*)::BIGINT AS lines,
        length(string_agg(value, chr(10) ORDER BY line_no))::BIGINT AS chars
