@@ -114,3 +114,14 @@ def test_partition_batches_share_one_setup(spark):
     assert len(rows) == 1000 and all(r["label"] == f"p-{r['id']}" for r in rows)
     plain = map_batches(df, lambda b: b.assign(id=b["id"] * 2), "id long")
     assert plain.agg(F.sum("id")).first()[0] == 999000
+
+
+def test_command_line_runs_a_report(spark, scratch, small_tables):
+    from logweave.__main__ import main, resolve
+    from logweave.plans import clicks
+    assert resolve("clicks.click_hourly_traffic") is clicks.click_hourly_traffic
+    out = os.path.join(scratch, "hourly")
+    main(["clicks.click_hourly_traffic", small_tables, out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["hour", "total"]
+    assert written.count() == clicks.click_hourly_traffic(spark, small_tables).count() > 0
