@@ -76,21 +76,23 @@ def write_trie(folder: str, trigrams: np.ndarray, counts: np.ndarray, size: int,
     total = counts.sum()
     lower = (np.bincount(trigrams % size, counts, size) + 1) / (total + size)
     np.log10(lower).tofile(os.path.join(folder, "words"))
-    pairs, place = np.unique(trigrams % (size * size), return_inverse=True)
+    endings = trigrams % (size * size)
+    # A pair may only open trigrams, as at the start of a text; it is then listed without a count.
+    pairs = np.union1d(endings, trigrams // size)
+    place = np.searchsorted(pairs, endings)
     chance = _write_level(os.path.join(folder, "level2"), pairs // size, pairs % size, size,
                           np.bincount(place, counts, len(pairs)), lower[pairs % size], size, discount)
-    # The pair that a trigram starts with always ends another trigram, unless it opens a text.
-    contexts = np.searchsorted(pairs, trigrams // size)
-    _write_level(os.path.join(folder, "level3"), contexts, trigrams % size, len(pairs), counts,
-                 chance[place], size, discount)
+    _write_level(os.path.join(folder, "level3"), np.searchsorted(pairs, trigrams // size), trigrams % size, len(pairs),
+                 counts, chance[place], size, discount)
 
 
 def _write_level(path: str, context: np.ndarray, word: np.ndarray, contexts: int, counts: np.ndarray,
                  below: np.ndarray, size: int, discount: float) -> np.ndarray:
     """Store one level of the trie and return its n-grams' probabilities."""
-    mass, kinds = np.bincount(context, counts, contexts), np.bincount(context, minlength=contexts)
-    rest = np.where(mass > 0, discount * kinds / np.maximum(mass, 1), 1.0)
-    chance = (counts - discount) / mass[context] + rest[context] * below
+    taken = np.minimum(counts, discount)
+    mass = np.bincount(context, counts, contexts)
+    rest = np.where(mass > 0, np.bincount(context, taken, contexts) / np.maximum(mass, 1), 1.0)
+    chance = (counts - taken) / np.maximum(mass[context], 1) + rest[context] * below
     write_numbers(path, context * size + word)
     for name, values in (("chance", chance), ("rest", rest)):
         codes, meanings = quantised(np.log10(values))

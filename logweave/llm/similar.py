@@ -23,8 +23,8 @@ from logweave.session import table_path
 
 NGRAM = 5
 SIMILARITY = 0.8
-TREES = 12
-RECALL = 0.99
+TREES = 20
+RECALL = 0.999
 BLOCK = 512
 
 
