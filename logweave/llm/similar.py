@@ -127,7 +127,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(cell: dict, rows: list[dict], ngram: int, similarity: float, trees: int) -> Iterator[tuple]:
-    """Each text of a cell with its links there and the lowest text it is linked with."""
+    """Each linked text of a cell, the lowest text that links lead to, and the number of its links."""
     if len(rows) < 2:
         return
     found, first = ngrams(Words(pa.array([r["text"] for r in rows], pa.string())), ngram)
@@ -148,9 +148,12 @@ def _compare(cell: dict, rows: list[dict], ngram: int, similarity: float, trees:
         counted &= ~((prefixes[:, None, tree] == prefixes[None, :, tree]) & same[:, None] & same[None, :])
     ids, copies = np.array([r["doc_id"] for r in rows]), np.array([r["copies"] for r in rows])
     links = counted @ copies
-    lowest = np.where(alike, ids[None, :], ids[:, None]).min(axis=1)
+    lowest, before = ids, None
+    while before is None or (lowest != before).any():
+        before = lowest
+        lowest = np.minimum(before, np.where(alike, before[None, :], before[:, None]).min(axis=1))
     for i in np.flatnonzero(alike.any(axis=1)):
-        yield int(ids[i]), int(min(lowest[i], ids[i])), int(links[i])
+        yield int(ids[i]), int(lowest[i]), int(links[i])
 
 
 def _links(met: DataFrame, ngram: int, similarity: float, trees: int) -> DataFrame:
