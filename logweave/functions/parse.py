@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import _col
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-SIGNED_DIGITS_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
-COMPACT_TIME_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{3})$"
-TEXT_TIME_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})"
-                     r"(\.[0-9]{1,9})?$")
+MOST_MILLIS = (2 ** 63 - 1) // 1000
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+SIGNED_DIGITS_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+COMPACT_TIME_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-5][0-9])([0-9]{3})\z"
+TEXT_TIME_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])"
+                     r"(\.[0-9]{1,9})?\z")
 
 
 def strict_int(c: Column | str, pattern: str = INT_PATTERN) -> Column:
@@ -83,13 +84,12 @@ def text_utc_timestamp(c: Column | str) -> Column:
 
 
 def millis_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp (an instant, independent of zone)."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds as a timestamp (an instant, independent of zone).
 
-
-def round_half_up(c: Column | str, places: int = 2) -> Column:
-    """Round half away from zero at ``places`` decimals."""
-    return F.round(_col(c), places)
+    Null where the value lies beyond what a timestamp in microseconds can hold.
+    """
+    c = _col(c)
+    return F.when(c.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(c))
 
 
 def mean_half_up(c: Column | str, places: int = 2) -> Column:

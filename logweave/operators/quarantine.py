@@ -21,10 +21,15 @@ STATUS = "parse_status"
 
 @dataclass(frozen=True)
 class Parsed:
-    """All rows of a parse: typed columns, ``_ok`` flag and ``_raw`` text."""
+    """All rows of a parse: typed columns, ``_ok`` flag and ``_raw`` text.
+
+    ``carried`` names those of ``columns`` that come from the input unparsed, such as
+    a record's offset; set-aside rows keep them.  Null records are skipped.
+    """
 
     rows: DataFrame
     columns: Sequence[str]
+    carried: Sequence[str] = ()
 
     @property
     def kept(self) -> DataFrame:
@@ -38,8 +43,8 @@ class Parsed:
 
     @property
     def rejected(self) -> DataFrame:
-        """Rows that did not parse, with their raw text as ``raw``."""
-        return self.rows.where(~F.col(OK)).select(F.col(RAW).alias("raw"))
+        """Rows that did not parse, with their carried columns and raw text as ``raw``."""
+        return self.rows.where(~F.col(OK) & F.col(RAW).isNotNull()).select(*self.carried, F.col(RAW).alias("raw"))
 
     def counts(self) -> DataFrame:
         """One row: ``total``, ``kept`` and ``dropped`` in a single pass."""
@@ -50,9 +55,9 @@ class Parsed:
     def write_split(self, path: str, fmt: str = "parquet") -> None:
         """Write kept rows and the quarantine in one job under ``path/parse_status=...``."""
         status = F.when(F.col(OK), F.lit("kept")).otherwise(F.lit("rejected"))
-        out = self.rows.select(*[F.when(F.col(OK), F.col(c)).alias(c) for c in self.columns],
-                               F.when(~F.col(OK), F.col(RAW)).alias("raw"),
-                               status.alias(STATUS))
+        out = self.rows.where(F.col(OK) | F.col(RAW).isNotNull()).select(
+            *[F.col(c) if c in self.carried else F.when(F.col(OK), F.col(c)).alias(c) for c in self.columns],
+            F.when(~F.col(OK), F.col(RAW)).alias("raw"), status.alias(STATUS))
         out.write.mode("overwrite").partitionBy(STATUS).format(fmt).save(path)
 
     def store(self, path: str) -> DataFrame:

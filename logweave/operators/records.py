@@ -66,7 +66,7 @@ def parse_records(lines: DataFrame, sep: str, schema: StructType, column: str =
 
     ``keep`` columns of the input (such as a partition and offset) are
     carried to the output, and ``rows`` also holds the trimmed line as
-    ``_text``.  Null lines never fit.
+    ``_text``.  Null lines are neither kept nor set aside.
     """
     split = split_fields(lines, sep, column, keep)
     parts = F.col(FIELDS)
@@ -78,4 +78,4 @@ def parse_records(lines: DataFrame, sep: str, schema: StructType, column: str =
     for f in schema.fields:
         if not isinstance(f.dataType, StringType):
             ok = ok & F.col(f.name).isNotNull()
-    return Parsed(typed.withColumn(OK, F.coalesce(ok, F.lit(False))), [*keep, *schema.fieldNames()])
+    return Parsed(typed.withColumn(OK, F.coalesce(ok, F.lit(False))), [*keep, *schema.fieldNames()], keep)

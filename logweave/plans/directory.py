@@ -21,7 +21,7 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     """
     joined = left.join(right, left[left_key] == right[right_key], how)
     for column, value in (defaults or {}).items():
-        joined = joined.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
+        joined = joined.withColumn(column, F.when(right[right_key].isNull(), value).otherwise(F.col(column)))
     return joined
 
 

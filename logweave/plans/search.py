@@ -19,10 +19,11 @@ from logweave.operators.quarantine import OK, Parsed
 from logweave.operators.records import TEXT, parse_records
 from logweave.operators.rank import top_k_per_group
 from logweave.operators.ranges import range_lookup
+from logweave.operators.reuse import cached
 from logweave.session import run_folder, table_path
 from logweave.sources.files import load_table
 from logweave.streaming.runner import drain, run_available
-from logweave.streaming.sinks import batch_text_folders, with_batch_time
+from logweave.streaming.sinks import batch_tables, batch_text_folders, with_batch_time
 from logweave.streaming.sources import parquet_stream
 
 SEARCH_SCHEMA = StructType([
@@ -50,7 +51,7 @@ def parse_searches(records: DataFrame, column: str = "value") -> Parsed:
                            keep=("partition", "offset", "ingest_ts"))
     rows = (parsed.rows.withColumnRenamed(TEXT, "message")
             .withColumn("event_time", compact_utc_timestamp(F.col("sent_at"))))
-    return Parsed(rows, SEARCH_COLUMNS)
+    return Parsed(rows, SEARCH_COLUMNS, ("partition", "offset"))
 
 
 def _region_part(region: Column, n: int) -> Column:
@@ -214,15 +215,22 @@ def search_trending_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the search topic, append province and city, archive every batch as text.
 
-    Returns the archived messages of all batches.
+    Returns the archived messages of all batches, from a copy that keeps
+    messages with line breaks whole.
     """
     records = parquet_stream(spark, table_path(tables_dir, "search_stream"))
     enriched = geo_enrich_stream(records, load_table(spark, tables_dir, "ip_ranges"))
     folder = run_folder(spark, "search_geo_enrich")
-    archive = os.path.join(folder, "messages")
-    run_available(enriched, "append", os.path.join(folder, "checkpoint"),
-                  sink=batch_text_folders(archive))
-    return spark.read.text(archive).select("value")
+    copies = os.path.join(folder, "copies")
+    write_text, write_copy = batch_text_folders(os.path.join(folder, "messages")), batch_tables(copies)
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            write_text(batch, batch_id)
+            write_copy(batch, batch_id)
+
+    run_available(enriched, "append", os.path.join(folder, "checkpoint"), sink=archive)
+    return spark.read.schema("value string").parquet(copies).select("value")
 
 
 # DuckDB SQL stating the result, over ``search_stream``: parsed searches (ingest_ts and message kept for reuse).

@@ -110,7 +110,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     such as a top-k result.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").option("header", True) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,15 +49,14 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
                    schema: StructType | None = None) -> DataFrame:
     """Parquet files of a folder, or one Parquet file, read as a stream.
 
-    Archived topics and line tables are replayed this way; files are taken
-    oldest first, from nested folders too.  The schema is read from the
-    files unless given.
+    Archived topics and line tables are replayed this way, oldest files
+    first, as a batch read of the same path would find them.  The schema is
+    read from the files unless given.
     """
-    folder, name = (path, None) if os.path.isdir(path) else os.path.split(path)
     schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if name:
-        reader = reader.option("pathGlobFilter", name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Streams take a single file only from a pattern; this one matches just the path.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from logweave.functions import json as jsonf
 from logweave.functions.names import normalize_name, register_functions
-from logweave.functions.parse import (compact_utc_timestamp, decimal_number, ipv4_number, strict_int,
-                                      strict_long, text_utc_timestamp)
+from logweave.functions.parse import (compact_utc_timestamp, decimal_number, ipv4_number, millis_to_timestamp,
+                                      strict_int, strict_long, text_utc_timestamp)
 from logweave.functions.text import field_count, is_nonblank, split_all, tokens, trim_control
 
 UTC = datetime.timezone.utc
@@ -131,3 +131,17 @@ def test_normalize_name_in_dataframes_and_sql(spark):
     df.createOrReplaceTempView("names_for_test")
     got = [r[0] for r in spark.sql("SELECT normalize_name(name) FROM names_for_test").collect()]
     assert got == ["MICHAEL", "ANDY", "STRASSE", None]
+
+
+def test_strict_forms_reject_what_follows_them(spark):
+    values = spark.createDataFrame([("12\n", "1.2.3.4\n", "2024-03-04 00:00:60", "20240304000060000", 1709510400000000000)],
+                                   "i string, ip string, t string, c string, ms bigint")
+    assert tuple(values.select(strict_int("i"), ipv4_number("ip"), text_utc_timestamp("t"),
+                               compact_utc_timestamp("c"), millis_to_timestamp("ms")).first()) == (None,) * 5
+
+
+def test_json_with_other_text_after_it_is_no_object(spark):
+    texts = ['{"s":40}', ' {"s":40} ', '{"s":40} junk', '{"s":40}] junk', '{"s":40},0', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    read = rows.withColumn("v", jsonf.parse_variant("t")).orderBy("i").select(jsonf.variant_double(F.col("v"), "$.s"))
+    assert [r[0] for r in read.collect()] == [40.0, 40.0] + [None] * 5

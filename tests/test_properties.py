@@ -31,7 +31,7 @@ def test_running_counts_equal_batch_counts_for_any_split(spark, lines, cuts):
     for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
         if b > a:
             spark.createDataFrame([(v,) for v in lines[a:b]], schema).coalesce(1) \
-                .write.parquet(os.path.join(source, f"part-{i:03d}"))
+                .write.mode("append").parquet(source)
     stream = parquet_stream(spark, source, max_files_per_trigger=1, schema=schema)
     streamed = {r["word"]: r["count"]
                 for r in drain(count_words(stream), os.path.join(scratch, "job"), "update", ["word"]).collect()}

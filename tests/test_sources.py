@@ -40,32 +40,24 @@ def test_csv_and_json_readers(spark, scratch):
     # Made-up people for the test.
     jpath = os.path.join(scratch, "people.json")
     with open(jpath, "w") as f:
-        f.write('{"name":"Michael"}\n{"name":"Andy","age":30}\n{"name":"Justin","age":19}\n')
+        f.write('{"name":"Ines"}\n{"name":"Tove","age":41}\n{"name":"Umar","age":7}\n')
     ages = [r["age"] for r in files.read_json(spark, jpath).orderBy("name").collect()]
-    assert sorted(ages, key=lambda a: (a is not None, a)) == [None, 19, 30]
+    assert sorted(ages, key=lambda a: (a is not None, a)) == [None, 7, 41]
 
 
 def test_word_counts_saved_as_pairs_round_trip(spark, scratch):
-    # Five made-up lines with 28 tokens.
-    lines = spark.createDataFrame([
-        ("spark hive spark hadoop spark",), ("mapreduce spark hive spark sql",),
-        ("spark hdfs mapreduce hive spark hadoop",), ("hive spark mapreduce spark hdfs sql",),
-        ("hive spark mapreduce hadoop hive spark",)], "value string")
+    lines = spark.createDataFrame([("plum pear plum",), ("fig, plum",), ("pear (x,1) quince",)], "value string")
     counts = words.count_words(lines)
     folder = words.save_word_counts(counts, os.path.join(scratch, "counts"), millis=1234)
     assert folder.endswith("-1234")
     back = {r["word"]: r["count"] for r in words.read_word_counts(spark, folder).collect()}
-    assert back == {"spark": 11, "hive": 6, "mapreduce": 4, "hadoop": 3, "hdfs": 2, "sql": 2}
-    top = [tuple(r) for r in words.top_words(counts, 3).collect()]
-    assert top == [("spark", 11), ("hive", 6), ("mapreduce", 4)]
+    assert back == {"plum": 3, "pear": 2, "fig,": 1, "(x,1)": 1, "quince": 1}
 
 
 def test_top_words_ties_break_by_word(spark):
-    lines = spark.createDataFrame([("spark scala hdfs hive spark scala hadoop sql spark",),
-                                   ("spark hdfs hive scala spark sql",),
-                                   ("spark hive hdfs scala hadoop",)], "value string")
+    lines = spark.createDataFrame([("oak elm oak ash",), ("elm yew ash",)], "value string")
     top = [tuple(r) for r in words.top_words(words.count_words(lines), 3).collect()]
-    assert top == [("spark", 6), ("scala", 4), ("hdfs", 3)]
+    assert top == [("ash", 2), ("elm", 2), ("oak", 2)]
 
 
 def test_stop_tokens_are_tallied_in_the_same_pass(spark):
@@ -143,7 +135,7 @@ def test_generic_delimited_parser(spark):
     parsed = parse_records(raw, r"\|", schema, keep=("id",))
     assert [tuple(r) for r in parsed.kept.orderBy("id").collect()] == [
         (1, "a", 1, 2.5, 10), (2, "b", -2, 1000.0, 11), (6, "", 3, 0.5, -4)]
-    assert sorted((r["raw"] or "") for r in parsed.rejected.collect()) == ["", "c|1.0|2|3", "d|1|2"]
+    assert sorted((r["raw"] or "") for r in parsed.rejected.collect()) == ["c|1.0|2|3", "d|1|2"]
 
 
 def test_catalog_tables_and_partition_resizing(spark, scratch):
@@ -179,3 +171,9 @@ def test_jdbc_partitioned_read_and_single_file_csv(spark, scratch):
     assert len(parts) == 1
     back = spark.read.option("header", True).csv(folder)
     assert back.columns == ["id", "v"] and back.count() == 1000
+
+
+def test_csv_keeps_white_space(spark, scratch):
+    table = spark.createDataFrame([(" 12 ",)], "id string")
+    assert files.read_csv(spark, files.write_csv(table, os.path.join(scratch, "c")), header=True, schema="id string") \
+        .first()["id"] == " 12 "

@@ -17,7 +17,7 @@ T0 = datetime.datetime(2024, 3, 4, 10, 0, 0)
 
 def deliver(spark, folder, n, values):
     rows = [(0, n * 100 + i, T0 + datetime.timedelta(seconds=n * 10 + i), v) for i, v in enumerate(values)]
-    spark.createDataFrame(rows, TOPIC).coalesce(1).write.parquet(os.path.join(folder, f"d{n:03d}"))
+    spark.createDataFrame(rows, TOPIC).coalesce(1).write.mode("append").parquet(folder)
 
 
 def topic_stream(spark, folder):

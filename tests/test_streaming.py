@@ -24,33 +24,31 @@ def tick(second: int, words: str) -> str:
 
 
 def feed(spark, folder: str, n: int, rows: list[tuple], schema: str) -> None:
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"feed-{n:03d}"))
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_sliding_event_windows_fixture(spark):
-    lines = [tick(2, "cat dog"), tick(3, "dog dog"), tick(7, "owl cat"), tick(11, "dog"), tick(13, "owl")]
+    lines = [tick(1, "fern"), tick(6, "moss fern moss"), tick(9, "reed"), tick(10, "fern reed")]
     ticks = spark.createDataFrame([(0, v) for v in lines], "batch_no bigint, value string")
     got = {(r["window_start"].second if r["window_start"].minute == 0 else r["window_start"].second - 60,
             r["word"]): r["count"]
            for r in feeds.window_counts(feeds.tick_words(ticks)).collect()}
-    assert got == {(-5, "cat"): 1, (-5, "dog"): 3, (0, "cat"): 2, (0, "dog"): 3, (0, "owl"): 1,
-                   (5, "cat"): 1, (5, "dog"): 1, (5, "owl"): 2, (10, "dog"): 1, (10, "owl"): 1}
+    assert got == {(-5, "fern"): 1, (0, "fern"): 2, (0, "moss"): 2, (0, "reed"): 1,
+                   (5, "fern"): 2, (5, "moss"): 2, (5, "reed"): 2, (10, "fern"): 1, (10, "reed"): 1}
 
 
 WATERMARK_FEEDS = [
-    [(7, "dog"), (8, "owl")],
-    [(14, "dog"), (9, "cat")],
-    [(15, "cat"), (8, "dog"), (13, "owl"), (21, "owl")],
-    [(17, "owl")],
-    [(4, "ant"), (9, "bee")],
+    [(6, "fern"), (12, "moss")],
+    [(3, "reed"), (16, "fern")],
+    [(11, "moss"), (24, "reed")],
+    [(13, "fern"), (1, "moss")],
 ]
+# Latest times less 10 seconds give watermarks of 2, 6 and 14 seconds before the later feeds.
 WATERMARK_EMITTED = [
-    {(0, "dog"): 1, (0, "owl"): 1, (5, "dog"): 1, (5, "owl"): 1},
-    {(0, "cat"): 1, (5, "cat"): 1, (5, "dog"): 2, (10, "dog"): 1},
-    {(0, "dog"): 2, (5, "dog"): 3, (5, "owl"): 2, (10, "cat"): 1, (10, "owl"): 1, (15, "cat"): 1,
-     (15, "owl"): 1, (20, "owl"): 1},
-    {(10, "owl"): 2, (15, "owl"): 2},
-    {(5, "bee"): 1},
+    {(0, "fern"): 1, (5, "fern"): 1, (5, "moss"): 1, (10, "moss"): 1},
+    {(55, "reed"): 1, (0, "reed"): 1, (10, "fern"): 1, (15, "fern"): 1},
+    {(5, "moss"): 2, (10, "moss"): 2, (15, "reed"): 1, (20, "reed"): 1},
+    {(5, "fern"): 2, (10, "fern"): 2},
 ]
 
 
