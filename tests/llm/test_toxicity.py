@@ -4,7 +4,7 @@ import random
 
 import pyarrow as pa
 
-from logweave.llm.toxicity import _columns, fit_toxicity, score_toxicity
+from logweave.llm.toxicity import _columns, _terms, fit_toxicity, score_toxicity
 
 
 def labelled(spark):
@@ -38,7 +38,7 @@ def test_finds_insults_and_spares_groups(spark):
 
 def test_terms_weigh_anew_when_repeated():
     text = pa.array(["dolt", "dolt dolt dolt dolt"])
-    known = _columns.__globals__["_terms"](pa.array(["dolt"]))[1]
+    known = _terms(pa.array(["dolt"]))[1]
     assert [x.tolist() for x in _columns(text, known)] == [[0, 1, 1, 1], [0, 0, 1, 2]]
 
 
