@@ -32,16 +32,17 @@ CLICK_SCHEMA = StructType([
 CLICK_COLUMNS = CLICK_SCHEMA.fieldNames()
 
 
-def parse_clicks(lines: DataFrame, column: str = "value") -> Parsed:
+def parse_clicks(lines: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> Parsed:
     """Typed clicks from raw lines, with the lines that do not parse.
 
     Brackets are removed from the query; case and Unicode are kept.  Both
     ranks must be decimal 32-bit integers with an optional sign.  A trimmed
     line split on white-space runs has no trailing empty field, so the
-    field count is the array size.
+    field count is the array size.  ``keep`` columns of the input are carried along.
     """
-    parsed = parse_records(lines, f"[{WHITESPACE}]+", CLICK_SCHEMA, column, count_trailing_empty=True)
-    return Parsed(parsed.rows.withColumn("query", F.translate("query", "[]", "")), CLICK_COLUMNS)
+    parsed = parse_records(lines, f"[{WHITESPACE}]+", CLICK_SCHEMA, column, keep,
+                           count_trailing_empty=True)
+    return Parsed(parsed.rows.withColumn("query", F.translate("query", "[]", "")), [*keep, *CLICK_COLUMNS], keep)
 
 
 def hour_of(query_time: str = "query_time"):
