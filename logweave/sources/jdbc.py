@@ -1,27 +1,34 @@
-"""JDBC tables: parallel reads, batched writes, atomic appends and upserts.
+"""JDBC tables: parallel reads, batched writes, atomic appends, upserts and replacements.
 
-Executors move the rows; the database applies each change set with a single
-statement, so a failed job never leaves half a batch in a target table:
+Executors move rows into a staging table of their own; a retried task may
+write its rows there twice, so staged rows are counted before they are used.
+The driver's connection then changes the target in one transaction, run
+once, so a failed job never leaves half a batch in it:
 
-* append:  rows go to a private staging table, then one
-  ``INSERT INTO target SELECT ... FROM staging`` publishes them;
-* upsert:  rows (absolute values, unique per key) go to a staging table,
-  then one ``MERGE`` inserts new keys and replaces existing ones, so
-  running it again changes nothing.
+* append: ``INSERT ... SELECT`` from the staging table;
+* upsert: rows (absolute values, unique per key) replace those of the same
+  key, so running it again changes nothing;
+* replace: the old rows go and the new ones come in together.
 
-Single statements are sent with the reader's ``sessionInitStatement``
-option, which runs SQL on the connection Spark opens for a read.
+A keyed table has a column ``row_key``, the SHA-256 of its key columns, as
+primary key, so keys may be texts of any length.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logweave.operators.reuse import cached
 
 URL_CONF = "spark.logweave.jdbc.url"
 LOCAL_URL = "jdbc:derby:memory:logweave;create=true"
+ROW_KEY = "row_key"
 
 
 def database_url(spark: SparkSession) -> str:
@@ -75,94 +82,150 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "errorifexists",
     writer.mode(mode).save()
 
 
-def run_statement(spark: SparkSession, url: str, statement: str,
-                  properties: dict[str, str] | None = None) -> None:
-    """Execute one SQL statement on the database, as a single transaction."""
-    reader = (spark.read.format("jdbc").option("url", url)
-              .option("sessionInitStatement", statement)
-              .option("query", "SELECT 1 AS done FROM (VALUES (1)) AS one(x)"))
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    reader.load().collect()
+@contextmanager
+def _connection(spark: SparkSession, url: str, properties: dict[str, str] | None) -> Iterator:
+    """A connection of the driver; what ran on it is committed at the end, or undone on an error."""
+    jvm, settings = spark._jvm, dict(properties or {})
+    if "driver" in settings:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(settings["driver"])
+    login = jvm.java.util.Properties()
+    for k, v in settings.items():
+        login.setProperty(k, v)
+    connection = jvm.java.sql.DriverManager.getConnection(url, login)
+    try:
+        connection.setAutoCommit(False)
+        yield connection
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
 
 
-def _quoted(names: Sequence[str]) -> list[str]:
-    return [f'"{n}"' for n in names]
+def run_statements(spark: SparkSession, url: str, statements: Sequence[str],
+                   properties: dict[str, str] | None = None) -> None:
+    """Execute SQL statements on the database once, as a single transaction."""
+    with _connection(spark, url, properties) as connection:
+        for sql in statements:
+            statement = connection.createStatement()
+            statement.execute(sql)
+            statement.close()
 
 
-def _with_key_types(df: DataFrame, keys: Sequence[str], properties: dict[str, str] | None,
-                    key_length: int) -> dict[str, str]:
-    """Declare string key columns as VARCHAR so the database can compare them.
+def _is_mysql(url: str) -> bool:
+    return url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
 
-    Without this, string columns are created with the dialect's default
-    text type, which some databases (Derby) cannot use in a join condition.
-    """
-    props = dict(properties or {})
-    if "createTableColumnTypes" not in props:
-        text_keys = [k for k in keys if dict(df.dtypes)[k] == "string"]
-        if text_keys:
-            props["createTableColumnTypes"] = ", ".join(f"{k} VARCHAR({key_length})"
-                                                        for k in text_keys)
-    return props
+
+def _quoted(url: str, names: Sequence[str]) -> list[str]:
+    mark = "`" if _is_mysql(url) else '"'
+    return [f"{mark}{n}{mark}" for n in names]
+
+
+def upsert_statement(url: str, table: str, stage: str, columns: Sequence[str]) -> str:
+    """SQL that inserts or replaces the staged rows by ``row_key``, in the dialect of the database."""
+    names = _quoted(url, columns)
+    key, listed = _quoted(url, [ROW_KEY])[0], ", ".join(names)
+    values = [n for n in names if n != key]
+    if _is_mysql(url):
+        update = ", ".join(f"{n} = VALUES({n})" for n in values)
+        return f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {stage} ON DUPLICATE KEY UPDATE {update}"
+    update = ", ".join(f"{n} = s.{n}" for n in values)
+    return (f"MERGE INTO {table} t USING {stage} s ON t.{key} = s.{key} WHEN MATCHED THEN UPDATE SET {update} "
+            f"WHEN NOT MATCHED THEN INSERT ({listed}) VALUES ({', '.join(f's.{n}' for n in names)})")
+
+
+def _with_row_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    text = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    return df.withColumn(ROW_KEY, F.coalesce(F.sha2(text, 256), F.lit("")))
 
 
-def _ensure_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None) -> None:
-    write_jdbc(df.limit(0), url, table, mode="append", properties=properties)
+def _short_text(columns: Sequence[str]) -> dict[str, str]:
+    """Let the database compare these text columns, which hold at most 64 characters."""
+    return {"createTableColumnTypes": ", ".join(f"{c} VARCHAR(64)" for c in columns)} if columns else {}
 
 
-def _staging_name(table: str) -> str:
-    return f"{table}_stage_{uuid.uuid4().hex[:12]}"
+def _ensure_table(df: DataFrame, url: str, table: str, properties: dict[str, str], key: str | None = None) -> None:
+    """Create ``table`` for the rows of ``df`` unless it exists, with ``key`` as its primary key."""
+    spark = df.sparkSession
+    with _connection(spark, url, {k: v for k, v in properties.items() if k != "createTableColumnTypes"}) as c:
+        schema, name = table.rpartition(".")[::2]
+        exists = any(c.getMetaData().getTables(c.getCatalog(), schema or None, n, None).next()
+                     for n in {name, name.upper(), name.lower()})
+    if not exists:
+        write_jdbc(df.limit(0), url, table, properties=properties)
+        if key:
+            run_statements(spark, url, [f"ALTER TABLE {table} ADD PRIMARY KEY ({_quoted(url, [key])[0]})"],
+                           {k: v for k, v in properties.items() if k != "createTableColumnTypes"})
+
+
+@contextmanager
+def _staged(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int,
+            attempts: int = 3) -> Iterator[str]:
+    """A staging table holding each row of ``df`` exactly once, dropped afterwards."""
+    spark, stage = df.sparkSession, f"{table}_stage_{uuid.uuid4().hex[:12]}"
+    login = {k: v for k, v in properties.items() if k != "createTableColumnTypes"}
+    with cached(df):
+        expected = df.count()
+        try:
+            for _ in range(attempts):
+                write_jdbc(df, url, stage, mode="overwrite", properties=properties, batch_size=batch_size)
+                held = read_jdbc(spark, url, query=f"SELECT COUNT(*) AS n FROM {stage}", properties=login).first()[0]
+                if held == expected:
+                    break
+            else:
+                raise RuntimeError(f"{stage} holds {held} rows instead of {expected}")
+            yield stage
+        finally:
+            run_statements(spark, url, [f"DROP TABLE {stage}"], login)
+
+
+def _insert(url: str, table: str, stage: str, columns: Sequence[str]) -> str:
+    listed = ", ".join(_quoted(url, columns))
+    return f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {stage}"
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                batch_size: int = 1000, keys: Sequence[str] = (), key_length: int = 4000) -> None:
+                batch_size: int = 1000, keys: Sequence[str] = ()) -> None:
     """Append all rows of ``df`` to ``table`` atomically: all rows or none.
 
-    String ``keys`` (columns later filtered on) are stored as
-    ``VARCHAR(key_length)`` when the table is created.
+    ``keys`` are text columns of at most 64 characters that are later filtered on.
     """
-    spark = df.sparkSession
-    properties = _with_key_types(df, keys, properties, key_length)
-    _ensure_table(df, url, table, properties)
-    stage = _staging_name(table)
-    write_jdbc(df, url, stage, mode="overwrite", properties=properties, batch_size=batch_size)
-    cols = ", ".join(_quoted(df.columns))
-    try:
-        run_statement(spark, url, f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage}",
-                      properties)
-    finally:
-        run_statement(spark, url, f"DROP TABLE {stage}", properties)
+    typed = _short_text(keys) | (properties or {})
+    _ensure_table(df, url, table, typed)
+    with _staged(df, url, table, typed, batch_size) as stage:
+        run_statements(df.sparkSession, url, [_insert(url, table, stage, df.columns)], properties)
 
 
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
-                properties: dict[str, str] | None = None, batch_size: int = 1000,
-                key_length: int = 4000) -> None:
+                properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
     """Insert or replace rows of ``table`` by ``keys`` in one transaction.
 
     ``df`` must hold at most one row per key and absolute values, never
-    increments, so repeating the call leaves the table unchanged.  String
-    keys are stored as ``VARCHAR(key_length)`` when the table is created.
+    increments, so repeating the call leaves the table unchanged.
     """
-    spark = df.sparkSession
-    properties = _with_key_types(df, keys, properties, key_length)
-    _ensure_table(df, url, table, properties)
-    stage = _staging_name(table)
-    write_jdbc(df, url, stage, mode="overwrite", properties=properties, batch_size=batch_size)
-    values = [c for c in df.columns if c not in keys]
-    on = " AND ".join(f't."{k}" = s."{k}"' for k in keys)
-    update = ", ".join(f'"{c}" = s."{c}"' for c in values)
-    cols = ", ".join(_quoted(df.columns))
-    src = ", ".join(f's."{c}"' for c in df.columns)
-    matched = f" WHEN MATCHED THEN UPDATE SET {update}" if values else ""
-    merge = (f"MERGE INTO {table} t USING {stage} s ON {on}{matched} "
-             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({src})")
-    try:
-        run_statement(spark, url, merge, properties)
-    finally:
-        run_statement(spark, url, f"DROP TABLE {stage}", properties)
+    keyed, typed = _with_row_key(df, keys), _short_text([ROW_KEY]) | (properties or {})
+    _ensure_table(keyed, url, table, typed, ROW_KEY)
+    with _staged(keyed, url, table, typed, batch_size) as stage:
+        run_statements(df.sparkSession, url, [upsert_statement(url, table, stage, keyed.columns)], properties)
 
 
 def replace_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                  batch_size: int = 1000) -> None:
-    """Replace the contents of ``table`` with ``df`` (created when missing)."""
-    write_jdbc(df, url, table, mode="overwrite", properties=properties, batch_size=batch_size)
+    """Replace the contents of ``table`` with ``df`` in one transaction (created when missing)."""
+    _ensure_table(df, url, table, properties or {})
+    with _staged(df, url, table, properties or {}, batch_size) as stage:
+        run_statements(df.sparkSession, url, [f"DELETE FROM {table}", _insert(url, table, stage, df.columns)],
+                       properties)
+
+
+def read_keyed(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """The rows of a table that ``upsert_jdbc`` keeps, read in parallel by ranges of their keys."""
+    key, digits = _quoted(url, [ROW_KEY])[0], "0123456789abcdef"
+    ranges = [f"{key} < '1'"] + [f"{key} >= '{a}' AND {key} < '{b}'" for a, b in zip(digits[1:], digits[2:] + "g")]
+    return spark.read.jdbc(url, table, predicates=ranges, properties=properties or {}).drop(ROW_KEY)
+
+
+def table_of_job(name: str, folder: str) -> str:
+    """A table name of the job's own; runs that go on in the same folder share it."""
+    return f"{name}_{hashlib.sha256(folder.encode()).hexdigest()[:10]}"
