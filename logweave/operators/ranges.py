@@ -2,10 +2,9 @@
 
 Each inclusive range ``[lo, hi]`` is expanded to the fixed-width buckets
 (``value >> bucket_bits``) it touches; points join on their bucket by
-equality and then test the bounds.  The equi-join lets Spark hash or
-broadcast instead of comparing every point with every range.  The range
-side is broadcast only after counting its expanded rows; beyond the limit
-it is a shuffle join whose hot buckets adaptive execution splits.
+equality and then test the bounds.  The equi-join lets Spark choose: a small
+range table is broadcast, a large one shuffled, with hot buckets split by
+adaptive execution.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def expand_ranges(ranges: DataFrame, lo: str, hi: str, bucket_bits: int) -> DataFrame:
     """One row per (range, bucket) pair; ``_bucket`` is the bucket number."""
     return ranges.withColumn(
@@ -26,8 +22,7 @@ def expand_ranges(ranges: DataFrame, lo: str, hi: str, bucket_bits: int) -> Data
 
 
 def range_lookup(points: DataFrame, point: str, ranges: DataFrame, lo: str, hi: str,
-                 payload: Sequence[str], bucket_bits: int = 16,
-                 broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 payload: Sequence[str], bucket_bits: int = 16) -> DataFrame:
     """Add ``payload`` columns of the range holding ``point`` to every point row.
 
     Ranges must not overlap; points in no range (or null) get null payload.
@@ -37,8 +32,6 @@ def range_lookup(points: DataFrame, point: str, ranges: DataFrame, lo: str, hi:
                             lo, hi, bucket_bits).select(
         F.col("_bucket"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi"),
         *[F.col(p).alias(f"_r_{p}") for p in payload])
-    if buckets.count() <= broadcast_row_limit:
-        buckets = F.broadcast(buckets)
     keyed = points.withColumn("_pbucket", F.shiftright(F.col(point), bucket_bits))
     cond = ((keyed["_pbucket"] == buckets["_bucket"])
             & (keyed[point] >= buckets["_lo"]) & (keyed[point] <= buckets["_hi"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.parse import SIGNED_DIGITS_PATTERN, strict_int
 from logweave.functions.text import field, split_all
-from logweave.session import run_folder, table_path
+from logweave.session import job_folder, table_path
 from logweave.sources.files import load_table
 from logweave.streaming.runner import drain
 from logweave.streaming.sources import parquet_stream
@@ -41,11 +41,11 @@ def hobby_people_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_people(load_table(spark, tables_dir, "hobby_files"), keep=("path", "line_no"))
 
 
-def hobby_ranking_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hobby_ranking_stream(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Hobby ranking over the people files read as a stream, full ranking each trigger."""
     lines = parquet_stream(spark, table_path(tables_dir, "hobby_files"))
     ranking = hobby_ranking(parse_people(lines))
-    result = drain(ranking, run_folder(spark, "hobby_ranking"), "complete")
+    result = drain(ranking, job_folder(spark, "hobby_ranking", job_dir), "complete")
     return result.orderBy(F.desc("count"), F.asc("hobby"))
 
 

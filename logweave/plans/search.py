@@ -20,9 +20,9 @@ from logweave.operators.records import TEXT, parse_records
 from logweave.operators.rank import top_k_per_group
 from logweave.operators.ranges import range_lookup
 from logweave.operators.reuse import cached
-from logweave.session import run_folder, table_path
+from logweave.session import job_folder, run_folder, table_path
 from logweave.sources.files import load_table
-from logweave.streaming.runner import drain, run_available
+from logweave.streaming.runner import drain, last_batch, run_available
 from logweave.streaming.sinks import batch_tables, batch_text_folders, with_batch_time
 from logweave.streaming.sources import parquet_stream
 
@@ -34,8 +34,7 @@ SEARCH_SCHEMA = StructType([
 ])
 SEARCH_COLUMNS = ["partition", "offset", "session_id", "ip", "event_time", "keyword"]
 UNKNOWN = "0"
-SESSIONS_RSD = 0.02
-EXACT_BELOW = 64
+SESSION_REGISTERS = 14
 
 
 def parse_searches(records: DataFrame, column: str = "value") -> Parsed:
@@ -96,24 +95,15 @@ def province_top_keywords(located: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("province", F.col("rank").cast("int"), "keyword", "count")
 
 
-def distinct_sessions(searches: DataFrame, rsd: float = SESSIONS_RSD,
-                      exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct sessions per keyword.
+def distinct_sessions(searches: DataFrame, log_registers: int = SESSION_REGISTERS) -> DataFrame:
+    """Estimated distinct sessions per keyword, in one pass.
 
-    Large keywords use HyperLogLog++ (relative error ``rsd``): a fixed-size
-    buffer per keyword merged across tasks, so a popular keyword costs no
-    more memory than a rare one.  A sketch can be far off in relative terms
-    for tiny groups (two sessions in one register read as one), so keywords
-    estimated below ``exact_below`` are counted exactly in a second pass over
-    only their rows, which are few by construction.
+    Each keyword has a HyperLogLog sketch of at most ``2 ** log_registers``
+    registers, merged across tasks, so a popular keyword costs no more memory
+    than that; small groups are kept as plain lists and come out exact.
     """
-    estimates = searches.groupBy("keyword").agg(
-        F.approx_count_distinct("session_id", rsd).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < exact_below).select("keyword")
-    exact = (searches.join(small, "keyword", "left_semi").groupBy("keyword")
-             .agg(F.count_distinct("session_id").alias("_exact")))
-    return (estimates.join(exact, "keyword", "left")
-            .select("keyword", F.coalesce("_exact", "_estimate").alias("sessions")))
+    sketch = F.hll_sketch_agg("session_id", F.lit(log_registers))
+    return searches.groupBy("keyword").agg(F.hll_sketch_estimate(sketch).alias("sessions"))
 
 
 def keyword_windows(searches: DataFrame, time_col: str, size: str, slide: str | None = None,
@@ -205,14 +195,14 @@ def geo_enrich_stream(records: DataFrame, ranges: DataFrame) -> DataFrame:
     return with_batch_time(geo_messages(locate(searches, ranges)))
 
 
-def search_trending_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_trending_total(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Running keyword totals of the search topic read as a stream."""
     records = parquet_stream(spark, table_path(tables_dir, "search_stream"))
-    result = drain(trending_stream(records), run_folder(spark, "search_trending_total"), "complete")
+    result = drain(trending_stream(records), job_folder(spark, "search_trending_total", job_dir), "complete")
     return result.orderBy(F.desc("count"), F.asc("keyword"))
 
 
-def search_geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_geo_enrich(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Stream the search topic, append province and city, archive every batch as text.
 
     Returns the archived messages of all batches, from a copy that keeps
@@ -220,7 +210,7 @@ def search_geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = parquet_stream(spark, table_path(tables_dir, "search_stream"))
     enriched = geo_enrich_stream(records, load_table(spark, tables_dir, "ip_ranges"))
-    folder = run_folder(spark, "search_geo_enrich")
+    folder = job_folder(spark, "search_geo_enrich", job_dir)
     copies = os.path.join(folder, "copies")
     write_text, write_copy = batch_text_folders(os.path.join(folder, "messages")), batch_tables(copies)
 
@@ -233,6 +223,56 @@ def search_geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("value string").parquet(copies).select("value")
 
 
+def first_seen(located: DataFrame) -> DataFrame:
+    """When each keyword was first searched, and from which province (batch or running stream)."""
+    first = F.min(F.struct("event_time", "province")).alias("_first")
+    return (located.where(F.col("event_time").isNotNull()).groupBy("keyword").agg(first)
+            .select("keyword", F.col("_first.event_time").alias("first_time"),
+                    F.col("_first.province").alias("first_province")))
+
+
+def rising_keywords(hourly: DataFrame, k: int = 10) -> DataFrame:
+    """Per hour, the ``k`` keywords whose ``count`` grew most over the hour before.
+
+    Each count is added to its own hour and subtracted from the next.
+    """
+    def part(hour, count, rise):
+        return F.struct(hour.alias("window_start"), count.alias("count"), rise.alias("rise"))
+
+    start, count = F.col("window_start"), F.col("count")
+    both = hourly.select("keyword", F.inline(F.array(
+        part(start, count, count),
+        part(start + F.make_interval(hours=F.lit(1)), F.lit(0).cast("bigint"), -count))))
+    rises = (both.groupBy("window_start", "keyword").agg(F.sum("count").alias("count"), F.sum("rise").alias("rise"))
+             .where((F.col("count") > 0) & (F.col("rise") > 0)))
+    ranked = top_k_per_group(rises, ["window_start"], k, [F.desc("rise"), F.asc("keyword")])
+    return ranked.select("window_start", F.col("rank").cast("int"), "keyword", "count", "rise")
+
+
+def search_keyword_first_seen(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """First time and province of every keyword of the search topic read as a stream."""
+    records = parquet_stream(spark, table_path(tables_dir, "search_stream"))
+    located = locate(parse_searches(records).valid, load_table(spark, tables_dir, "ip_ranges"))
+    return drain(first_seen(located), job_folder(spark, "search_keyword_first_seen", job_dir), "update",
+                 keys=["keyword"])
+
+
+def search_rising_keywords(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Fastest rising keywords of every hour, written anew each trigger with the time of the batch."""
+    records = parquet_stream(spark, table_path(tables_dir, "search_stream"))
+    hourly = keyword_windows(parse_searches(records).valid, "ingest_ts", "1 hour", with_end=False)
+    folder = job_folder(spark, "search_rising_keywords", job_dir)
+    out = os.path.join(folder, "batches")
+    write = batch_tables(out)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        label = F.date_format(F.current_timestamp(), "yyyy/MM/dd HH:mm:ss")
+        write(rising_keywords(batch).withColumn("batch_time", label), batch_id)
+
+    run_available(hourly, "complete", os.path.join(folder, "checkpoint"), sink=report)
+    return last_batch(spark, spark.read.parquet(out)).drop("batch_time")
+
+
 # DuckDB SQL stating the result, over ``search_stream``: parsed searches (ingest_ts and message kept for reuse).
 SEARCH_ROWS_SQL = r"""
 WITH t AS (
@@ -354,3 +394,25 @@ WITH s AS ({SEARCH_ROWS_SQL})
 SELECT date_trunc('hour', event_time) AS hour_start, count(*)::BIGINT AS searches
 FROM s WHERE event_time IS NOT NULL GROUP BY 1 ORDER BY searches DESC, hour_start ASC
 """
+
+# DuckDB SQL stating the result: first time and province of every keyword.
+SEARCH_KEYWORD_FIRST_SEEN_SQL = f"""
+WITH l AS ({SEARCH_LOCATED_SQL}),
+s AS ({SEARCH_ROWS_SQL}),
+t AS (SELECT s.keyword, s.event_time, l.province FROM s JOIN l USING (partition, "offset")
+      WHERE s.event_time IS NOT NULL)
+SELECT keyword, min(event_time) AS first_time, arg_min(province, (event_time, province)) AS first_province
+FROM t GROUP BY keyword
+"""
+
+# DuckDB SQL stating the result: fastest rising keywords of every hour.
+SEARCH_RISING_KEYWORDS_SQL = f"""
+WITH s AS ({SEARCH_ROWS_SQL}),
+h AS (SELECT date_trunc('hour', ingest_ts::TIMESTAMP) AS window_start, keyword, count(*)::BIGINT AS count
+      FROM s WHERE ingest_ts IS NOT NULL GROUP BY ALL),
+r AS (SELECT h.*, h.count - coalesce(p.count, 0) AS rise FROM h LEFT JOIN h p
+      ON p.keyword = h.keyword AND p.window_start = h.window_start - INTERVAL 1 HOUR),
+k AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY rise DESC, keyword)::INT AS rank
+      FROM r WHERE rise > 0)
+SELECT window_start, rank, keyword, count, rise FROM k WHERE rank <= 10
+"""

@@ -21,7 +21,6 @@ from logweave.sources.files import format_pairs, lines_to_files, load_table, tim
 
 CELLS_CONF = "spark.logweave.cells.path"
 STOP_KIND = "stop"
-STOP_BROADCAST_LIMIT = 100_000
 
 
 def word_tokens(lines: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -47,16 +46,9 @@ def stop_tokens(lexicon: DataFrame) -> DataFrame:
             .select(trim_control("term").alias("token")).where(F.col("token") != "").distinct())
 
 
-def flag_stop_tokens(words: DataFrame, stop: DataFrame, column: str = "word",
-                     broadcast_limit: int = STOP_BROADCAST_LIMIT) -> DataFrame:
-    """Add boolean ``_stop``: the token equals a stop token exactly.
-
-    The stop list is broadcast once its size is checked, so the big side is
-    never shuffled for it; a larger list is joined with a shuffle.
-    """
+def flag_stop_tokens(words: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
+    """Add boolean ``_stop``: the token equals a stop token exactly."""
     marks = stop.select(F.col("token").alias(column), F.lit(True).alias("_stop"))
-    if stop.count() <= broadcast_limit:
-        marks = F.broadcast(marks)
     return words.join(marks, column, "left").withColumn("_stop", F.coalesce("_stop", F.lit(False)))
 
 

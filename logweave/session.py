@@ -73,6 +73,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), job, stamp)
 
 
+def job_folder(spark: SparkSession, job: str, folder: str | None = None) -> str:
+    """Where a stream job keeps its checkpoint and output.
+
+    Give the ``folder`` of an earlier run to go on where it stopped; without
+    one the job starts anew in a folder of its own.
+    """
+    return folder.rstrip("/") if folder else run_folder(spark, job)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")

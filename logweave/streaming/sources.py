@@ -45,18 +45,20 @@ def watch_text(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.text(path)
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+FILES_PER_TRIGGER = 500
+
+
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER,
                    schema: StructType | None = None) -> DataFrame:
     """Parquet files of a folder, or one Parquet file, read as a stream.
 
     Archived topics and line tables are replayed this way, oldest files
     first, as a batch read of the same path would find them.  The schema is
-    read from the files unless given.
+    read from the files unless given.  A trigger takes so many files at most,
+    so a job that stops repeats little.
     """
     schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     # Streams take a single file only from a pattern; this one matches just the path.
     path = path.rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -106,7 +106,7 @@ def test_range_lookup_shuffle_path_with_a_hot_bucket(spark):
     points = [hot] * 600 + [rng.randrange(0, 200_000) for _ in range(1200)]
     pdf = spark.createDataFrame([(i, p) for i, p in enumerate(points)], "id int, p bigint")
     rdf = spark.createDataFrame(ranges, "lo bigint, hi bigint, name string")
-    looked = range_lookup(pdf, "p", rdf, "lo", "hi", ["name"], bucket_bits=10, broadcast_row_limit=0)
+    looked = range_lookup(pdf, "p", rdf, "lo", "hi", ["name"], bucket_bits=10)
     got = {r["id"]: r["name"] for r in looked.collect()}
     assert len(got) == len(points)
     for i, p in enumerate(points):

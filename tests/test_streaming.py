@@ -142,7 +142,7 @@ def test_upserts_replace_and_repeat_harmlessly(spark):
     changed = spark.createDataFrame([("a", 5), ("c", 3)], "word string, count bigint")
     write(changed, 1)
     write(changed, 1)
-    assert sorted(tuple(r) for r in jdbc.read_jdbc(spark, url, table).collect()) == [
+    assert sorted(tuple(r) for r in jdbc.read_keyed(spark, url, table).collect()) == [
         ("a", 5), ("b", 2), ("c", 3)]
 
 
