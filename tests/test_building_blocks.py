@@ -79,16 +79,15 @@ def test_reuse_helpers(spark):
     assert "LogicalRDD" in cut._jdf.queryExecution().analyzed().toString()
 
 
-def test_segmentation_callable_from_sql(spark):
-    terms = spark.createDataFrame([("下云",), ("下云光",), ("ab",)], "term string")
-    seg.register_segmenter(spark, terms)
-    queries = spark.createDataFrame([(1, "下云光学ab"), (2, " x'y "), (3, "")], "id int, q string")
-    via_sql = {r["id"]: r["p"] for r in queries.selectExpr("id", "segment_terms(q) AS p").collect()}
-    via_df: dict = {}
-    for r in seg.segment(queries, "q", terms).orderBy("id", "position").collect():
-        via_df.setdefault(r["id"], []).append(r["term"])
-    assert via_sql == {1: ["下云光", "学", "ab"], 2: ["x", "'", "y"], 3: []}
-    assert {k: v for k, v in via_sql.items() if v} == via_df
+def test_segmentation_readable_from_sql(spark):
+    long_term = "长" * 1200
+    terms = spark.createDataFrame([("下云",), ("下云光",), ("ab",), (long_term,)], "term string")
+    queries = spark.createDataFrame([(1, "下云光学ab"), (2, " x'y "), (3, ""), (4, long_term + "b")],
+                                    "id int, q string")
+    seg.segmented_view(queries, "q", terms, "query_pieces")
+    rows = spark.sql("SELECT id, term FROM query_pieces ORDER BY id, position").collect()
+    assert [tuple(r) for r in rows] == [(1, "下云光"), (1, "学"), (1, "ab"), (2, "x"), (2, "'"), (2, "y"),
+                                        (4, long_term), (4, "b")]
 
 
 def test_arrival_stamp(spark):

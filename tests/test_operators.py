@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from logweave.operators import segment as seg
@@ -30,7 +32,7 @@ def brute_segment(text: str, terms: set[str]) -> list[str]:
     return pieces
 
 
-def test_segmentation_matches_brute_force_both_ways(spark):
+def test_segmentation_matches_brute_force(spark):
     rng = random.Random(7)
     alphabet = ["下", "云", "光", "学", "a", "b", "ab", "c", "+", "(", " ", "\t", "𝄞"]
     terms = {"下云", "下云光", "ab", "abc", "光学", "a+", "(c", "𝄞下", "  ", "x y"}
@@ -40,15 +42,14 @@ def test_segmentation_matches_brute_force_both_ways(spark):
     lexicon = spark.createDataFrame([(t,) for t in terms] + [(" 下云 ",), ("",), ("ab",)], "term string")
     clean = {t.strip("".join(chr(i) for i in range(33))) for t in terms} - {""}
     expected = {i: brute_segment(t, clean) for i, t in enumerate(texts)}
-    for limit in (10_000, 0):
-        out = seg.segment(df, "q", lexicon, regex_term_limit=limit).collect()
-        got: dict[int, list[tuple[int, str]]] = {}
-        for r in out:
-            got.setdefault(r["id"], []).append((r["position"], r["term"]))
-        for i, want in expected.items():
-            pieces = [t for _, t in sorted(got.get(i, []))]
-            assert pieces == want, (limit, texts[i], pieces, want)
-            assert [p for p, _ in sorted(got.get(i, []))] == list(range(1, len(want) + 1))
+    out = seg.segment(df, "q", lexicon).collect()
+    got: dict[int, list[tuple[int, str]]] = {}
+    for r in out:
+        got.setdefault(r["id"], []).append((r["position"], r["term"]))
+    for i, want in expected.items():
+        pieces = [t for _, t in sorted(got.get(i, []))]
+        assert pieces == want, (texts[i], pieces, want)
+        assert [p for p, _ in sorted(got.get(i, []))] == list(range(1, len(want) + 1))
 
 
 def test_range_lookup_matches_brute_force(spark):
@@ -99,7 +100,14 @@ def test_max_before_matches_a_running_maximum(spark):
         best = v if best is None else max(best, v)
 
 
-def test_range_lookup_shuffle_path_with_a_hot_bucket(spark):
+@pytest.fixture()
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_range_lookup_shuffle_path_with_a_hot_bucket(spark, no_broadcast):
     rng = random.Random(9)
     ranges = [(i * 1000, i * 1000 + 499, f"r{i}") for i in range(200)]
     hot = 5_123
@@ -114,11 +122,10 @@ def test_range_lookup_shuffle_path_with_a_hot_bucket(spark):
         assert got[i] == want
 
 
-def test_stop_tokens_shuffle_path_matches_broadcast_path(spark):
+def test_stop_tokens_shuffle_path(spark, no_broadcast):
     from logweave.plans.words import flag_stop_tokens
     words = spark.createDataFrame([(w,) for w in [",", "a", ",", "b,", "!", "%"] * 50], "word string")
     stop = spark.createDataFrame([(t,) for t in [",", ".", "!", "#", "$", "%"]], "token string")
-    small = sorted(tuple(r) for r in flag_stop_tokens(words, stop).collect())
-    large = sorted(tuple(r) for r in flag_stop_tokens(words, stop, broadcast_limit=0).collect())
-    assert small == large
-    assert sum(1 for _, s in small if s) == 200
+    flagged = sorted(tuple(r) for r in flag_stop_tokens(words, stop).collect())
+    assert flagged == sorted((w, w in {",", "!", "%"}) for w in [",", "a", ",", "b,", "!", "%"] * 50)
+    assert sum(1 for _, s in flagged if s) == 200
