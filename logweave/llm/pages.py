@@ -1,9 +1,9 @@
 """Extracting the main text of web pages by removing each site's template.
 
-The parts that a site repeats on its pages, such as menus and footers, keep
-their structure while their words change.  So elements are hashed with what lies
-below them, Spark counts on how many pages of a host each hash occurs, and
-those on many pages are deleted.
+Elements are hashed with what lies below them, Spark counts on how many pages
+of a host each hash occurs, and those on many pages are deleted.  Menus keep
+their structure while their words change, so navigation is hashed by structure
+and everything else with its text.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|header|cookies?|"
     r"consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|respond|disqus)(?:$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that group others; text that is in one, but not in a link, makes it prose.
+GROUPS = {"html", "body", "article", "main", "section", "div", "td", "center", *AROUND}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stand on lines of their own.
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div",
@@ -47,19 +50,44 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|"
     r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 WHITE = re.compile(r"\s+")
 
 
 class Element:
-    """An element with its names, its texts and elements in order, and where it stands."""
+    """An element with its names, its texts and elements in order, and where it stands.
 
-    __slots__ = ("tag", "names", "parts", "parent", "guarded")
+    ``main`` elements hold the article; these and all that they lie in are
+    ``guarded``.  ``around`` marks parts around the article, and ``prose``
+    those with running text of their own.
+    """
+
+    __slots__ = ("tag", "names", "parts", "parent", "main", "guarded", "around", "prose")
 
-    def __init__(self, tag: str, names: str = "", parent: Element | None = None):
-        self.tag, self.names, self.parent = tag, names, parent
+    def __init__(self, tag: str, names: list[tuple[str, str]] = (), parent: Element | None = None):
+        self.tag, self.parent = tag, parent
+        self.names = " ".join(name for _, name in names)
         self.parts: list[str | Element] = []
-        self.guarded = tag in ARTICLE or names == "main" or tag in ("html", "body")
+        # The ids of headings and sections are often made from their words.
+        telling = " ".join(name for kind, name in names if kind != "id" or tag not in HEADINGS | {"section"})
+        self.around = tag in AROUND or AROUND_NAMES.search(telling) is not None
+        told = tag not in AROUND and any(kind != "class" and name.lower() == "main" for kind, name in names)
+        self.main = tag in ARTICLE or told or (not self.around and "main" in self.names.split() and tag != "body")
+        self.guarded = self.main or tag in ("html", "body")
+        self.prose = False
+        above = parent
+        # Articles among related links or comments are not what the page is about.
+        while self.main and above is not None and (tag == "main" or told or above.guarded or not above.around):
+            above.guarded, above = True, above.parent
+
+    def add_text(self, text: str) -> None:
+        """Append a text, and mark the group that it is prose of."""
+        self.parts.append(text)
+        if not text.isspace():
+            at = self
+            while at.tag not in GROUPS and at.tag != "a":
+                at = at.parent
+            at.prose = at.tag != "a"
 
 
 def parse(page: str) -> Element:
@@ -68,7 +96,7 @@ def parse(page: str) -> Element:
     done = 0
     for found in MARKUP.finditer(page):
         if found.start() > done:
-            here.parts.append(page[done:found.start()])
+            here.add_text(page[done:found.start()])
         done = found.end()
         if not found["tag"]:
             continue
@@ -87,42 +115,47 @@ def parse(page: str) -> Element:
                 here = at.parent
                 break
             at = at.parent
-        names = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(found["rest"]))))
+        names = [(kind.lower(), a or b or c) for kind, a, b, c in NAMES.findall(found["rest"]) if a or b or c]
         new = Element(tag, names, here)
         here.parts.append(new)
-        if tag in ARTICLE or "main" in names.split():
-            new.guarded, above = True, here
-            while above is not None and not above.guarded:
-                above.guarded, above = True, above.parent
         if tag not in VOID and not found["rest"].endswith("/"):
             here = new
-    here.parts.append(page[done:])
+    if done < len(page):
+        here.add_text(page[done:])
     return root
 
 
-def subtree_hashes(element: Element, found: dict[int, list[Element]]) -> tuple[str, str]:
+def subtree_hashes(element: Element, found: dict[int, list[Element]], in_prose: bool = False) -> tuple[str, str, bool]:
     """Describe an element with all below it, and note it in ``found`` if it may be template.
 
-    Returns its structure, and the same with its text.  Elements that the site
-    names or that are made for navigation are hashed by structure, others with
-    their text.  Neighbours of the same structure count once, so menus of any
+    Returns its structure, the same with its text, and whether all its text is
+    in links.  Navigation is hashed by structure: parts around the article,
+    and named elements with nothing but links that are not ``in_prose``.  All
+    others are hashed with their text, as a story has the same structure on
+    every page.  Neighbours of the same structure count once, so menus of any
     length agree.  What holds the article or is part of it is never noted.
     """
     shapes, texts = [f"<{element.tag} {element.names}>"], [f"<{element.tag} {element.names}>"]
+    only_links = True
+    inside = in_prose or (element.prose and not element.guarded)
     for part in element.parts:
         if not isinstance(part, Element):
             texts.append(part)
-        elif part.tag not in VOID and part.tag not in UNREAD and part.tag not in ARTICLE:
-            shape, text = subtree_hashes(part, found)
+            only_links &= part.isspace()
+        elif part.tag not in VOID and part.tag not in UNREAD and not part.main:
+            shape, text, links = subtree_hashes(part, found, inside)
+            only_links &= links
             texts.append(text)
             if shapes[-1] != shape:
                 shapes.append(shape)
     shape, text = ("".join([*x, "</>"]) for x in (shapes, texts))
+    only_links |= element.tag == "a"
     if not element.guarded:
-        key = shape if element.names or element.tag in AROUND else text
+        menu = element.names and only_links and not in_prose and element.tag in BLOCKS - HEADINGS - {"p"}
+        key = shape if element.around or menu else text
         value = hashlib.blake2b(key.encode("utf-8", "replace"), digest_size=8).digest()
         found.setdefault(int.from_bytes(value, "little", signed=True), []).append(element)
-    return shape, hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+    return shape, hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest(), only_links
 
 
 def main_text(root: Element, template: set[Element]) -> str:
@@ -130,7 +163,7 @@ def main_text(root: Element, template: set[Element]) -> str:
     lines: list[list[str]] = [[]]
 
     def read(element: Element) -> None:
-        if element in template or element.tag in UNREAD or element.tag in AROUND or AROUND_NAMES.search(element.names):
+        if element in template or element.tag in UNREAD or element.around:
             return
         block = element.tag in BLOCKS
         if block:

@@ -19,6 +19,18 @@ def test_template_without_telling_names_is_found_by_counting(spark):
     assert found[9] == found[10] == ""
 
 
+def test_stories_in_named_parts_stay(spark):
+    story = "<div class='content'><h2 class='title'><a href='/{0}'>Title {0}</a></h2><p class='text'>Story {0}</p></div>" \
+        "<ul class='steps'><li>Step {0}</li></ul>"
+    page = "<body><div class='top'><a href='/'>Home {0}</a></div>{1}<div class='bottom'>Call us</div></body>"
+    around = {"named.example": "{0}", "id.example": "<div id='main'>{0}</div>", "role.example": "<div role='main'>{0}</div>"}
+    rows = [(10 * n + i, f"http://{host}/{i}", page.format(i, main.format(story.format(i))))
+            for n, (host, main) in enumerate(around.items()) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_text(pages, site_templates(pages)).collect()}
+    assert found == {i: f"Title {i % 10}\nStory {i % 10}\nStep {i % 10}" for i, _, _ in rows}
+
+
 def test_odd_markup():
     assert text_of("<p>a<b> b\n\t c<p>d<script>var x='</p>'</script><br>e") == "a b c\nd e"
     assert text_of("<main>x &lt; y &#233; &nbsp;z</main><!-- <p>no</p> <footer>f</footer>") == "x < y é z"
