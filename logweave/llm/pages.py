@@ -27,11 +27,11 @@ MIN_SHARE = 0.1
 #: Elements without text for readers.
 UNREAD = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "select", "button",
           "textarea", "title"}
-#: Elements around the article, and names that mark such parts on other elements.
+#: Elements around the article, and whole names that mark such parts on other elements.
 AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|header|cookies?|"
-    r"consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|respond|disqus)(?:$|[\s_-])", re.I)
+    r"(?<!\S)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|header|cookies?|"
+    r"consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|respond|disqus)(?!\S)", re.I)
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that group others; text that is in one, but not in a link, makes it prose.
@@ -163,7 +163,7 @@ def main_text(root: Element, template: set[Element]) -> str:
     lines: list[list[str]] = [[]]
 
     def read(element: Element) -> None:
-        if element in template or element.tag in UNREAD or element.around:
+        if element in template or element.tag in UNREAD or (element.around and not element.guarded):
             return
         block = element.tag in BLOCKS
         if block:

@@ -39,6 +39,12 @@ def test_odd_markup():
     assert text_of("<ul><li>a<li>b<ul><li>c</ul></ul></div></p>d") == "a\nb\nc\nd"
 
 
+def test_names_drop_no_part_of_the_article():
+    assert text_of("<body class='has-sidebar'><article class='post comments-open'><h2 id='related-work'>a</h2>"
+                   "<section id='social-effects'>b</section><h2 id='notice'>c</h2></article></body>") == "a\nb\nc"
+    assert text_of("<body class='sidebar'><main class='social'>a</main><div class='box related'><article>b</article></div>") == "a"
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert extract_text(pages, site_templates(pages)).count() == 0
