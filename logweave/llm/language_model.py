@@ -1,17 +1,17 @@
 """Scoring documents by a language model of the corpus itself.
 
-The model is built from counts over all training documents.  Common words are
-counted and scored where the texts are; the many rare ones are routed by word,
-so that each meets its exact count without any task holding the vocabulary.
-An n-gram trie of word classes, whose size has a fixed bound, adds context: the
-commonest words are classes of their own and all others share one.
+The model is built from the trigrams of all words of all training documents.
+Every trigram, of training texts and of those to score, goes to the part of
+its middle word.  There all trigrams and pairs that begin with this word are
+together, so each part counts its own, keeps them in a trie, and scores what
+came to it.  No task holds the whole model.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from pathlib import Path
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +19,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.ngram_trie import NgramTrie, write_trie
-from logweave.llm.words import Words, slices, stored
+from logweave.llm.words import Words, mix, slices, stored
 from logweave.session import table_path
 
 #: Words that are counted in place: those most frequent in a sample of the documents.
 COMMON = 1 << 18
 SAMPLE_ROWS = 20_000
-#: Classes of the trie: the end of a text, all other words, and the commonest words.
-CLASSES = 128
-END, OTHER = 0, 1
+#: Tokens that a part of the model has on average.
+PART_TOKENS = 1 << 20
+#: Stands for the end of a text among the hashes of words.
+END = 0
 DISCOUNT = 0.75
 
+PACKED = "part int, slice long, ids array<long>, sizes binary, number int, grams binary, hashes binary"
+
 
 class Vocabulary:
-    """Sorted hashes of the common words, each with its class."""
+    """Sorted hashes of the common words."""
 
-    def __init__(self, by_frequency: np.ndarray, classes: int):
-        order = np.argsort(by_frequency)
-        self.words = by_frequency[order]
-        rank = np.arange(len(order))[order]
-        self.classes = np.where(rank < classes - 2, rank + 2, OTHER)
+    def __init__(self, words: np.ndarray):
+        self.words = np.sort(words)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each word, or -1 for a rare one."""
@@ -47,17 +47,6 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, -1)
 
-    def trigrams(self, places: np.ndarray, first: np.ndarray, classes: int) -> np.ndarray:
-        """Class trigrams of texts with an end after each; every text starts after two ends."""
-        texts = len(first) - 1
-        tokens = np.full(len(places) + texts, END)
-        tokens[np.arange(len(places)) + np.repeat(np.arange(texts), np.diff(first))] = \
-            np.where(places >= 0, self.classes[places] if len(self.classes) else OTHER, OTHER)
-        before = np.concatenate(([END], tokens[:-1]))
-        earlier = np.concatenate(([END, END], tokens[:-2]))[:len(tokens)]
-        earlier[first[:-1] + np.arange(texts)] = END
-        return (earlier * classes + before) * classes + tokens
-
 
 def _hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     words = Words(batch.column("text"), lower=True)
@@ -78,48 +67,142 @@ def common_words(docs: DataFrame, most: int = COMMON, sample_rows: int = SAMPLE_
     return counts.orderBy(F.desc("n"), "word").limit(most).select("word").toArrow().column(0).to_numpy()
 
 
-def _counts(docs: DataFrame, vocabulary: Vocabulary, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of the common words, and class trigrams with theirs, over all of ``docs``.
+def _trigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The two words before each token, the token, and its text; every text starts after two ends and has one."""
+    hashes, first = _hashes(batch)
+    owner = np.repeat(np.arange(batch.num_rows), np.diff(first) + 1)
+    words = np.full(len(owner), END, np.int64)
+    words[np.arange(len(hashes)) + np.repeat(np.arange(batch.num_rows), np.diff(first))] = hashes
+    before = np.concatenate(([END], words[:-1]))
+    earlier = np.concatenate(([END], before[:-1]))
+    earlier[first[:-1] + np.arange(batch.num_rows)] = END
+    return earlier, before, words, owner
 
-    Tasks add up in arrays of a fixed size, so what they send and what
-    the driver gets is bounded by the vocabulary, whatever the corpus.
-    """
+
+def _part(before: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(before.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
+def _counts(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int, int]:
+    """Counts of the common words in ``docs``, of all words, and of texts."""
     size = len(vocabulary.words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size + classes ** 3, np.int64)
+        totals = np.zeros(size + 2, np.int64)
         for batch in slices(batches):
-            hashes, first = _hashes(batch)
+            hashes, _ = _hashes(batch)
             places = vocabulary.look_up(hashes)
-            for at in (places[places >= 0], size + vocabulary.trigrams(places, first, classes)):
-                keys, counts = np.unique(at, return_counts=True)
-                totals[keys] += counts
+            totals[:size] += np.bincount(places[places >= 0], minlength=size)
+            totals[size:] += len(hashes), batch.num_rows
         keys = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(totals[keys])], names=["key", "n"])
 
     table = docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    keys, counts = table.column("key").to_numpy(), table.column("n").to_numpy()
-    words = np.zeros(size, np.int64)
-    words[keys[keys < size]] = counts[keys < size]
-    return words, keys[keys >= size] - size, counts[keys >= size]
+    totals = np.zeros(size + 2, np.int64)
+    totals[table.column("key").to_numpy()] = table.column("n").to_numpy()
+    return totals[:size], int(totals[size]), int(totals[size + 1])
 
 
-def _trie_files(trigrams: np.ndarray, counts: np.ndarray, classes: int, discount: float) -> dict[str, bytes]:
-    """The files of the trie, by name; their size is bounded by the number of classes."""
-    with tempfile.TemporaryDirectory() as folder:
-        write_trie(folder, trigrams, counts, classes, discount)
-        return {path.name: path.read_bytes() for path in Path(folder).iterdir()}
+def _rare_words(texts: DataFrame, shared, parts: int) -> DataFrame:
+    """The count in training of each rare word, for every part that needs it: ``part``, ``rare`` and ``n``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value[0]
+        for batch in slices(batches):
+            _, before, words, owner = _trigrams(batch)
+            rare = np.flatnonzero((vocabulary.look_up(words) < 0) & (words != END))
+            train = batch.column("train").to_numpy(zero_copy_only=False)[owner[rare]].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(_part(before[rare], parts)), pa.array(words[rare]), pa.array(train)],
+                                             names=["part", "rare", "n"])
+
+    needed = texts.select("text", "train").mapInArrow(run, "part int, rare long, n long") \
+        .groupBy("part", "rare").agg(F.sum("n").alias("n"))
+    return stored(needed.select("part", "rare", F.sum("n").over(Window.partitionBy("rare")).alias("n")), "language-model-words")
 
 
-def _open_trie(files: dict[str, bytes]) -> NgramTrie:
-    """Map the trie from files of this machine, which vanish with the mapping."""
+def _packed(texts: DataFrame, shared, parts: int) -> DataFrame:
+    """The trigrams of each slice of texts, packed by part, and the slice's documents.
+
+    Common words go by their places, the end by the place after them, and
+    only rare words by their hashes.
+    """
+    names = [c.split()[0] for c in PACKED.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value[0]
+        for batch in slices(batches):
+            *trigrams, owner = _trigrams(batch)
+            number = batch.column("row")[0].as_py()
+            train = batch.column("train").to_numpy(zero_copy_only=False)[owner]
+            part = _part(trigrams[1], parts)
+            order = np.lexsort((trigrams[1], part))
+            part = part[order]
+            hashes = np.stack(trigrams)[:, order]
+            codes = np.stack([*(np.where(x == END, len(vocabulary.words), vocabulary.look_up(x)) for x in hashes),
+                              (owner * 2 + train)[order]]).astype(np.int32)
+            heads = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            ends = np.append(heads[1:], len(part))
+            grams = [pa.compress(codes[:, a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(heads, ends)]
+            rare = [hashes[:, a:b][codes[:3, a:b] < 0].tobytes() for a, b in zip(heads, ends)]
+            sizes = np.bincount(owner, minlength=batch.num_rows).tobytes()
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number % parts, *part[heads].tolist()], pa.int32()),
+                pa.array([number] * (len(heads) + 1), pa.int64()),
+                pa.array([batch.column("doc_id").to_pylist()] + [None] * len(heads), pa.list_(pa.int64())),
+                pa.array([sizes] + [None] * len(heads), pa.binary()),
+                pa.array([None, *(ends - heads).tolist()], pa.int32()),
+                *(pa.array([None, *x], pa.binary()) for x in (grams, rare))], names=names)
+
+    return texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(run, PACKED)
+
+
+def _unpacked(row: dict, words: np.ndarray) -> np.ndarray:
+    """The trigrams of a row by their hashes, and whose they are."""
+    codes = np.frombuffer(pa.decompress(row["grams"], 16 * row["number"], "zstd"), np.int32).reshape(4, -1)
+    found = np.concatenate((words[codes[:3]], codes[3:]))
+    found[:3][codes[:3] < 0] = np.frombuffer(row["hashes"], np.int64)
+    return found
+
+
+def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, ends: int, total: float,
+                discount: float) -> Iterator[dict]:
+    """Build the trie of one part, and score the trigrams of every slice with it."""
+    found = [r for r in rows if r["grams"] is not None]
+    yield from ({"slice": r["slice"], "ids": r["ids"], "sizes": r["sizes"]} for r in rows if r["ids"] is not None)
+    if not found:
+        return
+    words = np.append(vocabulary.words, END)
+    *trigrams, at = np.concatenate([_unpacked(r, words) for r in found], axis=1)
+    known, local = np.unique(np.concatenate(trigrams), return_inverse=True)
+    size = len(known)
+    places = vocabulary.look_up(known)
+    number = np.where(places >= 0, np.append(counts, 0)[places], 0)
+    rare = [(r["rare"], r["n"]) for r in rows if r["rare"] is not None]
+    if rare:
+        names, n = np.array(rare, np.int64).T
+        number[np.searchsorted(known, names)] = n
+    number[known == END] = ends
+    earlier, before, word = local.reshape(3, -1)
+    grams, which = np.unique((earlier * size + before) * size + word, return_inverse=True)
+    seen = np.bincount(which, at & 1, len(grams))
     with tempfile.TemporaryDirectory() as folder:
-        for name, content in files.items():
-            Path(folder, name).write_bytes(content)
-        return NgramTrie(folder)
+        write_trie(folder, grams[seen > 0], seen[seen > 0], size, discount, (number + 0.5) / total)
+        scores = NgramTrie(folder).log10(grams)[which]
+    stop = np.cumsum([r["number"] for r in found])
+    for row, a, b in zip(found, np.concatenate(([0], stop[:-1])), stop):
+        texts, of = np.unique(at[a:b] >> 1, return_inverse=True)
+        yield {"slice": row["slice"], "at": texts.astype(np.uint32).tobytes(), "score": np.bincount(of, scores[a:b]).astype(np.float32).tobytes(),
+               "base": np.bincount(of, np.log10(number[word[a:b]] + 0.5)).tobytes(),
+               "known": np.bincount(of, number[word[a:b]] > 0).astype(np.uint32).tobytes()}
+
 
+def _by(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+    """Sorted rows in groups of the same ``key``."""
+    for value, rows in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row[key]):
+        yield value, list(rows)
 
-def score_texts(docs: DataFrame, training: Column, common: int = COMMON, classes: int = CLASSES,
+
+def score_texts(docs: DataFrame, training: Column, common: int = COMMON, part_tokens: int = PART_TOKENS,
                 discount: float = DISCOUNT) -> DataFrame:
     """Log10 probabilities of all texts by a model of those for which ``training`` holds.
 
@@ -127,74 +210,46 @@ def score_texts(docs: DataFrame, training: Column, common: int = COMMON, classes
     Words are told apart by 64-bit hashes; all that training lacks are one
     unknown word.  Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that
     training has), ``train_tokens``, ``base_score`` (single tokens with half a
-    count added to each) and ``score``.  A null text has only its end.  Each row
-    is scored by itself, also if ``doc_id`` repeats.
+    count added to each) and ``score``, by each token's two words before.  A
+    null text has only its end.  Each row is scored by itself, also if
+    ``doc_id`` repeats.
     """
-    spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"))
-    vocabulary = Vocabulary(common_words(texts.where("train"), common), classes)
-    counts, trigrams, seen = _counts(texts.where("train"), vocabulary, classes)
-    ends = int(seen[trigrams % classes == END].sum())
-    others = int(seen[trigrams % classes == OTHER].sum())
-    tokens = int(seen.sum())
-    other = vocabulary.classes == OTHER
-    base = np.append(np.log10(counts + 0.5), 0.0)
-    inner = np.append(np.where(other & (counts > 0), np.log10(np.maximum(counts - discount, discount / 2) / max(others, 1)), 0.0), 0.0)
-    shared = spark.sparkContext.broadcast((vocabulary, base, inner, _trie_files(trigrams, seen, classes, discount)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, base, inner, files = shared.value
-        trie = _open_trie(files)
-        for batch in slices(batches):
-            hashes, first = _hashes(batch)
-            rows, sizes = batch.num_rows, np.diff(first)
-            owner = np.repeat(np.arange(rows), sizes)
-            places = vocabulary.look_up(hashes)
-            grams, which = np.unique(vocabulary.trigrams(places, first, classes), return_inverse=True)
-            scores = np.add.reduceat(trie.log10(grams)[which], first[:-1] + np.arange(rows)) + \
-                np.bincount(owner, inner[places], rows)
-            rare = np.flatnonzero(places < 0)
-            order = rare[np.lexsort((hashes[rare], owner[rare]))]
-            head = np.flatnonzero(np.concatenate(([True], (np.diff(hashes[order]) != 0) | (np.diff(owner[order]) != 0)))) \
-                if len(order) else order
-            number = np.diff(np.append(head, len(order)))
-            row, train = batch.column("row"), batch.column("train")
-            of = pa.array(owner[order[head]])
-            # A row's own sums travel by a number of their own, beside its rare words.
-            summary = [row, row, pa.array(np.zeros(rows, np.int32)), train, batch.column("doc_id"),
-                       pa.array(sizes + 1), pa.array(np.bincount(owner, places >= 0, rows).astype(np.int64)),
-                       pa.array(np.bincount(owner, base[places], rows)), pa.array(scores)]
-            words = [pa.array(hashes[order[head]]), row.take(of), pa.array(number.astype(np.int32)), train.take(of),
-                     *(pa.nulls(len(of), c.type) for c in summary[4:])]
-            for columns in (summary, words):
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    schema = ("word long, row long, n int, train boolean, doc_id long, n_tokens long, n_known long, base double, "
-              "score double")
-    names = [c.split()[0] for c in schema.split(", ")]
-    found = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(run, schema)
-    learnt = F.col("train") & (F.col("n") > 0)
-    by_word = Window.partitionBy("word")
-    count = F.coalesce(F.sum(F.when(learnt, F.col("n"))).over(by_word), F.lit(0))
-    known, rare = F.col("count") > 0, F.col("n") > 0
-    sums = found.withColumn("count", count).withColumn("lead", F.min(F.when(learnt, F.col("row"))).over(by_word)) \
-        .groupBy("row").agg(
-            F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-            F.sum(F.coalesce("n_known", F.when(known, F.col("n")).otherwise(0))).alias("n_known"),
-            F.sum(F.coalesce("base", F.col("n") * F.log10(F.col("count") + 0.5))).alias("base"),
-            F.sum(F.coalesce("score", F.when(known, F.col("n") * F.log10((F.col("count") - discount) / max(others, 1)))
-                             .otherwise(0.0))).alias("score"),
-            F.sum(F.when(rare & ~known, F.col("n")).otherwise(0)).alias("unknown"),
-            F.count_if(learnt & (F.col("lead") == F.col("row"))).alias("new_words"))
-    sums = stored(sums, "language-model-scores")
-    distinct = int((counts > 0).sum()) + (ends > 0) + (sums.agg(F.sum("new_words")).first()[0] or 0)
-    unseen = float(np.log10(discount * max(distinct - classes + 1, 1) / others)) if others else 0.0
-    return sums.select(
-        "doc_id", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + float(np.log10(ends + 0.5)) - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1))))
-        .alias("base_score"),
-        (F.col("score") + F.col("unknown") * min(unseen, 0.0)).alias("score"))
+    vocabulary = Vocabulary(common_words(texts.where("train"), common))
+    counts, words, ends = _counts(texts.where("train"), vocabulary)
+    tokens = words + ends
+    parts = tokens // part_tokens + 1
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, counts))
+    rare = _rare_words(texts, shared, parts)
+    distinct = int((counts > 0).sum()) + (ends > 0) + rare.where("n > 0").select("rare").distinct().count()
+    total = tokens + 0.5 * (distinct + 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by("part", batches):
+            out = list(_score_part(rows, *shared.value, ends, total, discount))
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
+                    ("slice", pa.int64()), ("ids", pa.list_(pa.int64())),
+                    *((c, pa.binary()) for c in ("sizes", "at", "score", "base", "known"))]))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by("slice", batches):
+            ids, sizes = next((r["ids"], np.frombuffer(r["sizes"], np.int64)) for r in rows if r["ids"] is not None)
+            sums = np.zeros((3, len(ids)))
+            for r in rows:
+                if r["at"] is not None:
+                    sums[:, np.frombuffer(r["at"], np.uint32)] += [
+                        np.frombuffer(r[c], kind) for c, kind in (("known", np.uint32), ("base", float), ("score", np.float32))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(sizes), pa.array(sums[0].astype(np.int64)),
+                 pa.array(np.full(len(ids), tokens)), pa.array(sums[1] - sizes * np.log10(total)), pa.array(sums[2])],
+                names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    met = _packed(texts, shared, parts).unionByName(rare, allowMissingColumns=True)
+    scored = met.repartition("part").sortWithinPartitions("part").mapInArrow(
+        score, "slice long, ids array<long>, sizes binary, at binary, score binary, base binary, known binary")
+    return scored.repartition("slice").sortWithinPartitions("slice").mapInArrow(
+        add, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each level lists its n-grams in order as numbers: the place of the n-gram's
 first words in the level above, times the vocabulary size, plus the last
-word.  These numbers only rise, so they are kept in Elias-Fano form: a byte of
-low bits each, and the rest as steps in a bit vector.  An n-gram is found by
+word.  These numbers only rise, so they are kept in Elias-Fano form: one, two or
+four bytes of low bits each, and the rest as steps in a bit vector.  An n-gram is found by
 searching, among the successors of its context, for the first number that is
 not smaller.  Log probabilities and back-off weights are quantised to one byte.
 """
@@ -14,15 +14,19 @@ import os
 
 import numpy as np
 
-LOW_BITS = 8
-
 
 def write_numbers(path: str, values: np.ndarray) -> None:
-    """Store rising numbers: their low bytes, and a bit vector of their steps."""
-    high = (values >> LOW_BITS).astype(np.int64)
+    """Store rising numbers: their low bytes, and a bit vector of their steps.
+
+    The sparser the numbers, the more low bytes, so that steps stay few.
+    """
+    most = int(values[-1]) if len(values) else 0
+    width = next((w for w in (1, 2) if most >> 8 * w <= 64 * len(values) + 4096), 4)
+    high = (values >> 8 * width).astype(np.int64)
     bits = np.zeros(int(high[-1] if len(high) else 0) + len(high) + 2, bool)
     bits[high + np.arange(len(high))] = True
-    (values & ((1 << LOW_BITS) - 1)).astype(np.uint8).tofile(path + ".low")
+    (values & ((1 << 8 * width) - 1)).astype(f"u{width}").tofile(path + ".low")
+    np.array([width], np.uint8).tofile(path + ".width")
     np.packbits(bits).tofile(path + ".high")
 
 
@@ -34,14 +38,16 @@ class RisingNumbers:
     """Search in numbers stored by ``write_numbers``."""
 
     def __init__(self, path: str):
-        self.low = _mapped(path + ".low", np.uint8)
+        width = int(np.fromfile(path + ".width", np.uint8)[0])
+        self.bits = 8 * width
+        self.low = _mapped(path + ".low", np.dtype(f"u{width}"))
         steps = np.flatnonzero(np.unpackbits(_mapped(path + ".high", np.uint8)) == 0)
         self.first = np.minimum(np.concatenate(([0], steps - np.arange(len(steps)))), len(self.low))
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted number, or -1."""
-        high = np.minimum(wanted >> LOW_BITS, len(self.first) - 2)
-        low = wanted & ((1 << LOW_BITS) - 1)
+        high = np.minimum(wanted >> self.bits, len(self.first) - 2)
+        low = wanted & ((1 << self.bits) - 1)
         start, end = self.first[high], self.first[high + 1]
         stop = end.copy()
         while (open_ := start < end).any():
@@ -49,7 +55,7 @@ class RisingNumbers:
             below = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
             start = np.where(below, middle + 1, start)
             end = np.where(open_ & ~below, middle, end)
-        found = (start < stop) & (wanted >> LOW_BITS == high)
+        found = (start < stop) & (wanted >> self.bits == high)
         found[found] = self.low[start[found]] == low[found]
         return np.where(found, start, -1)
 
@@ -64,9 +70,11 @@ def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes.astype(np.uint8), sums / np.maximum(counts, 1)
 
 
-def write_trie(folder: str, trigrams: np.ndarray, counts: np.ndarray, size: int, discount: float) -> None:
+def write_trie(folder: str, trigrams: np.ndarray, counts: np.ndarray, size: int, discount: float,
+               lower: np.ndarray | None = None) -> None:
     """Build the trie of orders one to three from counted trigrams.
 
+    ``lower`` has the probabilities of single words, by default from the trigrams.
     ``trigrams`` holds distinct numbers ``(a * size + b) * size + c``.  A
     seen n-gram's probability is its discounted share within its context plus
     the rest of the context's mass times the probability at the order below.
@@ -74,7 +82,8 @@ def write_trie(folder: str, trigrams: np.ndarray, counts: np.ndarray, size: int,
     order = np.argsort(trigrams)
     trigrams, counts = trigrams[order], counts[order].astype(float)
     total = counts.sum()
-    lower = (np.bincount(trigrams % size, counts, size) + 1) / (total + size)
+    if lower is None:
+        lower = (np.bincount(trigrams % size, counts, size) + 1) / (total + size)
     np.log10(lower).tofile(os.path.join(folder, "words"))
     endings = trigrams % (size * size)
     # A pair may only open trigrams, as at the start of a text; it is then listed without a count.

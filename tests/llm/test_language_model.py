@@ -55,5 +55,18 @@ def test_context_and_unknown_words_score_higher_than_single_counts(spark):
     assert sum(r["score"] for r in held_out) > 0.8 * sum(r["base_score"] for r in held_out)
 
 
+@pytest.mark.parametrize("part_tokens", [500, 1 << 20])
+def test_rare_words_are_known_by_the_words_before_them(spark, part_tokens):
+    draw = random.Random(6)
+    names = [f"n{i}" for i in range(400)]
+    follower = dict(zip(names, draw.sample(names, 400)))
+    rows = [(5 * i, " ".join(f"{n} {follower[n]}" for n in draw.sample(names, 40))) for i in range(100)]
+    rows += [(1, " ".join(f"{n} {follower[n]}" for n in names)), (6, " ".join(f"{n} {follower[follower[n]]}" for n in names))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 5 != 1, 50, part_tokens).collect()}
+    assert found[1]["base_score"] == pytest.approx(found[6]["base_score"], rel=0.01)
+    assert found[1]["score"] > 0.8 * found[6]["score"]
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
