@@ -32,11 +32,14 @@ def prefix_length(similarity: float, trees: int, recall: float, longest: int = 1
     """The longest signature prefix by which ``trees`` trees reach ``recall``.
 
     Starts from the longest and shortens it: two texts agree on a prefix
-    of ``n`` values with probability ``similarity ** n``.
+    of ``n`` values with probability ``similarity ** n``.  Raises an error if
+    even one value is too long.
     """
     length = longest
     while length > 1 and 1 - (1 - similarity ** length) ** trees < recall:
         length -= 1
+    if 1 - (1 - similarity ** length) ** trees < recall:
+        raise ValueError(f"{trees} trees can't find pairs of similarity {similarity} with a recall of {recall}")
     return length
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from logweave.llm.components import component_roots
 from logweave.llm.similar import one_of_each_class, prefix_length, similar_classes
 
@@ -53,3 +55,8 @@ def test_components_of_chains_loops_and_repeats(spark):
 
 def test_empty_table(spark):
     assert similar_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_recall_out_of_reach_is_an_error():
+    with pytest.raises(ValueError):
+        prefix_length(0.2, 20, 0.999)
