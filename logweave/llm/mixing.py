@@ -118,12 +118,13 @@ def repeat_by_rate(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """``docs`` with every row as often as its rate says.
 
     The whole part of a rate is certain; the rest is the chance of one more
-    copy, drawn from a hash of ``doc_id`` so that reruns agree.
+    copy, drawn from a hash of ``doc_id`` so that reruns agree.  Rows with a
+    null ``doc_id`` stay as they are.
     """
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     copies = rates.select("doc_id", F.floor(F.round("rate", 6) + draw).cast("int").alias("_copies"))
     return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))) \
-        .select(*docs.columns)
+        .select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -214,9 +214,13 @@ def similar_classes(docs: DataFrame, ngram: int = NGRAM, similarity: float = SIM
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that are similar to others, but for one of each class."""
-    kept = similar_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without those that are similar to others, but for one of each class.
+
+    Rows with a null ``doc_id`` all stay and are compared with no others.
+    """
+    named = docs.where("doc_id is not null")
+    kept = similar_classes(named).where("doc_id = class_id").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from logweave.llm.mixing import mix_documents, repeat_by_rate
+from logweave.llm.similar import one_of_each_class
 
 WORDS = {"x": "ka ke ki ko ku", "y": "la le li lo lu"}
 
@@ -33,3 +34,10 @@ def test_shares_are_met_and_no_document_is_lost(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, domain string")
     assert mix_documents(none, none, {"x": 1.0, "y": 1.0}).count() == 0
+
+
+def test_rows_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
+    rates = spark.createDataFrame([(1, 2.0), (None, 3.0)], "doc_id long, rate double")
+    assert sorted(str(r["doc_id"]) for r in repeat_by_rate(docs, rates).collect()) == ["1", "1", "None", "None"]
+    assert sorted(str(r["doc_id"]) for r in one_of_each_class(docs).collect()) == ["1", "None", "None"]
