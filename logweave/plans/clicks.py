@@ -8,6 +8,7 @@ makes seven fields and the line is set aside.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from logweave.functions.text import WHITESPACE
 from logweave.operators.quarantine import Parsed
 from logweave.operators.records import parse_records
 from logweave.operators.rank import top_k, top_k_per_group
-from logweave.operators.segment import segment
+from logweave.operators.segment import Segmenter, segment, with_pieces
+from logweave.operators.together import closest_partners, pair_weights
 from logweave.session import run_folder
 from logweave.sources.files import load_table
 
@@ -51,13 +53,14 @@ def hour_of(query_time: str = "query_time"):
     return F.when(head.rlike("^[0-9]{2}$"), head.cast("int"))
 
 
-def query_terms(clicks: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per dictionary piece of each click's query, ``position`` from 1.
+def dictionary(lexicon: DataFrame) -> DataFrame:
+    """The segmentation dictionary: the lexicon's ``term`` entries."""
+    return lexicon.where(F.col("kind") == "term").select("term")
 
-    The dictionary is the lexicon's ``term`` entries.
-    """
-    terms = lexicon.where(F.col("kind") == "term").select("term")
-    return segment(clicks, "query", terms, out_col="term", position_col="position")
+
+def query_terms(clicks: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row per dictionary piece of each click's query, ``position`` from 1."""
+    return segment(clicks, "query", dictionary(lexicon), out_col="term", position_col="position")
 
 
 def term_counts(clicks: DataFrame, lexicon: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -72,6 +75,21 @@ def term_counts(clicks: DataFrame, lexicon: DataFrame, keys: tuple[str, ...] = (
     return terms.groupBy(*keys, "term").agg(F.sum("_clicks").alias("count"))
 
 
+def related_terms(clicks: DataFrame, lexicon: DataFrame | None = None, k: int = 5,
+                  segmenter: Callable[[], Segmenter] | None = None) -> DataFrame:
+    """For each term the ``k`` others that occur in the queries of most clicks with it.
+
+    Queries are cut by the dictionary of ``lexicon``, or by ``segmenter`` (see
+    ``operators.segment.with_pieces``).  Each distinct query is cut and
+    paired once, with its clicks as the weight.
+    """
+    per_query = clicks.groupBy("query").agg(F.count(F.lit(1)).alias("clicks"))
+    cut = with_pieces(per_query, "query", None if segmenter else dictionary(lexicon), segmenter=segmenter)
+    related = closest_partners(pair_weights(cut, "pieces", "clicks"), "clicks", k)
+    return related.select(F.col("item").alias("term"), F.col("rank").cast("int"),
+                          F.col("partner").alias("related_term"), "clicks")
+
+
 def top_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent terms of ``term, count`` rows; ties by term."""
     return top_k(counts, k, [F.desc("count"), F.asc("term")])
@@ -175,6 +193,12 @@ def click_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_keywords(term_counts(_clicks(spark, tables_dir), _lexicon(spark, tables_dir)))
 
 
+def click_related_terms(spark: SparkSession, tables_dir: str,
+                        segmenter: Callable[[], Segmenter] | None = None) -> DataFrame:
+    """Five terms most often searched together with each term, for related searches."""
+    return related_terms(_clicks(spark, tables_dir), _lexicon(spark, tables_dir), segmenter=segmenter)
+
+
 def click_user_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per user and query."""
     return user_query_counts(_clicks(spark, tables_dir))
@@ -340,3 +364,14 @@ CLICK_TOP_KEYWORDS_SQL = f"""
 WITH t AS ({CLICK_QUERY_TERMS_SQL})
 SELECT term, count(*)::BIGINT AS count FROM t GROUP BY term ORDER BY count DESC, term ASC LIMIT 10
 """
+
+# DuckDB SQL stating the result: the five terms that share most clicks with each term.
+CLICK_RELATED_TERMS_SQL = f"""
+WITH n AS (SELECT query, count(*) AS clicks FROM ({CLICK_LOG_PARSE_SQL}) GROUP BY query),
+t AS (SELECT DISTINCT query, term FROM ({CLICK_QUERY_TERMS_SQL})),
+p AS (SELECT a.term, b.term AS related_term, sum(n.clicks)::BIGINT AS clicks
+      FROM t a JOIN t b ON a.query = b.query AND a.term <> b.term JOIN n ON n.query = a.query
+      GROUP BY a.term, b.term),
+r AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY clicks DESC, related_term ASC) AS rank FROM p)
+SELECT term, CAST(rank AS INTEGER) AS rank, related_term, clicks FROM r WHERE rank <= 5
+"""

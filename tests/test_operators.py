@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logweave.operators import segment as seg
 from logweave.operators.ranges import range_lookup
 from logweave.operators.rank import top_k, top_k_per_group
+from logweave.plans.clicks import related_terms
 
 WHITESPACE = " \t\n\x0b\f\r"
 
@@ -52,6 +53,26 @@ def test_segmentation_matches_brute_force(spark):
         assert [p for p, _ in sorted(got.get(i, []))] == list(range(1, len(want) + 1))
 
 
+def test_large_dictionaries_cut_alike(spark):
+    texts = ["abcabd", "ab c\td", "", "zz", "abcabd"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, q string")
+    terms = spark.createDataFrame([("ab",), ("abd",), (" c",), ("cab",)], "term string")
+    clean, distinct = seg.clean_terms(terms), df.select(F.col("q").alias("_text")).distinct()
+    by_trie = seg.cut(distinct, seg.dictionary_segmenter(clean)).where(F.size("_pieces") > 0).collect()
+    assert sorted(by_trie) == sorted(seg.cut_by_join(distinct, clean).collect()) != []
+
+
+def test_dictionary_size_is_checked(spark):
+    terms = spark.createDataFrame([("abc",), ("de",)], "term string")
+    assert seg.dictionary_segmenter(terms, 4) is None and seg.dictionary_segmenter(terms, 5) is not None
+
+
+def test_related_terms_by_own_segmenter(spark):
+    clicks = spark.createDataFrame([("a-b-a",), ("a-b-a",), ("b-c",), ("d",), ("",)], "query string")
+    found = related_terms(clicks, segmenter=lambda: lambda text: text.split("-")).collect()
+    assert sorted(map(tuple, found)) == [("a", 1, "b", 2), ("b", 1, "a", 2), ("b", 2, "c", 1), ("c", 1, "b", 1)]
+
+
 def test_range_lookup_matches_brute_force(spark):
     rng = random.Random(3)
     bounds = sorted(rng.sample(range(0, 2 ** 32), 60))
