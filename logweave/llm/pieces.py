@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
+from bisect import bisect_left
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
@@ -27,6 +29,9 @@ from logweave.session import table_path
 #: Stands for a space among normalised characters.
 SPACE = "▁"
 CACHED_UNITS = 600_000
+#: Units of more characters are merged by themselves, in a queue.
+LONG_UNIT = 60
+NEVER = 1 << 40
 
 
 class CharacterMap:
@@ -42,7 +47,7 @@ class CharacterMap:
         self.replacements = compiled[4 + size:]
         # Runs of printable ASCII stay as they are, unless an entry consists of such characters alone.
         inert = not self.nodes or not self._has_entry(self._below(0), range(32, 127))
-        self.inert = regex.compile(rb"[ -~]+(?![\x80-\xff])" if inert else rb"(?!)")
+        self.inert = re.compile(rb"[ -~]+(?![\x80-\xff])" if inert else rb"(?!)")
 
     def _below(self, at: int) -> int:
         """Where the children of a node begin."""
@@ -97,6 +102,14 @@ class CharacterMap:
         return found
 
 
+class Numbers(dict):
+    """Numbers keys from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class PieceEncoder:
     """Encodes texts as a SentencePiece BPE model with byte fallback does.
 
@@ -116,20 +129,37 @@ class PieceEncoder:
         self.rules = model.normalizer_spec
         self.map = CharacterMap(self.rules.precompiled_charsmap)
         self.names = [p.piece for p in model.pieces]
-        self.scores = {p.piece: (-p.score, i) for i, p in enumerate(model.pieces) if p.type == piece.NORMAL}
+        self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == piece.NORMAL}
+        scores = sorted({-model.pieces[i].score for i in self.ids.values()})
+        self.ranks = {name: bisect_left(scores, -model.pieces[i].score) for name, i in self.ids.items()}
+        self._list_pairs()
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == piece.BYTE}
-        self.byte_ids = {i: b for b, i in self.bytes.items()}
-        self.silent = {i for i, p in enumerate(model.pieces) if p.type == piece.CONTROL}
+        self.surfaces = [bytes([int(p.piece[3:5], 16)]) if p.type == piece.BYTE else
+                         b"" if p.type == piece.CONTROL else p.piece.replace(SPACE, " ").encode() for p in model.pieces]
         self.end = next(i for i, p in enumerate(model.pieces) if p.piece == (model.trainer_spec.eos_piece or "</s>"))
-        self.units = regex.compile(self._unit_pattern())
+        self.units = re.compile(self._unit_pattern())
         self.cached = cached
-        self.known: dict[str, tuple[bytes, bytes, str]] = {}
+        self.forget()
+
+    def _list_pairs(self) -> None:
+        """Arrays for merging many units at once: the pieces of single characters, and all pairs that make a piece."""
+        self.letters = np.full(0x110000, -1, np.int64)
+        self.sizes = np.array([len(name) for name in self.names], np.int32)
+        pairs = []
+        for name, i in self.ids.items():
+            if len(name) == 1:
+                self.letters[ord(name)] = i
+            pairs += [(self.ids[name[:k]] * len(self.names) + self.ids[name[k:]], self.ranks[name], i)
+                      for k in range(1, len(name)) if name[:k] in self.ids and name[k:] in self.ids]
+        self.spelt = re.compile("[" + "".join(re.escape(n) for n in self.ids if len(n) == 1) + "]+").fullmatch
+        # The last entry stands for all pairs that make none.
+        self.pairs, self.pair_ranks, self.joined = np.array([*sorted(pairs), (NEVER, NEVER, -1)], np.int64).T.copy()
 
     def _unit_pattern(self) -> str:
         """Matches words with the spaces before them, and ASCII characters that no longer piece has."""
-        joined = {c for p in self.scores if len(p) > 1 for c in p}
-        alone = "".join(regex.escape(chr(c)) for c in range(128) if chr(c) not in joined)
-        if not alone or any(SPACE in p.lstrip(SPACE) for p in self.scores):
+        joined = {c for p in self.ids if len(p) > 1 for c in p}
+        alone = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in joined)
+        if not alone or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             return "(?s).+"
         return f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]"
 
@@ -149,7 +179,7 @@ class PieceEncoder:
         start = np.concatenate([*starts, [at]]).astype(np.int64)
         if squeeze:
             kept = [i for i, c in enumerate(whole) if c != " " or (i and whole[i - 1] != " ")]
-            while kept and whole[kept[-1]] == " ":
+            while kept and whole[kept[-1]] in (" ", SPACE if self.rules.escape_whitespaces else " "):
                 at = int(start[kept.pop()])
             whole, start = "".join([whole[i] for i in kept]), np.append(start[kept], at)
         if whole and self.rules.add_dummy_prefix:
@@ -159,11 +189,10 @@ class PieceEncoder:
     def merged(self, unit: str) -> list[str]:
         """The pieces of a unit: the best-scored pair of neighbours is merged first, of equals the leftmost."""
         pieces: list[str | None] = list(unit)
+        rank = self.ranks.get
         after = [*range(1, len(pieces)), -1]
         before = list(range(-1, len(pieces) - 1))
-        scores = self.scores
-        queue = [(*scores[a + b], i, a, b) for i, (a, b) in enumerate(zip(unit, unit[1:])) if a + b in scores]
-        queue = [(score, i, a, b) for score, _, i, a, b in queue]
+        queue = [(found, i, a, b) for i, (a, b) in enumerate(zip(unit, unit[1:])) if (found := rank(a + b)) is not None]
         heapify(queue)
         while queue:
             _, i, a, b = heappop(queue)
@@ -175,61 +204,123 @@ class PieceEncoder:
             if after[j] >= 0:
                 before[after[j]] = i
             for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right >= 0 and (found := scores.get(pieces[left] + pieces[right])):
-                    heappush(queue, (found[0], left, pieces[left], pieces[right]))
+                if left >= 0 and right >= 0 and (found := rank(pieces[left] + pieces[right])) is not None:
+                    heappush(queue, (found, left, pieces[left], pieces[right]))
         return [p for p in pieces if p is not None]
 
-    def encode_unit(self, unit: str) -> tuple[bytes, bytes, str]:
-        """Ids, the characters that each takes, and the decoded text of a unit.
-
-        A character spelt out in bytes belongs to the last of them.
-        """
+    def _encode_alone(self, unit: str) -> tuple[list[int], list[int]]:
+        """Ids of a unit and the characters that each takes; of one spelt out in bytes, the last has it."""
         ids, lengths = [], []
-        for piece in self.merged(unit):
-            known = self.scores.get(piece)
-            new = [known[1]] if known else [self.bytes[b] for b in piece.encode()]
+        for name in self.merged(unit):
+            new = [self.ids[name]] if name in self.ids else [self.bytes[b] for b in name.encode()]
             ids += new
-            lengths += [0] * (len(new) - 1) + [len(piece)]
-        found = np.array(ids, np.int32).tobytes(), np.array(lengths, np.int32).tobytes(), self.decode(ids)
-        if len(unit) < 100:
-            if len(self.known) >= self.cached:
-                self.known.clear()
-            self.known[unit] = found
-        return found
+            lengths += [0] * (len(new) - 1) + [len(name)]
+        return ids, lengths
+
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The places of pairs of pieces among those that make a piece."""
+        wanted = left * len(self.names) + right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, at, len(self.pairs) - 1)
+
+    def _encode_together(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of units of known characters and whose they are, by one merge in each unit at a time."""
+        symbols = self.letters[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
+        owner = np.repeat(np.arange(len(units)), [len(u) for u in units])
+        pairs = np.full(len(symbols), len(self.pairs) - 1)
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
+        pairs[inner] = self._pair(symbols[inner], symbols[inner + 1])
+        done = [(owner[:0], symbols[:0])]
+        while len(symbols):
+            ranks = self.pair_ranks[pairs]
+            heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.repeat(np.minimum.reduceat(ranks, heads), np.diff(np.append(heads, len(owner))))
+            ready = best == NEVER
+            done.append((owner[ready], symbols[ready]))
+            first = (ranks == best)[~ready]
+            symbols, owner, pairs = (x[~ready] for x in (symbols, owner, pairs))
+            at = np.flatnonzero(first)
+            at = at[np.append(True, owner[at][1:] != owner[at][:-1])[:len(at)]]
+            symbols[at] = self.joined[pairs[at]]
+            pairs[at] = pairs[at + 1]
+            left = np.ones(len(symbols), bool)
+            left[at + 1] = False
+            symbols, owner, pairs = symbols[left], owner[left], pairs[left]
+            at -= np.arange(len(at))
+            for changed in (at[at > 0] - 1, at):
+                changed = changed[changed + 1 < len(owner)]
+                changed = changed[owner[changed] == owner[changed + 1]]
+                pairs[changed] = self._pair(symbols[changed], symbols[changed + 1])
+        owner, symbols = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        return symbols[order], owner[order]
+
+    def learn(self, units: list[str]) -> None:
+        """Encode new units and keep the results, in the order of their numbers."""
+        together = np.fromiter((len(u) <= LONG_UNIT and self.spelt(u) is not None for u in units), bool, len(units))
+        plain, odd = np.flatnonzero(together), np.flatnonzero(~together)
+        ids, owner = self._encode_together([units[i] for i in plain])
+        alone = [self._encode_alone(units[i]) for i in odd]
+        owner = np.concatenate([plain[owner], np.repeat(odd, [len(x[0]) for x in alone])])
+        order = np.argsort(owner, kind="stable")
+        sizes = np.concatenate([self.sizes[ids], *(x[1] for x in alone)])
+        ids = np.concatenate([ids, *(x[0] for x in alone)])
+        self.kept_ids = np.append(self.kept_ids, ids[order].astype(np.int32))
+        self.kept_sizes = np.append(self.kept_sizes, sizes[order].astype(np.int32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.bincount(owner, minlength=len(units))))
+
+    def forget(self) -> None:
+        """Drop the results of all units."""
+        self.known = Numbers()
+        self.kept_ids, self.kept_sizes, self.ends = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def decode(self, ids: list[int]) -> str:
-        """The text that ids stand for, with the space that encoding puts first still there."""
-        parts = [bytes([self.byte_ids[i]]) if i in self.byte_ids else
-                 b"" if i in self.silent else self.names[i].replace(SPACE, " ").encode() for i in ids]
-        return b"".join(parts).decode("utf-8", "replace")
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, str]:
-        """Ids of a text with the end id, the bounds of their pieces in its bytes, and the decoded text."""
-        simple = not self.map.nodes and SPACE not in text and text and self.rules.add_dummy_prefix \
-            and self.rules.escape_whitespaces and not self.rules.remove_extra_whitespaces
-        whole, start = (SPACE + text.replace(" ", SPACE), None) if simple else self.normalised(text)
-        known, fresh = self.known, self.encode_unit
-        found = [known.get(u) or fresh(u) for u in self.units.findall(whole)]
-        ids = np.frombuffer(b"".join([x[0] for x in found]), np.int32)
-        ends = np.cumsum(np.frombuffer(b"".join([x[1] for x in found]), np.int32))
+        """The text that the ids stand for.
+
+        The space that encoding puts first goes; if spaces are squeezed, so
+        do pieces before the text that are only a space.
+        """
+        text = b"".join([self.surfaces[i] for i in ids]).decode("utf-8", "replace")
+        if self.rules.add_dummy_prefix or self.rules.remove_extra_whitespaces:
+            for i in ids:
+                if not self.names[i].startswith(SPACE):
+                    break
+                text = text[1:]
+                if self.names[i] != SPACE or not self.rules.remove_extra_whitespaces:
+                    break
+        return text
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text its ids with the end id, and the bounds of their pieces in its bytes."""
+        rules = self.rules
+        simple = not self.map.nodes and rules.add_dummy_prefix and rules.escape_whitespaces and not rules.remove_extra_whitespaces
+        prepared = [(SPACE + t.replace(" ", SPACE), None) if simple and t and SPACE not in t else self.normalised(t) for t in texts]
+        if len(self.known) > self.cached:
+            self.forget()
+        before, number = len(self.known), self.known.__getitem__
+        cut = []
+        for whole, _ in prepared:
+            units = self.units.findall(whole)
+            cut.append(np.fromiter(map(number, units), np.int64, len(units)))
+        if len(self.known) > before:
+            self.learn(list(islice(self.known, before, None)))
+        return [self._assembled(text, start, units) for text, (_, start), units in zip(texts, prepared, cut)]
+
+    def _assembled(self, text: str, start: np.ndarray | None, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = self.ends[at]
+        counts = self.ends[at + 1] - first
+        stops = np.cumsum(counts)
+        places = np.repeat(first - stops + counts, counts) + np.arange(stops[-1] if len(stops) else 0)
+        ends = np.cumsum(self.kept_sizes[places])
         if start is None and text.isascii():
-            bounds = np.concatenate(([0], np.maximum(ends - 1, 0)))
+            bounds = np.concatenate(([0], ends - 1))
         else:
             if start is None:
                 # The first byte of every character, after the space put first.
                 raw = np.frombuffer(text.encode(), np.uint8)
                 start = np.concatenate(([0], np.flatnonzero(raw & 0xC0 != 0x80), [len(raw)]))
             bounds = start[np.concatenate(([0], ends)).astype(np.int64)]
-        decoded = "".join([x[2] for x in found])
-        if self.rules.add_dummy_prefix or self.rules.remove_extra_whitespaces:
-            # The space put first goes; if spaces are squeezed, so do pieces before the text that are only a space.
-            for i in ids:
-                if not self.names[i].startswith(SPACE):
-                    break
-                decoded = decoded[1:]
-                if self.names[i] != SPACE or not self.rules.remove_extra_whitespaces:
-                    break
-        return np.append(ids, np.int32(self.end)), np.append(bounds, bounds[-1]).astype(np.int32), decoded
+        return np.append(self.kept_ids[places], np.int32(self.end)), np.append(bounds, bounds[-1]).astype(np.int32)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -263,8 +354,9 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         encoder = _encoders[key]
 
         def encode(batch: pa.RecordBatch) -> list:
-            found = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
-            return [_lists([x[0] for x in found]), _lists([x[1] for x in found]), pa.array([x[2] for x in found], pa.string())]
+            found = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
+            decoded = [encoder.decode(ids.tolist()) for ids, _ in found]
+            return [_lists([x[0] for x in found]), _lists([x[1] for x in found]), pa.array(decoded, pa.string())]
 
         return encode
 

@@ -39,11 +39,11 @@ def with_rules(rule: str, squeeze: bool, prefix: bool) -> bytes:
 def test_ids_spans_and_decoding_equal_the_library(rule, squeeze, prefix):
     content = with_rules(rule, squeeze, prefix)
     own, library = PieceEncoder(content), sentencepiece.SentencePieceProcessor(model_proto=content)
-    for text in [*texts(3, 1500), "", " ", "   ", "a  b ", "ab" * 4000]:
-        ids, bounds, decoded = own.encode(text)
+    made = [*texts(3, 1500), "", " ", "   ", "a  b ", "ab" * 4000]
+    for text, (ids, bounds) in zip(made, own.encode(made)):
         wanted = library.encode(text, add_eos=True)
         assert ids.tolist() == wanted, text
-        assert decoded == library.decode(wanted), text
+        assert own.decode(ids.tolist()) == library.decode(wanted), text
         spans = result_file.SentencePieceText()
         spans.ParseFromString(library.encode(text, out_type="serialized_proto"))
         ends = [p.end for p in spans.pieces]
