@@ -32,6 +32,9 @@ END = 0
 DISCOUNT = 0.75
 
 PACKED = "part int, slice long, ids array<long>, sizes binary, number int, grams binary, hashes binary"
+RARE = "part int, rare binary, n binary, n_words long"
+#: Rare words that a task packs at a time.
+PACKED_WORDS = 1 << 20
 
 
 class Vocabulary:
@@ -117,7 +120,39 @@ def _rare_words(texts: DataFrame, shared, parts: int) -> DataFrame:
 
     needed = texts.select("text", "train").mapInArrow(run, "part int, rare long, n long") \
         .groupBy("part", "rare").agg(F.sum("n").alias("n"))
-    return stored(needed.select("part", "rare", F.sum("n").over(Window.partitionBy("rare")).alias("n")), "language-model-words")
+    counted = needed.select("part", "rare", F.sum("n").over(Window.partitionBy("rare")).alias("n"))
+    return stored(counted.mapInArrow(_pack_words, RARE), "language-model-words")
+
+
+def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many words of one part in one row; ``n_words`` counts those of training, each in one of its parts.
+
+    Rows of one word follow each other.
+    """
+    held: list[pa.RecordBatch] = []
+    last = None
+
+    def packed() -> pa.RecordBatch:
+        nonlocal last
+        part, rare, n = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("part", "rare", "n"))
+        first = np.append(last is None or rare[0] != last, rare[1:] != rare[:-1]) & (n > 0)
+        last = rare[-1]
+        order = np.argsort(part, kind="stable")
+        part, rare, n, first = part[order], rare[order], n[order], first[order]
+        heads = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        ends = np.append(heads[1:], len(part))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part[heads], pa.int32()), *(pa.array([x[a:b].tobytes() for a, b in zip(heads, ends)], pa.binary()) for x in (rare, n)),
+             pa.array(np.add.reduceat(first.astype(np.int64), heads))], names=["part", "rare", "n", "n_words"])
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= PACKED_WORDS:
+            yield packed()
+            held = []
+    if held:
+        yield packed()
 
 
 def _packed(texts: DataFrame, shared, parts: int) -> DataFrame:
@@ -138,8 +173,12 @@ def _packed(texts: DataFrame, shared, parts: int) -> DataFrame:
             order = np.lexsort((trigrams[1], part))
             part = part[order]
             hashes = np.stack(trigrams)[:, order]
-            codes = np.stack([*(np.where(x == END, len(vocabulary.words), vocabulary.look_up(x)) for x in hashes),
-                              (owner * 2 + train)[order]]).astype(np.int32)
+            # Each word is looked up once; those before it follow by shifting, and every text starts after ends.
+            word = np.where(trigrams[2] == END, len(vocabulary.words), vocabulary.look_up(trigrams[2])).astype(np.int32)
+            before = np.append(np.int32(len(vocabulary.words)), word[:-1])
+            earlier = np.append(np.int32(len(vocabulary.words)), before[:-1])
+            earlier[np.append(True, owner[1:] != owner[:-1])] = len(vocabulary.words)
+            codes = np.stack([earlier, before, word, (owner * 2 + train).astype(np.int32)])[:, order]
             heads = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
             ends = np.append(heads[1:], len(part))
             grams = [pa.compress(codes[:, a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(heads, ends)]
@@ -156,12 +195,28 @@ def _packed(texts: DataFrame, shared, parts: int) -> DataFrame:
     return texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(run, PACKED)
 
 
-def _unpacked(row: dict, words: np.ndarray) -> np.ndarray:
-    """The trigrams of a row by their hashes, and whose they are."""
-    codes = np.frombuffer(pa.decompress(row["grams"], 16 * row["number"], "zstd"), np.int32).reshape(4, -1)
-    found = np.concatenate((words[codes[:3]], codes[3:]))
-    found[:3][codes[:3] < 0] = np.frombuffer(row["hashes"], np.int64)
-    return found
+def _numbered(found: list[dict], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The trigrams of a part by numbers of its own, whose they are, and what the numbers stand for.
+
+    The first numbers are places of common words and the end, the others rare words by rising hash.
+    """
+    codes = np.concatenate([np.frombuffer(pa.decompress(r["grams"], 16 * r["number"], "zstd"), np.int32).reshape(4, -1)
+                            for r in found], axis=1)
+    grams, at = codes[:3], codes[3]
+    met = np.zeros(len(vocabulary.words) + 1, bool)
+    met[grams[grams >= 0]] = True
+    common = np.flatnonzero(met)
+    numbers = (np.cumsum(met) - 1)[grams]
+    # Hashes are listed row by row for each slice.
+    hashes, which = np.unique(np.concatenate([np.frombuffer(r["hashes"], np.int64) for r in found]), return_inverse=True)
+    start = done = 0
+    for r in found:
+        of_slice = numbers[:, start:start + r["number"]]
+        rare = grams[:, start:start + r["number"]] < 0
+        count = int(rare.sum())
+        of_slice[rare] = len(common) + which[done:done + count]
+        start, done = start + r["number"], done + count
+    return numbers, at, common, hashes
 
 
 def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, ends: int, total: float,
@@ -171,22 +226,22 @@ def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, en
     yield from ({"slice": r["slice"], "ids": r["ids"], "sizes": r["sizes"]} for r in rows if r["ids"] is not None)
     if not found:
         return
-    words = np.append(vocabulary.words, END)
-    *trigrams, at = np.concatenate([_unpacked(r, words) for r in found], axis=1)
-    known, local = np.unique(np.concatenate(trigrams), return_inverse=True)
-    size = len(known)
-    places = vocabulary.look_up(known)
-    number = np.where(places >= 0, np.append(counts, 0)[places], 0)
-    rare = [(r["rare"], r["n"]) for r in rows if r["rare"] is not None]
-    if rare:
-        names, n = np.array(rare, np.int64).T
-        number[np.searchsorted(known, names)] = n
-    number[known == END] = ends
-    earlier, before, word = local.reshape(3, -1)
-    grams, which = np.unique((earlier * size + before) * size + word, return_inverse=True)
-    seen = np.bincount(which, at & 1, len(grams))
+    trigrams, at, common, hashes = _numbered(found, vocabulary)
+    number = np.concatenate((np.append(counts, ends)[common], np.zeros(len(hashes), np.int64)))
+    for r in rows:
+        if r["rare"] is not None:
+            number[len(common) + np.searchsorted(hashes, np.frombuffer(r["rare"], np.int64))] = np.frombuffer(r["n"], np.int64)
+    earlier, before, word = trigrams
+    size = len(number)
+    pair = earlier * size + before
+    if size >= 1 << 21:
+        # Pairs and words together would not fit 64 bits.
+        pair = np.unique(pair, return_inverse=True)[1]
+    _, first, which = np.unique(pair * size + word, return_index=True, return_inverse=True)
+    grams = trigrams[:, first]
+    seen = np.bincount(which, at & 1, len(first))
     with tempfile.TemporaryDirectory() as folder:
-        write_trie(folder, grams[seen > 0], seen[seen > 0], size, discount, (number + 0.5) / total)
+        write_trie(folder, grams[:, seen > 0], seen[seen > 0], size, discount, (number + 0.5) / total)
         scores = NgramTrie(folder).log10(grams)[which]
     stop = np.cumsum([r["number"] for r in found])
     for row, a, b in zip(found, np.concatenate(([0], stop[:-1])), stop):
@@ -221,7 +276,7 @@ def score_texts(docs: DataFrame, training: Column, common: int = COMMON, part_to
     parts = tokens // part_tokens + 1
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, counts))
     rare = _rare_words(texts, shared, parts)
-    distinct = int((counts > 0).sum()) + (ends > 0) + rare.where("n > 0").select("rare").distinct().count()
+    distinct = int((counts > 0).sum()) + (ends > 0) + (rare.agg(F.sum("n_words")).first()[0] or 0)
     total = tokens + 0.5 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +300,7 @@ def score_texts(docs: DataFrame, training: Column, common: int = COMMON, part_to
                  pa.array(np.full(len(ids), tokens)), pa.array(sums[1] - sizes * np.log10(total)), pa.array(sums[2])],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    met = _packed(texts, shared, parts).unionByName(rare, allowMissingColumns=True)
+    met = _packed(texts, shared, parts).unionByName(rare.drop("n_words"), allowMissingColumns=True)
     scored = met.repartition("part").sortWithinPartitions("part").mapInArrow(
         score, "slice long, ids array<long>, sizes binary, at binary, score binary, base binary, known binary")
     return scored.repartition("slice").sortWithinPartitions("slice").mapInArrow(

@@ -2,8 +2,8 @@
 
 Each level lists its n-grams in order as numbers: the place of the n-gram's
 first words in the level above, times the vocabulary size, plus the last
-word.  These numbers only rise, so they are kept in Elias-Fano form: one, two or
-four bytes of low bits each, and the rest as steps in a bit vector.  An n-gram is found by
+word.  These numbers only rise, so they are kept in Elias-Fano form: as many low
+bits as numbers lie apart on average, and the rest as steps in a bit vector.  An n-gram is found by
 searching, among the successors of its context, for the first number that is
 not smaller.  Log probabilities and back-off weights are quantised to one byte.
 """
@@ -16,17 +16,18 @@ import numpy as np
 
 
 def write_numbers(path: str, values: np.ndarray) -> None:
-    """Store rising numbers: their low bytes, and a bit vector of their steps.
+    """Store rising numbers: their low bits, and a bit vector of their steps.
 
-    The sparser the numbers, the more low bytes, so that steps stay few.
+    The sparser the numbers, the more low bits, so that steps stay few.
     """
     most = int(values[-1]) if len(values) else 0
-    width = next((w for w in (1, 2) if most >> 8 * w <= 64 * len(values) + 4096), 4)
-    high = (values >> 8 * width).astype(np.int64)
+    width = max(0, (most // max(1, len(values))).bit_length() - 1)
+    high = values >> width
     bits = np.zeros(int(high[-1] if len(high) else 0) + len(high) + 2, bool)
     bits[high + np.arange(len(high))] = True
-    (values & ((1 << 8 * width) - 1)).astype(f"u{width}").tofile(path + ".low")
-    np.array([width], np.uint8).tofile(path + ".width")
+    kind = next(k for k in (1, 2, 4, 8) if 8 * k >= width)
+    (values & ((1 << width) - 1)).astype(f"u{kind}").tofile(path + ".low")
+    np.array([width, kind], np.uint8).tofile(path + ".width")
     np.packbits(bits).tofile(path + ".high")
 
 
@@ -38,26 +39,29 @@ class RisingNumbers:
     """Search in numbers stored by ``write_numbers``."""
 
     def __init__(self, path: str):
-        width = int(np.fromfile(path + ".width", np.uint8)[0])
-        self.bits = 8 * width
-        self.low = _mapped(path + ".low", np.dtype(f"u{width}"))
+        self.width, kind = np.fromfile(path + ".width", np.uint8).tolist()
+        self.low = _mapped(path + ".low", np.dtype(f"u{kind}"))
         steps = np.flatnonzero(np.unpackbits(_mapped(path + ".high", np.uint8)) == 0)
         self.first = np.minimum(np.concatenate(([0], steps - np.arange(len(steps)))), len(self.low))
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted number, or -1."""
-        high = np.minimum(wanted >> self.bits, len(self.first) - 2)
-        low = wanted & ((1 << self.bits) - 1)
-        start, end = self.first[high], self.first[high + 1]
-        stop = end.copy()
-        while (open_ := start < end).any():
-            middle = (start + end) // 2
-            below = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
+        high = wanted >> self.width
+        found = np.full(len(wanted), -1)
+        asked = np.flatnonzero(high < len(self.first) - 1)
+        low = (wanted[asked] & ((1 << self.width) - 1)).astype(self.low.dtype)
+        start, end = self.first[high[asked]], self.first[high[asked] + 1]
+        while len(asked):
+            going_on = start < end
+            asked, low, start, end = (x[going_on] for x in (asked, low, start, end))
+            middle = (start + end) >> 1
+            met = self.low[middle]
+            same = met == low
+            found[asked[same]] = middle[same]
+            below = met < low
             start = np.where(below, middle + 1, start)
-            end = np.where(open_ & ~below, middle, end)
-        found = (start < stop) & (wanted >> self.bits == high)
-        found[found] = self.low[start[found]] == low[found]
-        return np.where(found, start, -1)
+            end = np.where(below, end, np.where(same, start, middle))
+        return found
 
 
 def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,28 +74,36 @@ def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes.astype(np.uint8), sums / np.maximum(counts, 1)
 
 
+def _merged(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The distinct numbers of two sorted arrays."""
+    both = np.concatenate((one, two))
+    both.sort(kind="stable")
+    return both[np.append(True, both[1:] != both[:-1])[:len(both)]]
+
+
 def write_trie(folder: str, trigrams: np.ndarray, counts: np.ndarray, size: int, discount: float,
                lower: np.ndarray | None = None) -> None:
     """Build the trie of orders one to three from counted trigrams.
 
-    ``lower`` has the probabilities of single words, by default from the trigrams.
-    ``trigrams`` holds distinct numbers ``(a * size + b) * size + c``.  A
-    seen n-gram's probability is its discounted share within its context plus
-    the rest of the context's mass times the probability at the order below.
+    ``trigrams`` holds three rows of words below ``size``, whose columns are
+    distinct and sorted.  ``lower`` has the probabilities of single words, by
+    default from the trigrams.  A seen n-gram's probability is its discounted
+    share within its context plus the rest of the context's mass times the
+    probability at the order below.
     """
-    order = np.argsort(trigrams)
-    trigrams, counts = trigrams[order], counts[order].astype(float)
-    total = counts.sum()
+    earlier, before, word = trigrams.astype(np.int64)
+    counts = counts.astype(float)
     if lower is None:
-        lower = (np.bincount(trigrams % size, counts, size) + 1) / (total + size)
+        lower = (np.bincount(word, counts, size) + 1) / (counts.sum() + size)
     np.log10(lower).tofile(os.path.join(folder, "words"))
-    endings = trigrams % (size * size)
+    opening = earlier * size + before
+    endings, ending = np.unique(before * size + word, return_inverse=True)
     # A pair may only open trigrams, as at the start of a text; it is then listed without a count.
-    pairs = np.union1d(endings, trigrams // size)
-    place = np.searchsorted(pairs, endings)
+    pairs = _merged(endings, opening)
+    place = np.searchsorted(pairs, endings)[ending]
     chance = _write_level(os.path.join(folder, "level2"), pairs // size, pairs % size, size,
                           np.bincount(place, counts, len(pairs)), lower[pairs % size], size, discount)
-    _write_level(os.path.join(folder, "level3"), np.searchsorted(pairs, trigrams // size), trigrams % size, len(pairs),
+    _write_level(os.path.join(folder, "level3"), np.searchsorted(pairs, opening), word, len(pairs),
                  counts, chance[place], size, discount)
 
 
@@ -123,14 +135,13 @@ class NgramTrie:
                 (_mapped(f"{path}.{n}", np.uint8), np.fromfile(f"{path}.{n}.meanings")) for n in ("chance", "rest"))))
 
     def log10(self, trigrams: np.ndarray) -> np.ndarray:
-        """The log probability of the last word of each trigram number."""
-        first, word = trigrams // self.size, trigrams % self.size
-        middle = first % self.size
+        """The log probability of the last word of each trigram, the columns of three rows."""
+        earlier, middle, word = trigrams.astype(np.int64)
         (pairs, chance2, rest2), (triples, chance3, rest3) = self.levels
         at = pairs.find(middle * self.size + word)
         score = rest2[1][rest2[0][middle]] + self.words[word]
         score[at >= 0] = chance2[1][chance2[0][at[at >= 0]]]
-        context = pairs.find(first)
+        context = pairs.find(earlier * self.size + middle)
         known = np.flatnonzero(context >= 0)
         at = triples.find(context[known] * self.size + word[known])
         values = rest3[1][rest3[0][context[known]]] + score[known]

@@ -24,8 +24,8 @@ def test_probabilities_after_any_context_sum_to_one(tmp_path):
     draw = np.random.default_rng(2)
     grams, counts = np.unique(draw.integers(0, 6, (400, 3)) @ [36, 6, 1], return_counts=True)
     grams, counts = grams[::2], counts[::2]
-    write_trie(str(tmp_path), grams, counts, 6, 0.75)
-    chances = 10 ** NgramTrie(str(tmp_path)).log10(np.arange(216)).reshape(36, 6)
+    write_trie(str(tmp_path), np.stack(np.unravel_index(grams, (6, 6, 6))), counts, 6, 0.75)
+    chances = 10 ** NgramTrie(str(tmp_path)).log10(np.stack(np.unravel_index(np.arange(216), (6, 6, 6)))).reshape(36, 6)
     assert chances.sum(axis=1) == pytest.approx(1, abs=0.02)
 
 
