@@ -200,15 +200,15 @@ def _numbered(found: list[dict], vocabulary: Vocabulary) -> tuple[np.ndarray, np
 
     The first numbers are places of common words and the end, the others rare words by rising hash.
     """
-    codes = np.concatenate([np.frombuffer(pa.decompress(r["grams"], 16 * r["number"], "zstd"), np.int32).reshape(4, -1)
+    codes = np.concatenate([np.frombuffer(pa.decompress(r.pop("grams"), 16 * r["number"], "zstd"), np.int32).reshape(4, -1)
                             for r in found], axis=1)
     grams, at = codes[:3], codes[3]
     met = np.zeros(len(vocabulary.words) + 1, bool)
     met[grams[grams >= 0]] = True
     common = np.flatnonzero(met)
-    numbers = (np.cumsum(met) - 1)[grams]
+    numbers = (np.cumsum(met, dtype=np.int32) - np.int32(1))[grams]
     # Hashes are listed row by row for each slice.
-    hashes, which = np.unique(np.concatenate([np.frombuffer(r["hashes"], np.int64) for r in found]), return_inverse=True)
+    hashes, which = np.unique(np.concatenate([np.frombuffer(r.pop("hashes"), np.int64) for r in found]), return_inverse=True)
     start = done = 0
     for r in found:
         of_slice = numbers[:, start:start + r["number"]]
@@ -231,13 +231,16 @@ def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, en
     for r in rows:
         if r["rare"] is not None:
             number[len(common) + np.searchsorted(hashes, np.frombuffer(r["rare"], np.int64))] = np.frombuffer(r["n"], np.int64)
-    earlier, before, word = trigrams
     size = len(number)
-    pair = earlier * size + before
+    key = trigrams[0] * np.int64(size)
+    key += trigrams[1]
     if size >= 1 << 21:
         # Pairs and words together would not fit 64 bits.
-        pair = np.unique(pair, return_inverse=True)[1]
-    _, first, which = np.unique(pair * size + word, return_index=True, return_inverse=True)
+        key = np.unique(key, return_inverse=True)[1]
+    key *= size
+    key += trigrams[2]
+    _, first, which = np.unique(key, return_index=True, return_inverse=True)
+    del key
     grams = trigrams[:, first]
     seen = np.bincount(which, at & 1, len(first))
     with tempfile.TemporaryDirectory() as folder:
@@ -247,13 +250,14 @@ def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, en
     for row, a, b in zip(found, np.concatenate(([0], stop[:-1])), stop):
         texts, of = np.unique(at[a:b] >> 1, return_inverse=True)
         yield {"slice": row["slice"], "at": texts.astype(np.uint32).tobytes(), "score": np.bincount(of, scores[a:b]).astype(np.float32).tobytes(),
-               "base": np.bincount(of, np.log10(number[word[a:b]] + 0.5)).tobytes(),
-               "known": np.bincount(of, number[word[a:b]] > 0).astype(np.uint32).tobytes()}
+               "base": np.bincount(of, np.log10(number[trigrams[2, a:b]] + 0.5)).tobytes(),
+               "known": np.bincount(of, number[trigrams[2, a:b]] > 0).astype(np.uint32).tobytes()}
 
 
 def _by(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    """Sorted rows in groups of the same ``key``."""
-    for value, rows in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row[key]):
+    """Sorted rows in groups of the same ``key``; only one group's rows are taken out of Arrow at a time."""
+    opened = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+    for value, rows in groupby(opened, lambda row: row[key]):
         yield value, list(rows)
 
 
@@ -301,7 +305,8 @@ def score_texts(docs: DataFrame, training: Column, common: int = COMMON, part_to
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     met = _packed(texts, shared, parts).unionByName(rare.drop("n_words"), allowMissingColumns=True)
-    scored = met.repartition("part").sortWithinPartitions("part").mapInArrow(
+    # One part in a partition, as rows are large and a task holds those of a partition in batches.
+    scored = met.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(
         score, "slice long, ids array<long>, sizes binary, at binary, score binary, base binary, known binary")
     return scored.repartition("slice").sortWithinPartitions("slice").mapInArrow(
         add, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
