@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 OK = "_ok"
 RAW = "_raw"
@@ -63,5 +64,8 @@ class Parsed:
     def store(self, path: str) -> DataFrame:
         """Write kept rows and the quarantine in one pass; return the kept rows as stored."""
         self.write_split(path)
-        stored = self.rows.sparkSession.read.parquet(path)
+        # The schema is given, as a table without rows leaves no file to read it from.
+        kinds = {f.name: f.dataType for f in self.rows.schema.fields}
+        schema = StructType([StructField(name, kinds[name]) for name in self.columns]).add(STATUS, StringType())
+        stored = self.rows.sparkSession.read.schema(schema).parquet(path)
         return stored.where(F.col(STATUS) == "kept").select(*self.columns)

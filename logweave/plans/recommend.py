@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.plans.ratings import parse_ratings
+from logweave.operators.numbering import number_rows
+from logweave.operators.similarity import similar_items
+from logweave.plans.ratings import RATING_PARSE_SQL, parse_ratings
 from logweave.session import checkpoint_root
 from logweave.sources.files import load_table
 
-INT_MAX = 2147483647
 TIER_BASE = 8
 
 
@@ -43,20 +44,22 @@ class RatingModel:
             "prediction", F.col("prediction") + F.lit(self.mean))
 
 
-def numeric_id(text: Column) -> Column:
-    """A non-negative int id for ALS: the id itself when it is a canonical integer
-    that fits, else a 31-bit hash of the text (collisions are possible but rare)."""
-    as_int = text.try_cast("int")
-    canonical = text.rlike("^(0|[1-9][0-9]*)$") & as_int.isNotNull()
-    return F.when(canonical, as_int).otherwise(
-        F.pmod(F.xxhash64(text), F.lit(INT_MAX)).cast("int"))
+def rating_matrix(ratings: DataFrame) -> DataFrame:
+    """One entry per (user, movie): the mean of that user's ratings of the movie.
 
+    ``user`` and ``item`` number the ids in their order, so that no two share a number.
+    """
+    matrix = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    for name, number in (("user_id", "user"), ("movie_id", "item")):
+        ids = number_rows(matrix.select(name).distinct(), [name], number)
+        matrix = matrix.join(ids.withColumn(number, F.col(number).cast("int")), name)
+    return matrix
 
-def rating_matrix(ratings: DataFrame) -> DataFrame:
-    """One entry per (user, movie): the mean of that user's ratings of the movie."""
-    return (ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
-            .withColumn("user", numeric_id(F.col("user_id")))
-            .withColumn("item", numeric_id(F.col("movie_id"))))
+
+def similar_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies that the same users rated most alike, for each movie."""
+    found = similar_items(ratings, "user_id", "movie_id", "rating", k)
+    return found.select(F.col("item").alias("movie_id"), "rank", F.col("other").alias("similar_id"), "similarity")
 
 
 def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.3,
@@ -138,3 +141,21 @@ def movie_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = parse_ratings(load_table(spark, tables_dir, "rating_log")).kept
     matrix = rating_matrix(ratings).checkpoint()
     return recommend(fit_all(matrix), ratings, matrix=matrix)
+
+
+def movie_similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten similar movies for each movie, for the pages of movies."""
+    return similar_movies(parse_ratings(load_table(spark, tables_dir, "rating_log")).kept)
+
+
+# DuckDB SQL stating the result: the ten movies whose ratings have the largest cosine with each movie's.
+MOVIE_SIMILAR_MOVIES_SQL = f"""
+WITH m AS (SELECT user_id, movie_id, avg(rating) AS r FROM ({RATING_PARSE_SQL}) GROUP BY user_id, movie_id),
+n AS (SELECT movie_id, sum(r * r) AS s FROM m GROUP BY movie_id HAVING sum(r * r) > 0),
+p AS (SELECT a.movie_id, b.movie_id AS similar_id, sum(a.r * b.r) AS dot
+      FROM m a JOIN m b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+c AS (SELECT p.movie_id, p.similar_id, floor(dot / sqrt(a.s * b.s) * 1000000 + 0.5) / 1000000 AS similarity
+      FROM p JOIN n a ON a.movie_id = p.movie_id JOIN n b ON b.movie_id = p.similar_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id ASC) AS rank FROM c)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity FROM r WHERE rank <= 10
+"""

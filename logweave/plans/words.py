@@ -128,10 +128,12 @@ def word_count_stop_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     (tokens left out and kept) is then written beside the counts as
     ``tally``.  Returns the stored counts.
     """
-    counts, seen = count_words_without_stop(_lines(spark, tables_dir), _stop(spark, tables_dir))
+    lines, stop = _lines(spark, tables_dir), _stop(spark, tables_dir)
+    counts, seen = count_words_without_stop(lines, stop)
     folder = run_folder(spark, "word_count_stop_tokens")
     counts.write.parquet(os.path.join(folder, "counts"))
-    tally = seen.get
+    # Spark leaves out steps that can't have rows, and what they observe with them.
+    tally = stop_tally(lines, stop).first() if spark.read.parquet(os.path.join(folder, "counts")).isEmpty() else seen.get
     spark.createDataFrame([(tally["dropped"], tally["kept"])], "dropped bigint, kept bigint") \
         .write.json(os.path.join(folder, "tally"))
     return spark.read.parquet(os.path.join(folder, "counts"))

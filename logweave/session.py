@@ -73,6 +73,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), job, stamp)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder if it is missing, in whatever file system it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def job_folder(spark: SparkSession, job: str, folder: str | None = None) -> str:
     """Where a stream job keeps its checkpoint and output.
 

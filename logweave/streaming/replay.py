@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 PART = "_delivery"
 
 
+#: Without these a watermark that moves starts a batch without data, which doubles the batches of a replay.
+#: Such a batch would drop rows by the newer watermark if only the first were off.
+DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false",
+                     "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def replay_deliveries(rows: DataFrame, number: str, folder: str,
                       start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Run a stream job over ``rows``, those of each ``number`` as one micro-batch, in ascending order.
@@ -29,7 +49,8 @@ def replay_deliveries(rows: DataFrame, number: str, folder: str,
         numbered.withColumn(PART, numbered[number]).write.mode("overwrite").partitionBy(PART).parquet(waiting)
     files.mkdirs(path(feed))
     names = [f.getPath().getName() for f in files.listStatus(path(waiting)) if f.isDirectory()]
-    query = start(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(feed))
+    with settings(spark, DATA_BATCHES_ONLY):
+        query = start(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(feed))
     try:
         query.processAllAvailable()
         for name in sorted(names, key=lambda n: int(n.split("=")[1])):

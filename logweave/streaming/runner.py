@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweave.streaming.sinks import BATCH_ID, BatchFn, batch_tables
+from logweave.streaming.sinks import BATCH_ID, BatchFn, batch_tables, read_batch_tables
 
 
 def start(sdf: DataFrame, mode: str, checkpoint: str, sink: BatchFn | None = None,
@@ -78,7 +78,7 @@ def drain(sdf: DataFrame, folder: str, mode: str, keys: Sequence[str] = ()) -> D
     spark = sdf.sparkSession
     out = os.path.join(folder, "batches")
     run_available(sdf, mode, os.path.join(folder, "checkpoint"), sink=batch_tables(out))
-    rows = spark.read.parquet(out)
+    rows = read_batch_tables(spark, out, sdf.schema)
     if mode == "complete":
         return last_batch(spark, rows)
     if mode == "update":

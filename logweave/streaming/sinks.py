@@ -6,10 +6,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
+from logweave.session import make_folder
 from logweave.sources import jdbc
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -46,6 +48,12 @@ def batch_tables(base: str, fmt: str = "parquet") -> BatchFn:
     return write
 
 
+def read_batch_tables(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """What ``batch_tables`` wrote, with its batch number; no rows if no batch came."""
+    make_folder(spark, base)
+    return spark.read.schema(StructType([*schema.fields, StructField(BATCH_ID, LongType())])).parquet(base)
+
+
 def jdbc_upsert_batches(url: str, table: str, keys: Sequence[str],
                         properties: dict[str, str] | None = None) -> BatchFn:
     """Insert or replace each batch's changed rows (absolute values) by ``keys``."""

@@ -12,9 +12,10 @@ from logweave.operators import segment as seg
 from logweave.operators.aggregate import group_values, mean_by, total
 from logweave.operators.reuse import cached, materialize
 from logweave.operators.sql import run_sql
-from logweave.plans import devices
+from logweave.plans import calls, devices
 from logweave.plans.words import count_words
 from logweave.session import table_path
+from logweave.sources.files import load_table
 from logweave.streaming.ops import stamp_arrival
 from logweave.streaming.runner import drain
 from logweave.streaming.sources import parquet_stream
@@ -124,3 +125,14 @@ def test_command_line_runs_a_report(spark, scratch, small_tables):
     written = spark.read.parquet(out)
     assert written.columns == ["hour", "total"]
     assert written.count() == clicks.click_hourly_traffic(spark, small_tables).count() > 0
+
+
+def test_calls_are_archived_once_however_they_are_loaded(spark, small_tables, scratch):
+    parsed = calls.parse_calls(load_table(spark, small_tables, "call_stream")).kept
+    wanted = sorted(map(str, calls.distinct_calls(parsed).collect()))
+    late, early = parsed.where("partition = 0"), parsed.where("partition <> 0 OR partition IS NULL")
+    for table, loads in (("archive_whole", [parsed, parsed]), ("archive_parts", [late, early, late])):
+        for load in loads:
+            calls.archive_calls(load, table, f"{scratch}/{table}")
+        found = spark.table(table).select("call_date", *calls.CALL_FIELDS)
+        assert sorted(map(str, found.collect())) == wanted

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import segment as seg
+from logweave.operators import similarity
+from logweave.operators.numbering import number_rows
 from logweave.operators.ranges import range_lookup
 from logweave.operators.rank import top_k, top_k_per_group
 from logweave.plans.clicks import related_terms
@@ -150,3 +152,33 @@ def test_stop_tokens_shuffle_path(spark, no_broadcast):
     flagged = sorted(tuple(r) for r in flag_stop_tokens(words, stop).collect())
     assert flagged == sorted((w, w in {",", "!", "%"}) for w in [",", "a", ",", "b,", "!", "%"] * 50)
     assert sum(1 for _, s in flagged if s) == 200
+
+
+def test_rows_are_numbered_in_order(spark):
+    rng = random.Random(5)
+    values = [rng.choice([None, *"abcdefgh"]) for _ in range(3000)]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v string, i int").repartition(7)
+    found = sorted((r["number"], r["v"], r["i"]) for r in number_rows(df, ["v", "i"]).collect())
+    wanted = sorted(((v or "", i) for i, v in enumerate(values)))
+    assert [r[0] for r in found] == list(range(3000)) and [(v or "", i) for _, v, i in found] == wanted
+    assert number_rows(df.limit(0), ["v"]).count() == 0
+
+
+@pytest.mark.parametrize("users_per_group", [7, 1000])
+def test_similar_items_match_brute_force(spark, users_per_group):
+    rng = random.Random(users_per_group)
+    rows = [(f"u{u}", f"m{m}", rng.choice([0.0, 1.0, 2.0, 5.0])) for u in range(40) for m in range(700) if rng.random() < 0.02 or u == 0]
+    rows += [("u1", None, 1.0), (None, "m1", 3.0), ("u2", "m1", None)]
+    found = similarity.similar_items(spark.createDataFrame(rows, "u string, m string, r double"), "u", "m", "r", 4,
+                                     users_per_group=users_per_group)
+    got = {}
+    for r in sorted(found.collect(), key=lambda r: (r["item"], r["rank"])):
+        got.setdefault(r["item"], []).append((r["other"], r["similarity"]))
+    vectors = {}
+    for u, m, r in rows[:-3]:
+        vectors.setdefault(m, {})[u] = r
+    norms = {m: sum(r * r for r in v.values()) for m, v in vectors.items()}
+    for m in rng.sample(sorted(vectors), 60):
+        pairs = [(-int(sum(r * vectors[o][u] for u, r in vectors[m].items() if u in vectors[o]) / (norms[m] * norms[o]) ** 0.5 * 1e6 + 0.5), o)
+                 for o in vectors if o != m and norms[m] and norms[o] and vectors[m].keys() & vectors[o].keys()]
+        assert got.get(m, []) == [(o, -s / 1e6) for s, o in sorted(pairs)[:4]]

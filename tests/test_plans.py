@@ -39,3 +39,8 @@ def test_parse_splits_each_line_once(spark, small_tables):
     lines = load_table(spark, small_tables, "click_log")
     text = plan(clicks.parse_clicks(lines).kept)
     assert text.count("split(") == 1
+
+
+def test_device_payloads_are_parsed_once(spark, small_tables):
+    for report in (devices.device_signal_windows, devices.device_signal_median_approx, devices.device_json_parse):
+        assert plan(report(spark, small_tables)).count("parseJson") == 1
