@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +33,11 @@ AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 AROUND_NAMES = re.compile(
     r"(?<!\S)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|header|cookies?|"
     r"consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|respond|disqus)(?!\S)", re.I)
+#: Names of several words that mark such parts outside the article.
+AROUND_PHRASES = re.compile(
+    r"(?<!\S)(?:(?:cookie|consent|gdpr|newsletter)[-_]\S+|comments?[-_](?:list|section|area|thread|form|box|body|wrap\w*)|"
+    r"(?:reader|user)[-_]comments?|(?:share|social)[-_](?:bar|links|buttons|icons)|ads?[-_](?:slot|unit|box|banner|wrap\w*|container)|"
+    r"(?:site|page)[-_](?:header|footer|nav\w*|menu|notice))(?!\S)", re.I)
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that group others; text that is in one, but not in a link, makes it prose.
@@ -58,11 +64,13 @@ class Element:
     """An element with its names, its texts and elements in order, and where it stands.
 
     ``main`` elements hold the article; these and all that they lie in are
-    ``guarded``.  ``around`` marks parts around the article, and ``prose``
-    those with running text of their own.
+    ``guarded``, and what lies in them is ``inside``.  ``around`` marks parts
+    around the article, ``prose`` those with running text of their own, and
+    ``says`` those with any text outside links.  ``group`` is the nearest
+    element that groups others or is a link.
     """
 
-    __slots__ = ("tag", "names", "parts", "parent", "main", "guarded", "around", "prose")
+    __slots__ = ("tag", "names", "parts", "parent", "main", "guarded", "inside", "around", "prose", "says", "group")
 
     def __init__(self, tag: str, names: list[tuple[str, str]] = (), parent: Element | None = None):
         self.tag, self.parent = tag, parent
@@ -70,29 +78,35 @@ class Element:
         self.parts: list[str | Element] = []
         # The ids of headings and sections are often made from their words.
         telling = " ".join(name for kind, name in names if kind != "id" or tag not in HEADINGS | {"section"})
-        self.around = tag in AROUND or AROUND_NAMES.search(telling) is not None
+        self.inside = parent is not None and (parent.inside or parent.main)
+        self.around = tag in AROUND or AROUND_NAMES.search(telling) is not None or (
+            not self.inside and tag not in ("html", "body") and AROUND_PHRASES.search(telling) is not None)
         told = tag not in AROUND and any(kind != "class" and name.lower() == "main" for kind, name in names)
         self.main = tag in ARTICLE or told or (not self.around and "main" in self.names.split() and tag != "body")
-        self.guarded = self.main or tag in ("html", "body")
-        self.prose = False
+        # 2: all elements above are guarded, too.
+        firmly = self.main and (tag == "main" or told)
+        self.guarded = 2 if firmly else int(self.main or tag in ("html", "body"))
+        self.prose = self.says = False
+        self.group: Element = self if tag in GROUPS or tag == "a" or parent is None else parent.group
         above = parent
         # Articles among related links or comments are not what the page is about.
-        while self.main and above is not None and (tag == "main" or told or above.guarded or not above.around):
-            above.guarded, above = True, above.parent
+        while self.main and above is not None and above.guarded < self.guarded and (firmly or not above.around):
+            above.guarded, above = self.guarded, above.parent
 
     def add_text(self, text: str) -> None:
         """Append a text, and mark the group that it is prose of."""
         self.parts.append(text)
-        if not text.isspace():
-            at = self
-            while at.tag not in GROUPS and at.tag != "a":
-                at = at.parent
-            at.prose = at.tag != "a"
+        if not text.isspace() and self.group.tag != "a":
+            self.group.prose = True
+            at: Element | None = self
+            while at is not None and not at.says:
+                at.says, at = True, at.parent
 
 
 def parse(page: str) -> Element:
     """The tree of a page; like browsers, it makes sense of missing and stray tags."""
     root = here = Element("html")
+    opened = Counter(["html"])
     done = 0
     for found in MARKUP.finditer(page):
         if found.start() > done:
@@ -102,83 +116,115 @@ def parse(page: str) -> Element:
             continue
         tag = found["tag"].lower()
         if found["end"]:
-            at: Element | None = here
-            while at is not None and at.tag != tag:
-                at = at.parent
-            if at is not None and at.parent is not None:
-                here = at.parent
+            if opened[tag] > (tag == "html"):
+                while here.tag != tag:
+                    opened[here.tag] -= 1
+                    here = here.parent
+                opened[tag] -= 1
+                here = here.parent
             continue
         closed, limits = CLOSES.get(tag, (({"p"}, BLOCKS - {"p"}) if tag in BLOCKS else ((), ())))
         at = here
-        while closed and at.parent is not None and at.tag not in limits:
+        while any(opened[t] for t in closed) and at.parent is not None and at.tag not in limits:
             if at.tag in closed:
-                here = at.parent
+                while here is not at.parent:
+                    opened[here.tag] -= 1
+                    here = here.parent
                 break
             at = at.parent
         names = [(kind.lower(), a or b or c) for kind, a, b, c in NAMES.findall(found["rest"]) if a or b or c]
         new = Element(tag, names, here)
         here.parts.append(new)
         if tag not in VOID and not found["rest"].endswith("/"):
+            opened[tag] += 1
             here = new
     if done < len(page):
         here.add_text(page[done:])
     return root
 
 
-def subtree_hashes(element: Element, found: dict[int, list[Element]], in_prose: bool = False) -> tuple[str, str, bool]:
-    """Describe an element with all below it, and note it in ``found`` if it may be template.
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
 
-    Returns its structure, the same with its text, and whether all its text is
-    in links.  Navigation is hashed by structure: parts around the article,
-    and named elements with nothing but links that are not ``in_prose``.  All
-    others are hashed with their text, as a story has the same structure on
-    every page.  Neighbours of the same structure count once, so menus of any
-    length agree.  What holds the article or is part of it is never noted.
+
+def subtree_hashes(root: Element) -> dict[int, list[Element]]:
+    """The elements of a page that may be template, by hashes of all that is in them.
+
+    Navigation is hashed by structure: parts around the article, and named
+    elements with nothing but links that are not in prose.  All others are
+    hashed with their text, as a story has the same structure on every page.
+    Neighbours of the same structure count once, so menus of any length agree.
+    What holds the article or is part of it is never noted.
     """
-    shapes, texts = [f"<{element.tag} {element.names}>"], [f"<{element.tag} {element.names}>"]
-    only_links = True
-    inside = in_prose or (element.prose and not element.guarded)
-    for part in element.parts:
-        if not isinstance(part, Element):
-            texts.append(part)
-            only_links &= part.isspace()
-        elif part.tag not in VOID and part.tag not in UNREAD and not part.main:
-            shape, text, links = subtree_hashes(part, found, inside)
-            only_links &= links
-            texts.append(text)
-            if shapes[-1] != shape:
-                shapes.append(shape)
-    shape, text = ("".join([*x, "</>"]) for x in (shapes, texts))
-    only_links |= element.tag == "a"
-    if not element.guarded:
-        menu = element.names and only_links and not in_prose and element.tag in BLOCKS - HEADINGS - {"p"}
-        key = shape if element.around or menu else text
-        value = hashlib.blake2b(key.encode("utf-8", "replace"), digest_size=8).digest()
-        found.setdefault(int.from_bytes(value, "little", signed=True), []).append(element)
-    return shape, hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest(), only_links
+    order, waiting = [], [(root, False)]
+    while waiting:
+        element, in_prose = waiting.pop()
+        order.append((element, in_prose))
+        inside = in_prose or (element.prose and not element.guarded)
+        waiting += [(part, inside) for part in element.parts if isinstance(part, Element)
+                    and part.tag not in VOID and part.tag not in UNREAD and not part.main]
+    found: dict[int, list[Element]] = {}
+    # For each element its structure, the same with its text, and whether all its text is in links.
+    known: dict[Element, tuple[str, str, bool]] = {}
+    for element, in_prose in reversed(order):
+        shapes, texts = [f"<{element.tag} {element.names}>"], [f"<{element.tag} {element.names}>"]
+        only_links = True
+        for part in element.parts:
+            if not isinstance(part, Element):
+                texts.append(part)
+                only_links &= part.isspace()
+            elif part in known:
+                shape, text, links = known.pop(part)
+                only_links &= links
+                texts.append(text)
+                if shapes[-1] != shape:
+                    shapes.append(shape)
+        shape, text = (_digest("".join([*x, "</>"])) for x in (shapes, texts))
+        only_links |= element.tag == "a"
+        known[element] = shape.hex(), text.hex(), only_links
+        if not element.guarded:
+            menu = element.names and only_links and not in_prose and element.tag in BLOCKS - HEADINGS - {"p"}
+            key = shape if element.around or menu else text
+            found.setdefault(int.from_bytes(key, "little", signed=True), []).append(element)
+    return found
+
+
+def _in_a_story(element: Element, template: set[Element]) -> bool:
+    """Whether a heading or paragraph stands beside text that is not template."""
+    parent = element.parent
+    return element.tag in HEADINGS | {"p"} and parent is not None and parent.tag not in ("html", "body") and any(
+        part not in template and part.says and part.tag not in GROUPS if isinstance(part, Element) else not part.isspace()
+        for part in parent.parts)
 
 
 def main_text(root: Element, template: set[Element]) -> str:
-    """The text outside ``template`` and other parts around the article, one block a line."""
-    lines: list[list[str]] = [[]]
+    """The text outside ``template`` and other parts around the article, one block a line.
 
-    def read(element: Element) -> None:
-        if element in template or element.tag in UNREAD or (element.around and not element.guarded):
-            return
-        block = element.tag in BLOCKS
-        if block:
+    Headings and paragraphs that recur within a story stay, as do the
+    headings in the header of an article.
+    """
+    lines: list[list[str]] = [[]]
+    waiting: list[tuple[Element | str | None, bool]] = [(root, False)]
+    while waiting:
+        part, only_headings = waiting.pop()
+        if part is None:
             lines.append([])
-        elif element.tag == "br":
-            lines[-1].append(" ")
-        for part in element.parts:
-            if isinstance(part, Element):
-                read(part)
-            else:
+        elif isinstance(part, str):
+            if not only_headings:
                 lines[-1].append(part)
-        if block:
-            lines.append([])
-
-    read(root)
+        elif part.tag not in UNREAD and (part not in template or _in_a_story(part, template)):
+            if part.around and not part.guarded:
+                if part.tag != "header" or not part.inside:
+                    continue
+                only_headings = True
+            if part.tag in HEADINGS:
+                only_headings = False
+            if part.tag in BLOCKS:
+                lines.append([])
+                waiting.append((None, False))
+            elif part.tag == "br":
+                lines[-1].append(" ")
+            waiting += [(p, only_headings) for p in reversed(part.parts)]
     return "\n".join(filter(None, (WHITE.sub(" ", html.unescape("".join(x))).strip() for x in lines)))
 
 
@@ -199,8 +245,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
             hashes: list[int] = []
             owner: list[int] = []
             for i, page in enumerate(batch.column("html").to_pylist()):
-                found: dict[int, list[Element]] = {}
-                subtree_hashes(parse(page or ""), found)
+                found = subtree_hashes(parse(page or ""))
                 hashes += [0, *found]
                 owner += [i] * (len(found) + 1)
             yield pa.RecordBatch.from_arrays([batch.column("host").take(pa.array(owner, pa.int64())),
@@ -227,9 +272,7 @@ def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
             out = []
             for page, template in zip(batch.column("html").to_pylist(), batch.column("_template").to_pylist()):
                 root = parse(page or "")
-                found: dict[int, list[Element]] = {}
-                if template:
-                    subtree_hashes(root, found)
+                found = subtree_hashes(root) if template else {}
                 out.append(main_text(root, {e for x in template or () for e in found.get(x, ())}))
             return [pa.array(out, pa.string())]
 
