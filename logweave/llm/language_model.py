@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.ngram_trie import NgramTrie, write_trie
+from logweave.llm.ngram_trie import NgramTrie, places_of, write_trie
 from logweave.llm.words import Words, mix, slices, stored
 from logweave.session import table_path
 
@@ -35,6 +35,8 @@ PACKED = "part int, slice long, ids array<long>, sizes binary, number int, grams
 RARE = "part int, rare binary, n binary, n_words long"
 #: Rare words that a task packs at a time.
 PACKED_WORDS = 1 << 20
+#: Trigrams that are looked up in a trie at a time.
+SCORED_TOGETHER = 1 << 18
 
 
 class Vocabulary:
@@ -202,7 +204,7 @@ def _numbered(found: list[dict], vocabulary: Vocabulary) -> tuple[np.ndarray, np
     """
     codes = np.concatenate([np.frombuffer(pa.decompress(r.pop("grams"), 16 * r["number"], "zstd"), np.int32).reshape(4, -1)
                             for r in found], axis=1)
-    grams, at = codes[:3], codes[3]
+    grams, at = codes[:3], codes[3].copy()
     met = np.zeros(len(vocabulary.words) + 1, bool)
     met[grams[grams >= 0]] = True
     common = np.flatnonzero(met)
@@ -239,17 +241,18 @@ def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, en
         key = np.unique(key, return_inverse=True)[1]
     key *= size
     key += trigrams[2]
-    _, first, which = np.unique(key, return_index=True, return_inverse=True)
+    first, which = places_of(key)
     del key
     grams = trigrams[:, first]
     seen = np.bincount(which, at & 1, len(first))
     with tempfile.TemporaryDirectory() as folder:
         write_trie(folder, grams[:, seen > 0], seen[seen > 0], size, discount, (number + 0.5) / total)
-        scores = NgramTrie(folder).log10(grams)[which]
+        trie = NgramTrie(folder)
+        scores = np.concatenate([trie.log10(grams[:, i:i + SCORED_TOGETHER]) for i in range(0, grams.shape[1], SCORED_TOGETHER)])
     stop = np.cumsum([r["number"] for r in found])
     for row, a, b in zip(found, np.concatenate(([0], stop[:-1])), stop):
         texts, of = np.unique(at[a:b] >> 1, return_inverse=True)
-        yield {"slice": row["slice"], "at": texts.astype(np.uint32).tobytes(), "score": np.bincount(of, scores[a:b]).astype(np.float32).tobytes(),
+        yield {"slice": row["slice"], "at": texts.astype(np.uint32).tobytes(), "score": np.bincount(of, scores[which[a:b]]).astype(np.float32).tobytes(),
                "base": np.bincount(of, np.log10(number[trigrams[2, a:b]] + 0.5)).tobytes(),
                "known": np.bincount(of, number[trigrams[2, a:b]] > 0).astype(np.uint32).tobytes()}
 

@@ -74,6 +74,21 @@ def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes.astype(np.uint8), sums / np.maximum(counts, 1)
 
 
+def places_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value first stands in sorted order, and the number of every value among them.
+
+    This is ``numpy.unique`` with far less memory, for up to 2^31 values.
+    """
+    order = np.argsort(values)
+    new = np.ones(len(values), bool)
+    in_order = values[order]
+    np.not_equal(in_order[1:], in_order[:-1], out=new[1:])
+    del in_order
+    which = np.empty(len(values), np.int32)
+    which[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return order[new], which
+
+
 def _merged(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """The distinct numbers of two sorted arrays."""
     both = np.concatenate((one, two))
@@ -91,20 +106,26 @@ def write_trie(folder: str, trigrams: np.ndarray, counts: np.ndarray, size: int,
     share within its context plus the rest of the context's mass times the
     probability at the order below.
     """
-    earlier, before, word = trigrams.astype(np.int64)
+    earlier, before, word = trigrams
+    width = np.int64(size)
     counts = counts.astype(float)
     if lower is None:
         lower = (np.bincount(word, counts, size) + 1) / (counts.sum() + size)
     np.log10(lower).tofile(os.path.join(folder, "words"))
-    opening = earlier * size + before
-    endings, ending = np.unique(before * size + word, return_inverse=True)
+    opening = earlier * width + before
+    endings = before * width + word
+    first, ending = places_of(endings)
+    endings = endings[first]
+    del first
     # A pair may only open trigrams, as at the start of a text; it is then listed without a count.
     pairs = _merged(endings, opening)
-    place = np.searchsorted(pairs, endings)[ending]
+    place = np.searchsorted(pairs, endings).astype(np.int32)[ending]
+    del endings, ending
     chance = _write_level(os.path.join(folder, "level2"), pairs // size, pairs % size, size,
                           np.bincount(place, counts, len(pairs)), lower[pairs % size], size, discount)
-    _write_level(os.path.join(folder, "level3"), np.searchsorted(pairs, opening), word, len(pairs),
-                 counts, chance[place], size, discount)
+    context, below, contexts = np.searchsorted(pairs, opening), chance[place], len(pairs)
+    del opening, pairs, place, chance
+    _write_level(os.path.join(folder, "level3"), context, word, contexts, counts, below, size, discount)
 
 
 def _write_level(path: str, context: np.ndarray, word: np.ndarray, contexts: int, counts: np.ndarray,
