@@ -92,6 +92,11 @@ def millis_to_timestamp(c: Column | str) -> Column:
     return F.when(c.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(c))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))
+
+
 def mean_half_up(c: Column | str, places: int = 2) -> Column:
     """Aggregate: the mean rounded half up at ``places`` decimals, exactly.
 

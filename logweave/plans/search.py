@@ -35,6 +35,10 @@ SEARCH_SCHEMA = StructType([
 SEARCH_COLUMNS = ["partition", "offset", "session_id", "ip", "event_time", "keyword"]
 UNKNOWN = "0"
 SESSION_REGISTERS = 14
+#: Addresses that the summary of an hour holds at most.  Counts are then off by about 0.02 % of all searches.
+TRACKED_SENDERS = 10_000
+#: Addresses with a larger share of the searches are listed as heavy; none with a clearly smaller one is.
+HEAVY_SHARE = 0.0075
 
 
 def parse_searches(records: DataFrame, column: str = "value") -> Parsed:
@@ -177,6 +181,37 @@ def search_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_traffic(_parsed(spark, tables_dir).kept)
 
 
+def hourly_senders(searches: DataFrame, tracked: int = TRACKED_SENDERS) -> DataFrame:
+    """Searches per hour of arrival, and a summary of their most frequent addresses (batch or running stream).
+
+    The summary holds at most ``tracked`` addresses, however many occur.
+    """
+    return (searches.groupBy(F.window("ingest_ts", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k_accumulate(ip, {tracked})").alias("senders"))
+            .select(F.col("w.start").alias("window_start"), "total", "senders"))
+
+
+def heavy_senders(hours: DataFrame, period: Column, name: str, share: float = HEAVY_SHARE) -> DataFrame:
+    """Addresses with more than ``share`` of the searches in each ``period`` of ``window_start``.
+
+    Only the hourly summaries are read; those of one period are combined.
+    """
+    most = int(2 / share)  # More than there can be, even with counts a little too high.
+    combined = hours.groupBy(period.alias(name)).agg(
+        F.sum("total").alias("total"), F.expr("approx_top_k_combine(senders)").alias("senders"))
+    listed = combined.select(name, "total", F.expr(f"inline(approx_top_k_estimate(senders, {most}))"))
+    return listed.where(F.col("count") > F.col("total") * share).select(
+        name, F.col("item").alias("ip"), F.col("count").alias("searches"))
+
+
+def search_heavy_senders(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Addresses that send an outsized share of an hour's searches, from the summaries that a stream keeps."""
+    records = parquet_stream(spark, table_path(tables_dir, "search_stream"))
+    hours = drain(hourly_senders(parse_searches(records).valid),
+                  job_folder(spark, "search_heavy_senders", job_dir), "update", ["window_start"])
+    return heavy_senders(hours, F.col("window_start"), "window_start")
+
+
 def search_trending_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches per keyword in 4-second arrival windows sliding every 2 seconds."""
     searches = _parsed(spark, tables_dir).rows.where(F.col(OK))
@@ -416,3 +451,11 @@ k AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY rise DESC,
       FROM r WHERE rise > 0)
 SELECT window_start, rank, keyword, count, rise FROM k WHERE rank <= 10
 """
+
+# DuckDB SQL stating the exact counts behind the heavy senders: searches per hour of arrival and address.
+SEARCH_SENDERS_SQL = f"""
+WITH s AS ({SEARCH_ROWS_SQL}),
+t AS (SELECT ip, date_trunc('hour', ingest_ts) AS window_start FROM s)
+SELECT window_start, ip, count(*)::BIGINT AS searches, sum(count(*)) OVER (PARTITION BY window_start)::BIGINT AS total
+FROM t GROUP BY window_start, ip
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime
 import os
 
-from logweave.plans import calls, recommend, search
+from logweave.plans import calls, devices, recommend, search
 from logweave.streaming.runner import drain, run_available
 from logweave.streaming.sinks import BATCH_TIME, batch_text_folders
 from logweave.streaming.sources import parquet_stream
@@ -87,3 +87,24 @@ def test_registered_model_job_recommends_unseen_movies(spark, small_tables):
     for r in rows:
         per_user.setdefault(r["user_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_user.values())
+
+
+def test_silence_is_raised_before_the_device_returns(spark, scratch):
+    source, job = os.path.join(scratch, "topic"), os.path.join(scratch, "job")
+
+    def contacts(*records):
+        """Made-up records: minutes after the start, and a device or None for an empty record."""
+        rows = [(0, i, T0 + datetime.timedelta(minutes=m), d and f'{{"device":"{d}"}}')
+                for i, (m, d) in enumerate(records)]
+        spark.createDataFrame(rows, TOPIC).coalesce(1).write.mode("append").parquet(source)
+        alerts = devices.silence_alerts(topic_stream(spark, source), job).collect()
+        minutes = [[t and (t - T0).total_seconds() / 60 for t in r[1:]] for r in alerts]
+        return sorted((r[0], *m) for r, m in zip(alerts, minutes))
+
+    assert contacts((0, "a"), (0, "b"), (60, "a")) == []
+    # A record as old as the newest of the delivery before counts; b, silent for exactly an hour, is in time.
+    assert contacts((60, "b"), (60, "c"), (119, "a")) == []
+    # An empty record moves the clock, so the alerts are raised although no device reports.
+    assert contacts((120.5, None)) == [("b", 60, None), ("c", 60, None)]
+    assert contacts((130, "b"), (195, "b")) == [
+        ("a", 119, None), ("b", 60, 130), ("b", 130, 195), ("c", 60, None)]
