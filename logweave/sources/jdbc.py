@@ -8,7 +8,8 @@ once, so a failed job never leaves half a batch in it:
 * append: ``INSERT ... SELECT`` from the staging table;
 * upsert: rows (absolute values, unique per key) replace those of the same
   key, so running it again changes nothing;
-* replace: the old rows go and the new ones come in together.
+* replace: the old rows go and the new ones come in together;
+* book: rows that a ledger lacks join it, and the totals drawn from it are renewed.
 
 A keyed table has a column ``row_key``, the SHA-256 of its key columns, as
 primary key, so keys may be texts of any length.
@@ -29,6 +30,8 @@ from logweave.operators.reuse import cached
 URL_CONF = "spark.logweave.jdbc.url"
 LOCAL_URL = "jdbc:derby:memory:logweave;create=true"
 ROW_KEY = "row_key"
+GROUP_KEY = "group_key"
+ENTRY_KEY = "_entry_key"
 
 
 def database_url(spark: SparkSession) -> str:
@@ -145,8 +148,8 @@ def _short_text(columns: Sequence[str]) -> dict[str, str]:
     return {"createTableColumnTypes": ", ".join(f"{c} VARCHAR(64)" for c in columns)} if columns else {}
 
 
-def _ensure_table(df: DataFrame, url: str, table: str, properties: dict[str, str], key: str | None = None) -> None:
-    """Create ``table`` for the rows of ``df`` unless it exists, with ``key`` as its primary key."""
+def _ensure_table(df: DataFrame, url: str, table: str, properties: dict[str, str], key: str | None = None) -> bool:
+    """Create ``table`` for the rows of ``df`` unless it exists, with ``key`` as its primary key; true if created."""
     spark = df.sparkSession
     with _connection(spark, url, {k: v for k, v in properties.items() if k != "createTableColumnTypes"}) as c:
         schema, name = table.rpartition(".")[::2]
@@ -157,6 +160,7 @@ def _ensure_table(df: DataFrame, url: str, table: str, properties: dict[str, str
         if key:
             run_statements(spark, url, [f"ALTER TABLE {table} ADD PRIMARY KEY ({_quoted(url, [key])[0]})"],
                            {k: v for k, v in properties.items() if k != "createTableColumnTypes"})
+    return not exists
 
 
 @contextmanager
@@ -219,6 +223,49 @@ def replace_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
                        properties)
 
 
+def _create_index(spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str] | None) -> None:
+    name = f"{table.rpartition('.')[2]}_{column}"
+    run_statements(spark, url, [f"CREATE INDEX {name} ON {table} ({_quoted(url, [column])[0]})"], properties)
+
+
+def book_jdbc(df: DataFrame, url: str, ledger: str, totals: str, groups: Sequence[str], count: str,
+              sums: dict[str, str], properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
+    """Add the rows of ``df`` that ``ledger`` lacks, and bring ``totals`` up to date, in one transaction.
+
+    Rows equal in all columns are one entry, so adding rows again changes
+    nothing, whenever they come.  ``totals`` has one row per ``groups`` with the
+    entries as ``count`` and, for each ``total: column`` of ``sums``, their sum.
+    The groups that ``df`` touches are added up anew from the ledger.  Read both tables
+    with ``read_keyed``.
+    """
+    spark, entries = df.sparkSession, _with_row_key(df.distinct(), df.columns)
+    entries = _with_row_key(entries.withColumnRenamed(ROW_KEY, ENTRY_KEY), groups).withColumnRenamed(ROW_KEY, GROUP_KEY)
+    entries = entries.withColumnRenamed(ENTRY_KEY, ROW_KEY)
+    # The totals start from one staged row for each group, whose numbers come from the ledger.
+    touched = entries.select(F.col(GROUP_KEY).alias(ROW_KEY), *groups).distinct()
+    shape = touched.select("*", *[F.lit(0).cast("bigint").alias(c) for c in (count, *sums)])
+    typed, totals_typed = (_short_text(keys) | (properties or {}) for keys in ([ROW_KEY, GROUP_KEY], [ROW_KEY]))
+    if _ensure_table(entries, url, ledger, typed, ROW_KEY):
+        _create_index(spark, url, ledger, GROUP_KEY, properties)
+    _ensure_table(shape, url, totals, totals_typed, ROW_KEY)
+    key, group = _quoted(url, [ROW_KEY, GROUP_KEY])
+    columns = ", ".join(_quoted(url, entries.columns))
+    listed = ", ".join(_quoted(url, shape.columns))
+    names = ", ".join(f"k.{n}" for n in _quoted(url, touched.columns))
+    numbers = ", ".join(f"g.{n}" for n in _quoted(url, [count, *sums]))
+    added = ", ".join(f"SUM(l.{c}) AS {t}" for t, c in zip(_quoted(url, list(sums)), _quoted(url, list(sums.values()))))
+    with _staged(entries, url, ledger, typed, batch_size) as new, \
+            _staged(touched, url, totals, totals_typed, batch_size) as keys:
+        run_statements(spark, url, [
+            f"INSERT INTO {ledger} ({columns}) SELECT {columns} FROM {new} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {ledger} l WHERE l.{key} = s.{key})",
+            f"DELETE FROM {totals} WHERE {key} IN (SELECT {key} FROM {keys})",
+            f"INSERT INTO {totals} ({listed}) SELECT {names}, {numbers} FROM {keys} k JOIN "
+            f"(SELECT l.{group}, COUNT(*) AS {_quoted(url, [count])[0]}, {added} FROM {ledger} l "
+            f"JOIN {keys} t ON l.{group} = t.{key} GROUP BY l.{group}) g ON g.{group} = k.{key}",
+        ], properties)
+
+
 def read_keyed(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     """The rows of a table that ``upsert_jdbc`` keeps, read in parallel by ranges of their keys."""
     key, digits = _quoted(url, [ROW_KEY])[0], "0123456789abcdef"

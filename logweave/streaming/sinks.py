@@ -62,6 +62,14 @@ def jdbc_upsert_batches(url: str, table: str, keys: Sequence[str],
     return write
 
 
+def jdbc_book_batches(url: str, ledger: str, totals: str, groups: Sequence[str], count: str, sums: dict[str, str],
+                      properties: dict[str, str] | None = None) -> BatchFn:
+    """Add each batch's new rows to a ledger and its totals; rows that come again are not counted again."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        jdbc.book_jdbc(batch, url, ledger, totals, groups, count, sums, properties)
+    return write
+
+
 def jdbc_snapshot_batches(url: str, table: str,
                           properties: dict[str, str] | None = None) -> BatchFn:
     """Replace the table with each batch's full result (complete mode)."""

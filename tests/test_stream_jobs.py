@@ -6,9 +6,12 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
+
 from logweave.plans import calls, devices, recommend, search
+from logweave.sources import jdbc
 from logweave.streaming.runner import drain, run_available
-from logweave.streaming.sinks import BATCH_TIME, batch_text_folders
+from logweave.streaming.sinks import BATCH_TIME, batch_text_folders, jdbc_book_batches
 from logweave.streaming.sources import parquet_stream
 
 TOPIC = "partition int, offset bigint, ingest_ts timestamp, value string"
@@ -78,6 +81,41 @@ def test_successful_calls_forwarded_once_across_restarts(spark, scratch):
                           "station_5,1,2,success,x,y", "station_1,1,2,success,1709510400000,30"])
 
 
+def test_every_call_is_billed_once(spark, scratch):
+    source, job = os.path.join(scratch, "topic"), os.path.join(scratch, "job")
+    # Made-up call records for the test: calls come again later, one in the same delivery, one with another length.
+    batches = [["s1,A,B,success,1709510400000,30", "s1,A,B,success,1709510400000,30", "s1,A,B,busy,1709510400000,0"],
+               ["s1,A,B,success,1709510400000,30", "s1,A,B,success,1709510400000,40", "s2,C,B,success,1709510400000,5"],
+               ["s2,C,B,success,1709510400000,5", None]]
+    totals = []
+    for n, values in enumerate(batches):
+        deliver(spark, source, n, values)
+        rows = calls.bill_calls(topic_stream(spark, source), job).collect()
+        totals.append(sorted((r["caller"], r["calls"], r["talk_ms"]) for r in rows))
+    assert totals == [[("A", 1, 30)], [("A", 2, 70), ("C", 1, 5)], [("A", 2, 70), ("C", 1, 5)]]
+
+
+def test_a_failed_or_replayed_batch_leaves_ledger_and_totals_in_step(spark, scratch):
+    url, ledger, totals = jdbc.database_url(spark), "ledger_replay", "totals_replay"
+    book = jdbc_book_batches(url, ledger, totals, ["who"], "entries", {"amount": "value"})
+    first = spark.createDataFrame([("x", 1, 5), ("x", 2, 5), (None, 3, 1)], "who string, n int, value bigint")
+    more = spark.createDataFrame([("x", 2, 5), ("x", 4, 7)], first.schema)
+
+    def stored():
+        rows = jdbc.read_keyed(spark, url, totals).collect()
+        return {tuple(r) for r in rows}, jdbc.read_jdbc(spark, url, ledger).count()
+
+    book(first, 0)
+    assert stored() == ({("x", 2, 10), (None, 1, 1)}, 3)
+    # A sum too large for the database undoes the ledger's rows as well.
+    with pytest.raises(Exception):
+        book(more.union(spark.createDataFrame([("x", 5, 2 ** 63 - 1)], first.schema)), 1)
+    assert stored() == ({("x", 2, 10), (None, 1, 1)}, 3)
+    for _ in range(2):
+        book(more, 1)
+        assert stored() == ({("x", 3, 17), (None, 1, 1)}, 4)
+
+
 def test_registered_model_job_recommends_unseen_movies(spark, small_tables):
     recs = recommend.movie_rating_model(spark, small_tables)
     assert recs.columns == ["user_id", "movie_id", "predicted_rating", "rank"]
