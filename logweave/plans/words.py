@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import is_nonblank, tokens, trim_control
 from logweave.operators.rank import top_k
 from logweave.session import checkpoint_root, run_folder
-from logweave.sources.cells import append_cells, to_cells
+from logweave.sources.cells import append_cells, read_cells, to_cells
 from logweave.sources.files import format_pairs, lines_to_files, load_table, timestamped, write_lines
 
 CELLS_CONF = "spark.logweave.cells.path"
@@ -170,7 +170,7 @@ def word_count_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = word_count_cells_of(count_words(_lines(spark, tables_dir)), version)
     store = cell_store(spark)
     append_cells(cells, store)
-    return spark.read.parquet(store).where(F.col("version") == version)
+    return read_cells(spark, store).where(F.col("version") == version)
 
 
 # DuckDB SQL stating the result, over ``word_lines``: one row per token occurrence.

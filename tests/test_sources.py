@@ -124,6 +124,48 @@ def test_cells_round_trip_to_newest_values(spark, scratch):
     assert current == {"spark": ("12", 2), "hive": ("6", 1)}
 
 
+def test_compacted_cells_read_the_same(spark, scratch):
+    store = os.path.join(scratch, "cells")
+    rows = [(f"row{i % 7}", "info", "count", None if i % 5 == 0 else str(i), i // 7) for i in range(60)]
+
+    def append(part):
+        cells.append_cells(spark.createDataFrame(part, cells.CELL_SCHEMA).repartition(4), store)
+
+    def held():
+        df = cells.read_cells(spark, store)
+        return sorted(map(str, df.collect())), sorted(map(str, cells.latest_cells(df).collect())), len(df.inputFiles())
+
+    assert held() == ([], [], 0)
+    append(rows[:40])
+    append(rows[20:50])
+    everything, newest, files_before = held()
+    cells.compact_cells(spark, store)
+    compacted, newest_after, files_after = held()
+    assert len(everything) == 70 and sorted(set(everything)) == compacted and newest_after == newest
+    assert files_after < files_before
+    # A second run has nothing to do; cells appended later are read beside the merged ones, then merged too.
+    cells.compact_cells(spark, store)
+    assert cells._listed(spark, f"{store}/_merged") == [os.path.basename(f) for f in os.listdir(f"{store}/_merged")]
+    assert len(os.listdir(f"{store}/_merged")) == 1
+    append(rows[45:])
+    assert len(held()[0]) == 65 and len(set(held()[0])) == 60
+    cells.compact_cells(spark, store)
+    assert len(held()[0]) == 60
+    # Nothing that is listed as merged is needed any more.
+    merged = [f.removeprefix("file:") for f in cells.merged_files(spark, store)]
+    moved = os.path.join(scratch, "aside")
+    os.makedirs(moved)
+    for f in merged:
+        os.rename(f, os.path.join(moved, os.path.basename(f)))
+    assert len(held()[0]) == 60 and cells.merged_files(spark, store) == []
+
+
+def test_compaction_shuffles_once(spark):
+    df = spark.createDataFrame([], cells.CELL_SCHEMA)
+    merged = df.repartitionByRange(*cells.CELL_KEY).dropDuplicates(cells.CELL_KEY)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_generic_delimited_parser(spark):
     from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
