@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logweave.functions.parse import compact_utc_timestamp, ipv4_number
+from logweave.operators.layout import along_curve
 from logweave.operators.quarantine import OK, Parsed
 from logweave.operators.records import TEXT, parse_records
 from logweave.operators.rank import top_k_per_group
 from logweave.operators.ranges import range_lookup
 from logweave.operators.reuse import cached
 from logweave.session import job_folder, run_folder, table_path
+from logweave.sources import merged
 from logweave.sources.files import load_table
 from logweave.streaming.runner import drain, last_batch, run_available
 from logweave.streaming.sinks import batch_tables, batch_text_folders, with_batch_time
@@ -33,6 +35,10 @@ SEARCH_SCHEMA = StructType([
     StructField("keyword", StringType()),
 ])
 SEARCH_COLUMNS = ["partition", "offset", "session_id", "ip", "event_time", "keyword"]
+ARCHIVE_COLUMNS = [*SEARCH_COLUMNS, "province", "city"]
+ARCHIVE_SCHEMA = ("partition int, offset bigint, session_id string, ip string, event_time timestamp, keyword string, "
+                  "province string, city string")
+LOOSE_FILES = 64
 UNKNOWN = "0"
 SESSION_REGISTERS = 14
 #: Addresses that the summary of an hour holds at most.  Counts are then off by about 0.02 % of all searches.
@@ -181,6 +187,32 @@ def search_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_traffic(_parsed(spark, tables_dir).kept)
 
 
+def archive_searches(located: DataFrame, store: str, most_files: int = LOOSE_FILES) -> None:
+    """Add the searches that ``store`` lacks, by partition and offset; loading them again adds nothing.
+
+    Only those two columns of the store are read.  Once more than ``most_files`` files have been added,
+    they are merged and arranged so that a keyword or a span of time is found in a small part.
+    """
+    spark = located.sparkSession
+    held = merged.read(spark, store, ARCHIVE_SCHEMA).select("partition", "offset")
+    new = located.dropDuplicates(["partition", "offset"]).join(held, ["partition", "offset"], "left_anti")
+    merged.append(new.select(*ARCHIVE_COLUMNS).hint("rebalance"), store)
+    if merged.loose_files(spark, store) > most_files:
+        merged.merge(spark, store, ARCHIVE_SCHEMA, lambda rows: along_curve(rows, "keyword", "event_time"))
+
+
+def find_searches(spark: SparkSession, store: str) -> DataFrame:
+    """Archived searches, to be filtered by ``keyword`` or ``event_time``."""
+    return merged.read(spark, store, ARCHIVE_SCHEMA)
+
+
+def search_lookup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All searches with province and city, archived for quick lookups by keyword or time."""
+    store = run_folder(spark, "search_lookup_store")
+    archive_searches(_located(spark, tables_dir), store, most_files=0)
+    return find_searches(spark, store)
+
+
 def hourly_senders(searches: DataFrame, tracked: int = TRACKED_SENDERS) -> DataFrame:
     """Searches per hour of arrival, and a summary of their most frequent addresses (batch or running stream).
 
@@ -459,3 +491,10 @@ t AS (SELECT ip, date_trunc('hour', ingest_ts) AS window_start FROM s)
 SELECT window_start, ip, count(*)::BIGINT AS searches, sum(count(*)) OVER (PARTITION BY window_start)::BIGINT AS total
 FROM t GROUP BY window_start, ip
 """
+
+# DuckDB SQL stating the result: the parsed searches with province and city.
+SEARCH_LOOKUP_STORE_SQL = f"""
+WITH l AS ({SEARCH_LOCATED_SQL}), s AS ({SEARCH_ROWS_SQL})
+SELECT s.partition, s."offset", s.session_id, s.ip, s.event_time, s.keyword, l.province, l.city
+FROM s JOIN l ON s.partition = l.partition AND s."offset" = l."offset"
+"""

@@ -4,19 +4,18 @@ A wide-column store is modelled as a table of versioned cells.  Writing
 appends new versions; reading takes the newest version of each cell, as a
 default scan of such a store does.
 
-A store is a folder to which runs append files.  ``compact_cells`` merges them
-into a sorted copy beside them, in ``_merged``, that takes effect by one rename;
-``read_cells`` reads the newest copy and the files appended since.
+A store is a folder to which runs append files; ``compact_cells`` merges them.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.sources import merged
+
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 CELL_KEY = ["row_key", "family", "qualifier", "version"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
@@ -57,61 +56,20 @@ def append_cells(cells: DataFrame, path: str) -> None:
     cells.select(*CELL_COLUMNS).write.mode("append").parquet(path)
 
 
-def _listed(spark: SparkSession, folder: str) -> list[str]:
-    """Names in a folder, without those that Spark's readers pass over."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
-    return sorted(n for n in names if not n.startswith(("_", ".")))
-
-
-def _parts(spark: SparkSession, path: str) -> tuple[str | None, list[str], list[str]]:
-    """The newest merged copy, the appended files that it holds, and those that it lacks."""
-    # Files are listed before copies, so none falls between the two while a copy takes effect.
-    appended = _listed(spark, path)
-    copies = _listed(spark, f"{path}/_merged")
-    if not copies:
-        return None, [], appended
-    newest = f"{path}/_merged/{copies[-1]}"
-    held = {row["value"] for row in spark.read.text(f"{newest}/files").collect()}
-    return newest, [f for f in appended if f in held], [f for f in appended if f not in held]
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """All cells of a store, merged or appended since."""
+    return merged.read(spark, path, CELL_SCHEMA)
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """All cells of a store, from its newest merged copy and the files appended since."""
-    newest, _, since = _parts(spark, path)
-    paths = [f"{path}/{name}" for name in since] + ([f"{newest}/cells"] if newest else [])
-    return spark.read.schema(CELL_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CELL_SCHEMA)
+def _sorted_once(cells: DataFrame) -> DataFrame:
+    # Equal cells meet in one range, so dropping repeats needs no shuffle of its own, and a hot row is divided.
+    once = cells.repartitionByRange(*CELL_KEY).dropDuplicates(CELL_KEY)
+    return once.sortWithinPartitions(*CELL_KEY).select(*CELL_COLUMNS)
 
 
 def compact_cells(spark: SparkSession, path: str) -> None:
     """Merge a store's files into few large ones, sorted by cell, keeping cells written several times once.
 
-    All versions stay, null values too.  Readers see the store before or after,
-    and cells appended meanwhile stay beside the merged ones.  Nothing is written
-    if nothing was appended since the last time.  Run one compaction of a store at a time.
-    The merged files stay where they are for readers that still use them; ``merged_files`` lists them.
+    All versions stay, null values too.  See ``merged.merge`` for readers and writers meanwhile.
     """
-    newest, held, since = _parts(spark, path)
-    if not since:
-        return
-    cells = spark.read.schema(CELL_SCHEMA).parquet(
-        *[f"{path}/{name}" for name in since], *([f"{newest}/cells"] if newest else []))
-    # Equal cells meet in one range, so dropping repeats needs no shuffle of its own, and a hot row is divided.
-    merged = cells.repartitionByRange(*CELL_KEY).dropDuplicates(CELL_KEY).sortWithinPartitions(*CELL_KEY)
-    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    draft, final = f"{path}/_merging/{name}", f"{path}/_merged/{name}"
-    merged.select(*CELL_COLUMNS).write.parquet(f"{draft}/cells")
-    spark.createDataFrame([(f,) for f in held + since], "value string").coalesce(1).write.text(f"{draft}/files")
-    location = spark._jvm.org.apache.hadoop.fs.Path
-    files = location(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(location(f"{path}/_merged"))
-    if not files.rename(location(draft), location(final)):
-        raise OSError(f"cannot move {draft} to {final}")
-
-
-def merged_files(spark: SparkSession, path: str) -> list[str]:
-    """Files and older copies that ``read_cells`` no longer needs; remove them once no reader uses them."""
-    newest, held, _ = _parts(spark, path)
-    copies = [f"{path}/_merged/{c}" for c in _listed(spark, f"{path}/_merged")]
-    return [f"{path}/{f}" for f in held] + [c for c in copies if c != newest]
+    merged.merge(spark, path, CELL_SCHEMA, _sorted_once)

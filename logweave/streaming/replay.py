@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.session import settings
+
 PART = "_delivery"
 
 
@@ -17,19 +18,6 @@ DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false",
                      "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings for the time of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def replay_deliveries(rows: DataFrame, number: str, folder: str,
                       start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Run a stream job over ``rows``, those of each ``number`` as one micro-batch, in ascending order.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.quarantine import Parsed
 from logweave.plans import clicks, directory, ratings, words
-from logweave.sources import cells, files, jdbc
+from logweave.sources import cells, files, jdbc, merged
 
 
 def test_whole_files_and_lines_agree(spark, scratch):
@@ -145,25 +145,23 @@ def test_compacted_cells_read_the_same(spark, scratch):
     assert files_after < files_before
     # A second run has nothing to do; cells appended later are read beside the merged ones, then merged too.
     cells.compact_cells(spark, store)
-    assert cells._listed(spark, f"{store}/_merged") == [os.path.basename(f) for f in os.listdir(f"{store}/_merged")]
     assert len(os.listdir(f"{store}/_merged")) == 1
     append(rows[45:])
     assert len(held()[0]) == 65 and len(set(held()[0])) == 60
     cells.compact_cells(spark, store)
     assert len(held()[0]) == 60
     # Nothing that is listed as merged is needed any more.
-    merged = [f.removeprefix("file:") for f in cells.merged_files(spark, store)]
+    unused = merged.merged_files(spark, store)
     moved = os.path.join(scratch, "aside")
     os.makedirs(moved)
-    for f in merged:
+    for f in unused:
         os.rename(f, os.path.join(moved, os.path.basename(f)))
-    assert len(held()[0]) == 60 and cells.merged_files(spark, store) == []
+    assert len(held()[0]) == 60 and merged.merged_files(spark, store) == []
 
 
 def test_compaction_shuffles_once(spark):
     df = spark.createDataFrame([], cells.CELL_SCHEMA)
-    merged = df.repartitionByRange(*cells.CELL_KEY).dropDuplicates(cells.CELL_KEY)
-    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert cells._sorted_once(df)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
 def test_generic_delimited_parser(spark):
