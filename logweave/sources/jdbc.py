@@ -24,6 +24,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logweave.operators.reuse import cached
 
@@ -31,6 +32,7 @@ URL_CONF = "spark.logweave.jdbc.url"
 LOCAL_URL = "jdbc:derby:memory:logweave;create=true"
 ROW_KEY = "row_key"
 GROUP_KEY = "group_key"
+BATCH = "batch_id"
 ENTRY_KEY = "_entry_key"
 
 
@@ -201,6 +203,25 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
         run_statements(df.sparkSession, url, [_insert(url, table, stage, df.columns)], properties)
 
 
+def append_batch_jdbc(df: DataFrame, url: str, table: str, batch_id: int, properties: dict[str, str] | None = None,
+                      batch_size: int = 1000) -> None:
+    """Append the rows of a stream's batch, unless ``table`` holds that batch already.
+
+    The numbers of the batches are kept in ``<table>_batches`` and change in the same transaction.
+    """
+    spark, batches = df.sparkSession, f"{table}_batches"
+    number = _quoted(url, [BATCH])[0]
+    _ensure_table(spark.createDataFrame([], StructType([StructField(BATCH, LongType(), False)])), url, batches,
+                  properties or {}, BATCH)
+    done = f"SELECT {number} FROM {batches} WHERE {number} = {int(batch_id)}"
+    if read_jdbc(spark, url, query=done, properties=properties).first():
+        return
+    _ensure_table(df, url, table, properties or {})
+    with _staged(df, url, table, properties or {}, batch_size) as stage:
+        run_statements(spark, url, [f"INSERT INTO {batches} ({number}) VALUES ({int(batch_id)})",
+                                    _insert(url, table, stage, df.columns)], properties)
+
+
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
                 properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
     """Insert or replace rows of ``table`` by ``keys`` in one transaction.

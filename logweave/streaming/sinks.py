@@ -62,6 +62,13 @@ def jdbc_upsert_batches(url: str, table: str, keys: Sequence[str],
     return write
 
 
+def jdbc_append_batches(url: str, table: str, properties: dict[str, str] | None = None) -> BatchFn:
+    """Append each batch's rows once; a batch that is run again adds nothing.  One stream per table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        jdbc.append_batch_jdbc(batch, url, table, batch_id, properties)
+    return write
+
+
 def jdbc_book_batches(url: str, ledger: str, totals: str, groups: Sequence[str], count: str, sums: dict[str, str],
                       properties: dict[str, str] | None = None) -> BatchFn:
     """Add each batch's new rows to a ledger and its totals; rows that come again are not counted again."""

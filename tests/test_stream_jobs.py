@@ -11,7 +11,7 @@ import pytest
 from logweave.plans import calls, devices, recommend, search
 from logweave.sources import jdbc
 from logweave.streaming.runner import drain, run_available
-from logweave.streaming.sinks import BATCH_TIME, batch_text_folders, jdbc_book_batches
+from logweave.streaming.sinks import BATCH_TIME, batch_text_folders, jdbc_append_batches, jdbc_book_batches
 from logweave.streaming.sources import parquet_stream
 
 TOPIC = "partition int, offset bigint, ingest_ts timestamp, value string"
@@ -116,6 +116,20 @@ def test_a_failed_or_replayed_batch_leaves_ledger_and_totals_in_step(spark, scra
         assert stored() == ({("x", 3, 17), (None, 1, 1)}, 4)
 
 
+def test_a_replayed_batch_appends_nothing_twice(spark):
+    url, table = jdbc.database_url(spark), "appended_replay"
+    append = jdbc_append_batches(url, table)
+    rows = spark.createDataFrame([("x", 1), ("x", 1)], "who string, n int")
+    for batch_id in (0, 0, 1, 1, 0):
+        append(rows, batch_id)
+    assert jdbc.read_jdbc(spark, url, table).count() == 4
+    # Rows that the table can't take leave the batch open for another try.
+    with pytest.raises(Exception):
+        append(rows.withColumnRenamed("n", "m"), 2)
+    append(rows, 2)
+    assert jdbc.read_jdbc(spark, url, table).count() == 6
+
+
 def test_registered_model_job_recommends_unseen_movies(spark, small_tables):
     recs = recommend.movie_rating_model(spark, small_tables)
     assert recs.columns == ["user_id", "movie_id", "predicted_rating", "rank"]
