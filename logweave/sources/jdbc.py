@@ -277,6 +277,7 @@ def book_jdbc(df: DataFrame, url: str, ledger: str, totals: str, groups: Sequenc
     added = ", ".join(f"SUM(l.{c}) AS {t}" for t, c in zip(_quoted(url, list(sums)), _quoted(url, list(sums.values()))))
     with _staged(entries, url, ledger, typed, batch_size) as new, \
             _staged(touched, url, totals, totals_typed, batch_size) as keys:
+        _create_index(spark, url, keys, ROW_KEY, properties)
         run_statements(spark, url, [
             f"INSERT INTO {ledger} ({columns}) SELECT {columns} FROM {new} s "
             f"WHERE NOT EXISTS (SELECT 1 FROM {ledger} l WHERE l.{key} = s.{key})",
