@@ -202,23 +202,37 @@ def _numbered(found: list[dict], vocabulary: Vocabulary) -> tuple[np.ndarray, np
 
     The first numbers are places of common words and the end, the others rare words by rising hash.
     """
-    codes = np.concatenate([np.frombuffer(pa.decompress(r.pop("grams"), 16 * r["number"], "zstd"), np.int32).reshape(4, -1)
-                            for r in found], axis=1)
-    grams, at = codes[:3], codes[3].copy()
+    stop = np.cumsum([0] + [r["number"] for r in found])
+    codes = np.empty((4, stop[-1]), np.int32)
     met = np.zeros(len(vocabulary.words) + 1, bool)
-    met[grams[grams >= 0]] = True
+    for r, a, b in zip(found, stop, stop[1:]):
+        codes[:, a:b] = np.frombuffer(pa.decompress(r.pop("grams"), 16 * r["number"], "zstd"), np.int32).reshape(4, -1)
+        met[codes[:3, a:b][codes[:3, a:b] >= 0]] = True
     common = np.flatnonzero(met)
-    numbers = (np.cumsum(met, dtype=np.int32) - np.int32(1))[grams]
+    numbers = np.cumsum(met, dtype=np.int32) - np.int32(1)
     # Hashes are listed row by row for each slice.
     hashes, which = np.unique(np.concatenate([np.frombuffer(r.pop("hashes"), np.int64) for r in found]), return_inverse=True)
-    start = done = 0
-    for r in found:
-        of_slice = numbers[:, start:start + r["number"]]
-        rare = grams[:, start:start + r["number"]] < 0
+    done = 0
+    for a, b in zip(stop, stop[1:]):
+        grams = codes[:3, a:b]
+        rare = grams < 0
         count = int(rare.sum())
-        of_slice[rare] = len(common) + which[done:done + count]
-        start, done = start + r["number"], done + count
-    return numbers, at, common, hashes
+        grams[:] = numbers[grams]
+        grams[rare] = len(common) + which[done:done + count]
+        done += count
+    return codes[:3], codes[3], common, hashes
+
+
+def _keys(trigrams: np.ndarray, size: int) -> np.ndarray:
+    """One number for each trigram of words below ``size``, in the order of the trigrams."""
+    key = trigrams[0] * np.int64(size)
+    key += trigrams[1]
+    if size >= 1 << 21:
+        # Pairs and words together would not fit 64 bits.
+        key = np.unique(key, return_inverse=True)[1]
+    key *= size
+    key += trigrams[2]
+    return key
 
 
 def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, ends: int, total: float,
@@ -234,17 +248,11 @@ def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, en
         if r["rare"] is not None:
             number[len(common) + np.searchsorted(hashes, np.frombuffer(r["rare"], np.int64))] = np.frombuffer(r["n"], np.int64)
     size = len(number)
-    key = trigrams[0] * np.int64(size)
-    key += trigrams[1]
-    if size >= 1 << 21:
-        # Pairs and words together would not fit 64 bits.
-        key = np.unique(key, return_inverse=True)[1]
-    key *= size
-    key += trigrams[2]
-    first, which = places_of(key)
-    del key
-    grams = trigrams[:, first]
-    seen = np.bincount(which, at & 1, len(first))
+    first, which = places_of(_keys(trigrams, size))
+    # From here on each distinct trigram is kept once, and of every token only its place among them.
+    grams, at = trigrams[:, first], at.copy()
+    del trigrams, first
+    seen = np.bincount(which[at & 1 > 0], minlength=grams.shape[1]).astype(np.int32)
     with tempfile.TemporaryDirectory() as folder:
         write_trie(folder, grams[:, seen > 0], seen[seen > 0], size, discount, (number + 0.5) / total)
         trie = NgramTrie(folder)
@@ -252,9 +260,10 @@ def _score_part(rows: list[dict], vocabulary: Vocabulary, counts: np.ndarray, en
     stop = np.cumsum([r["number"] for r in found])
     for row, a, b in zip(found, np.concatenate(([0], stop[:-1])), stop):
         texts, of = np.unique(at[a:b] >> 1, return_inverse=True)
+        count = number[grams[2, which[a:b]]]
         yield {"slice": row["slice"], "at": texts.astype(np.uint32).tobytes(), "score": np.bincount(of, scores[which[a:b]]).astype(np.float32).tobytes(),
-               "base": np.bincount(of, np.log10(number[trigrams[2, a:b]] + 0.5)).tobytes(),
-               "known": np.bincount(of, number[trigrams[2, a:b]] > 0).astype(np.uint32).tobytes()}
+               "base": np.bincount(of, np.log10(count + 0.5)).tobytes(),
+               "known": np.bincount(of, count > 0).astype(np.uint32).tobytes()}
 
 
 def _by(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:

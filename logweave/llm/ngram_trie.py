@@ -24,7 +24,9 @@ def write_numbers(path: str, values: np.ndarray) -> None:
     width = max(0, (most // max(1, len(values))).bit_length() - 1)
     high = values >> width
     bits = np.zeros(int(high[-1] if len(high) else 0) + len(high) + 2, bool)
-    bits[high + np.arange(len(high))] = True
+    high += np.arange(len(high))
+    bits[high] = True
+    del high
     kind = next(k for k in (1, 2, 4, 8) if 8 * k >= width)
     (values & ((1 << width) - 1)).astype(f"u{kind}").tofile(path + ".low")
     np.array([width, kind], np.uint8).tofile(path + ".width")
@@ -82,10 +84,13 @@ def places_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(values)
     new = np.ones(len(values), bool)
     in_order = values[order]
+    del values
     np.not_equal(in_order[1:], in_order[:-1], out=new[1:])
     del in_order
-    which = np.empty(len(values), np.int32)
-    which[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    place = np.cumsum(new, dtype=np.int32)
+    place -= 1
+    which = np.empty(len(order), np.int32)
+    which[order] = place
     return order[new], which
 
 
@@ -108,39 +113,56 @@ def write_trie(folder: str, trigrams: np.ndarray, counts: np.ndarray, size: int,
     """
     earlier, before, word = trigrams
     width = np.int64(size)
-    counts = counts.astype(float)
     if lower is None:
         lower = (np.bincount(word, counts, size) + 1) / (counts.sum() + size)
     np.log10(lower).tofile(os.path.join(folder, "words"))
-    opening = earlier * width + before
     endings = before * width + word
     first, ending = places_of(endings)
     endings = endings[first]
     del first
+    opening = earlier * width + before
     # A pair may only open trigrams, as at the start of a text; it is then listed without a count.
-    pairs = _merged(endings, opening)
+    pairs = _merged(endings, opening[np.append(True, opening[1:] != opening[:-1])[:len(opening)]])
+    context = np.searchsorted(pairs, opening).astype(np.int32)
+    del opening
     place = np.searchsorted(pairs, endings).astype(np.int32)[ending]
     del endings, ending
-    chance = _write_level(os.path.join(folder, "level2"), pairs // size, pairs % size, size,
-                          np.bincount(place, counts, len(pairs)), lower[pairs % size], size, discount)
-    context, below, contexts = np.searchsorted(pairs, opening), chance[place], len(pairs)
-    del opening, pairs, place, chance
-    _write_level(os.path.join(folder, "level3"), context, word, contexts, counts, below, size, discount)
-
-
-def _write_level(path: str, context: np.ndarray, word: np.ndarray, contexts: int, counts: np.ndarray,
-                 below: np.ndarray, size: int, discount: float) -> np.ndarray:
-    """Store one level of the trie and return its n-grams' probabilities."""
+    pair_counts = np.bincount(place, counts, len(pairs))
+    first, last = (pairs // size).astype(np.int32), (pairs % size).astype(np.int32)
+    chance, rest = _chances(first, pair_counts, lower[last], size, discount)
+    write_numbers(os.path.join(folder, "level2"), pairs)
+    _write_codes(os.path.join(folder, "level2"), chance, rest)
+    contexts = len(pairs)
+    del pairs, pair_counts, first, last
+    below = chance[place]
+    del place, chance
+    chance, rest = _chances(context, counts, below, contexts, discount)
+    del counts, below
+    write_numbers(os.path.join(folder, "level3"), context * width + word)
+    del context, trigrams, earlier, before, word
+    _write_codes(os.path.join(folder, "level3"), chance, rest)
+
+
+def _chances(context: np.ndarray, counts: np.ndarray, below: np.ndarray, contexts: int,
+             discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """The probabilities of a level's n-grams, and the mass that each context leaves to the level below."""
     taken = np.minimum(counts, discount)
     mass = np.bincount(context, counts, contexts)
     rest = np.where(mass > 0, np.bincount(context, taken, contexts) / np.maximum(mass, 1), 1.0)
-    chance = (counts - taken) / np.maximum(mass[context], 1) + rest[context] * below
-    write_numbers(path, context * size + word)
+    # Step by step in place, as these arrays are the largest.
+    chance = np.subtract(counts, taken, out=taken)
+    chance /= np.maximum(mass, 1)[context]
+    lent = rest[context]
+    lent *= below
+    chance += lent
+    return chance, rest
+
+
+def _write_codes(path: str, chance: np.ndarray, rest: np.ndarray) -> None:
     for name, values in (("chance", chance), ("rest", rest)):
         codes, meanings = quantised(np.log10(values))
         codes.tofile(f"{path}.{name}")
         meanings.tofile(f"{path}.{name}.meanings")
-    return chance
 
 
 class NgramTrie:

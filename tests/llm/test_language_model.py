@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -29,6 +30,18 @@ def test_probabilities_after_any_context_sum_to_one(tmp_path):
     assert chances.sum(axis=1) == pytest.approx(1, abs=0.02)
 
 
+def test_building_a_trie_takes_little_memory(tmp_path):
+    keys = np.unique(np.random.default_rng(3).integers(0, 1000 ** 3, 400_000))
+    trigrams = np.stack(np.unravel_index(keys, (1000, 1000, 1000))).astype(np.int32)
+    counts = np.ones(len(keys), np.int32)
+    tracemalloc.start()
+    try:
+        write_trie(str(tmp_path), trigrams, counts, 1000, 0.75)
+        assert tracemalloc.get_traced_memory()[1] < 100 * len(keys)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("common", [5, 10_000])
 def test_counts_and_scores(spark, common):
     draw = random.Random(4)
