@@ -31,3 +31,13 @@ def test_each_delivery_is_one_trigger_also_after_a_stop(spark, scratch, file_row
     assert seen == [deliveries[-2]]
     replay_deliveries(feed, "batch_no", scratch, run(), file_rows)
     assert seen == [deliveries[-2], deliveries[9], deliveries[10]]
+
+
+@pytest.mark.parametrize("file_rows, partitions", [(3, "3"), (100, "1")])
+def test_a_trigger_has_as_many_partitions_as_the_largest_delivery_needs(spark, scratch, file_rows, partitions):
+    feed = spark.createDataFrame([(1, str(i)) for i in range(7)] + [(2, "x")], FEED)
+    used: list = []
+    replay_deliveries(feed, "batch_no", scratch, lambda ticks: used.append(spark.conf.get("spark.sql.shuffle.partitions")),
+                      file_rows)
+    assert used == [partitions]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
