Find the next row of a history in one reading and one full shuffle

Symptom: click_next_queries read and parsed the clicks twice and shuffled 73 MB for about 10 MB of input.
Evidence: All clicks were shuffled four times: to drop repeats, by user and hour, and again on both sides of a null-safe join that could not use that order. On 599,152 clicks, 73 MB were written and 73 MB read.
Fix: Rows are dealt by key and hour once; the window, the first value of each hour and the join all use them as they lie. Repeated clicks are no longer dropped beforehand, as they never count as a move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 777 -> 547 s, shuffle 0.79 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 164 -> 193 MB; at 6 GB of input CPU 4086 -> 2352 s, shuffle 4.69 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.67 GB, longest task 103 -> 107 s, peak JVM execution memory of a task 419 -> 721 MB; with hot keys, at 1 GB of input CPU 966 -> 573 s, shuffle 0.79 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 164 -> 193 MB.

@@ -19,17 +19,17 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: C
     Rows of the same ``keys`` (null equals null) follow each other by the columns ``order``,
     of which the first is a timestamp and none may be null.
     """
-    rows = df.withColumn("_hour", F.date_trunc("hour", order[0])).withColumn("_value", value)
-    backwards = [F.desc(c) for c in order]
+    # Null keys equal each other as fields of a struct.  The hours and the join use the rows as they are dealt here.
+    hour = F.date_trunc("hour", order[0]).alias("_hour")
+    dealt = df.select(F.struct(*keys, hour).alias("_part"), *[c for c in df.columns if c not in keys]).repartition("_part")
+    rows = dealt.withColumns({k: F.col("_part")[k] for k in keys}).withColumn("_value", value)
     before = (Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys, "_hour").orderBy(*backwards).rowsBetween(*before)
-    hours = rows.groupBy(*keys, "_hour").agg(
+    within = Window.partitionBy("_part").orderBy(*[F.desc(c) for c in order]).rowsBetween(*before)
+    here = rows.withColumn("_next", F.last("_value", ignorenulls=True).over(within))
+    hours = rows.groupBy("_part").agg(
         F.min(F.when(F.col("_value").isNotNull(), F.struct(*order, "_value")))["_value"].alias("_first"))
     beyond = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(*before)
-    later = hours.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_hour").alias("_h"),
-                         F.last("_first", ignorenulls=True).over(beyond).alias("_later"))
-    here = rows.withColumn("_next", F.last("_value", ignorenulls=True).over(within))
-    same = F.col("_hour") == F.col("_h")
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    return here.join(later, same, "left").select(*df.columns, F.coalesce("_next", "_later").alias(out))
+    later = hours.select("_part.*", "_first").select(
+        F.struct(*keys, "_hour").alias("_part"), F.last("_first", ignorenulls=True).over(beyond).alias("_later"))
+    return here.join(later.where(F.col("_later").isNotNull()), "_part", "left").select(
+        *df.columns, F.coalesce("_next", "_later").alias(out))

@@ -42,7 +42,8 @@ def session_lengths(clicks: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> Da
 
 def next_queries(clicks: DataFrame, k: int = 5, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     """Per query, the ``k`` queries that most users went on to in the same session."""
-    steps = with_next(clicks.select("user_id", "time", "query").distinct(), ["user_id"], ["time", "query"],
+    # Repeated clicks stay: they follow each other and are no move.
+    steps = with_next(clicks.select("user_id", "time", "query"), ["user_id"], ["time", "query"],
                       F.struct("time", "query"), "_next")
     pause = F.unix_seconds("_next.time") - F.unix_seconds("time")
     moves = (steps.where((pause <= pause_seconds) & (F.col("_next.query") != F.col("query")))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from logweave.operators import segment as seg
 from logweave.operators import similarity
+from logweave.operators.following import with_next
 from logweave.operators.numbering import number_rows
 from logweave.operators.ranges import range_lookup
 from logweave.operators.rank import top_k, top_k_per_group
 from logweave.plans.clicks import related_terms
+from logweave.plans.visits import next_queries
 
 WHITESPACE = " \t\n\x0b\f\r"
 
@@ -164,6 +166,22 @@ def test_rows_are_numbered_in_order(spark):
     assert number_rows(df.limit(0), ["v"]).count() == 0
 
 
+def test_next_values_match_brute_force(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, "a", "b", ""]), rng.choice([None, 1]), rng.randrange(90_000), i, rng.choice([None, None, i])) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, l int, s long, i int, v int").withColumn("t", F.timestamp_seconds("s"))
+    found = {r["i"]: r["next"] for r in with_next(df, ["k", "l"], ["t", "i"], F.col("v"), "next").collect()}
+    for k, l, s, i, _ in rows:
+        later = sorted((r[2], r[3]) for r in rows if r[:2] == (k, l) and (r[2], r[3]) > (s, i) and r[4] is not None)
+        assert found[i] == (later[0][1] if later else None)
+
+
+def test_repeated_clicks_are_no_moves(spark):
+    clicks = [("u", 0, "a"), ("u", 0, "a"), ("u", 0, "b"), ("u", 5, "b"), ("u", 5, "b"), ("u", 3700, "c"), (None, 3590, "a"), (None, 3610, "b")]
+    df = spark.createDataFrame(clicks, "user_id string, s long, query string").withColumn("time", F.timestamp_seconds("s"))
+    assert [tuple(r) for r in next_queries(df).collect()] == [("a", 1, "b", 2)]
+
+
 @pytest.mark.parametrize("users_per_group", [7, 1000])
 def test_similar_items_match_brute_force(spark, users_per_group):
     rng = random.Random(users_per_group)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from logweave.plans import calls, clicks, devices, ratings, search, words
+from logweave.plans import calls, clicks, devices, ratings, search, visits, words
+from logweave.session import settings
 from logweave.sources.files import load_table
 
 
@@ -44,3 +45,10 @@ def test_parse_splits_each_line_once(spark, small_tables):
 def test_device_payloads_are_parsed_once(spark, small_tables):
     for report in (devices.device_signal_windows, devices.device_signal_median_approx, devices.device_json_parse):
         assert plan(report(spark, small_tables)).count("parseJson") == 1
+
+
+def test_next_rows_are_found_in_one_reading(spark, small_tables):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for report in (visits.click_next_queries, calls.call_station_outages):
+            text = plan(report(spark, small_tables))
+            assert text.count("FileScan") == 1 and text.count("ReusedExchange") == 1
