@@ -43,13 +43,16 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met, products = np.zeros((BLOCK, BLOCK), bool), np.zeros((BLOCK, BLOCK))
         norms = np.zeros((2, BLOCK))
         for row in rows:
-            (one, a, n), (two, b, m) = ([np.array(row[side][c]) for c in ("place", "rating", "norm")] for side in ("ours", "theirs"))
-            products[one[:, None], two] += a[:, None] * b
-            met[one[:, None], two] = True
-            norms[0, one], norms[1, two] = n, m
+            (one, a), (two, b) = ([np.array(row[side][c]) for c in ("place", "rating")] for side in ("ours", "theirs"))
+            if row["norms"]:
+                norms[0, one], norms[1, two] = a, b
+            else:
+                products[one[:, None], two] += a[:, None] * b
+                met[one[:, None], two] = True
         for band in range(BLOCK // BAND):
             part = slice(band * BAND, (band + 1) * BAND)
-            if met[part].any():
+            # Users of other groups may have met where these have not, and need the norms.
+            if met[part].any() or norms.any():
                 packed = [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (met[part], products[part], norms[0, part], norms[1])]
                 yield pa.RecordBatch.from_arrays([*(pa.array([x], pa.int32()) for x in (low, high, band)),
                                                   *(pa.array([x], pa.binary()) for x in packed)],
@@ -63,29 +66,41 @@ def _nearest(k: int, digits: int):
         kind, shape = shapes[name]
         return np.frombuffer(pa.decompress(row[name], int(np.prod(shape)) * np.dtype(kind).itemsize, "zstd"), kind).reshape(shape)
 
+    def best(values: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # A stable order leaves the smaller number first among equals.
+        order = np.argsort(-values, axis=1, kind="stable")[:, :k]
+        return np.take_along_axis(values, order, axis=1), np.take_along_axis(numbers, order, axis=1)
+
+    def listed(first: int, values: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        item, at = np.nonzero(values > -np.inf)
+        return pa.RecordBatch.from_arrays([pa.array(item + first), pa.array(numbers[item, at]), pa.array(values[item, at])],
+                                          names=["item", "other", "similarity"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum the products of all groups of users, and keep the best ones of each item on both sides."""
-        for (low, high, band), rows in _groups(batches, ("low", "high", "band")):
-            met, products, ours, theirs = (np.zeros(shape, kind) for kind, shape in shapes.values())
-            for row in rows:
-                met |= opened(row, "met")
-                products += opened(row, "products")
-                ours, theirs = np.maximum(ours, opened(row, "low_norms")), np.maximum(theirs, opened(row, "high_norms"))
-            length = np.sqrt(np.outer(ours, theirs))
-            cosine = np.divide(products, length, out=np.zeros_like(products), where=length > 0)
-            cosine = np.floor(cosine * 10 ** digits + 0.5) / 10 ** digits
-            cosine[~met | (length == 0)] = -np.inf
-            first, other = low * BLOCK + band * BAND, high * BLOCK
-            if low == high:
-                cosine[np.arange(BAND), band * BAND + np.arange(BAND)] = -np.inf
-            for values, item_from, other_from in ((cosine, first, other), (cosine.T, other, first))[:1 if low == high else 2]:
-                # A stable order leaves the smaller number first among equals.
-                best = np.argsort(-values, axis=1, kind="stable")[:, :k]
-                found = np.take_along_axis(values, best, axis=1)
-                item, at = np.nonzero(found > -np.inf)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(item + item_from), pa.array(best[item, at] + other_from), pa.array(found[item, at])],
-                    names=["item", "other", "similarity"])
+        """Sum the products of all groups of users, and keep the best ones of each item on both sides.
+
+        Those of the second block's items are kept over all bands that follow each other.
+        """
+        for (low, high), bands in groupby(_groups(batches, ("low", "high", "band")), lambda group: group[0][:2]):
+            of_high = np.empty((BLOCK, 0)), np.empty((BLOCK, 0), int)
+            for (_, _, band), rows in bands:
+                met, products, ours, theirs = (np.zeros(shape, kind) for kind, shape in shapes.values())
+                for row in rows:
+                    met |= opened(row, "met")
+                    products += opened(row, "products")
+                    ours, theirs = np.maximum(ours, opened(row, "low_norms")), np.maximum(theirs, opened(row, "high_norms"))
+                length = np.sqrt(np.outer(ours, theirs))
+                cosine = np.divide(products, length, out=np.zeros_like(products), where=length > 0)
+                cosine = np.floor(cosine * 10 ** digits + 0.5) / 10 ** digits
+                cosine[~met | (length == 0)] = -np.inf
+                first = low * BLOCK + band * BAND
+                if low == high:
+                    cosine[np.arange(BAND), band * BAND + np.arange(BAND)] = -np.inf
+                else:
+                    numbers = np.broadcast_to(first + np.arange(BAND), (BLOCK, BAND))
+                    of_high = best(np.hstack([of_high[0], cosine.T]), np.hstack([of_high[1], numbers]))
+                yield listed(first, *best(cosine, np.broadcast_to(high * BLOCK + np.arange(BLOCK), cosine.shape)))
+            yield listed(high * BLOCK, *of_high)
 
     return run
 
@@ -104,19 +119,28 @@ def similar_items(ratings: DataFrame, user: str, item: str, rating: str, k: int
     entries = materialize(entries)
     norms = entries.groupBy("name").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm"))
     items = number_rows(norms, ["name"])
-    row = F.struct((F.col("number") % BLOCK).cast("int").alias("place"), "rating", "norm")
-    packed = entries.join(items, "name").groupBy("user", F.floor(F.col("number") / BLOCK).cast("int").alias("block")) \
-        .agg(F.collect_list(row).alias("row"))
-    columns = F.struct(*(F.col(f"row.{c}").alias(c) for c in ("place", "rating", "norm")))
+    # The norms go along as the ratings of one more user, the null one, not with every rating.
+    every = items.select(F.lit(None).alias("user"), "number", F.col("norm").alias("rating"))
+    dealt = entries.join(items.select("name", "number"), "name").select("user", "number", "rating").unionByName(every) \
+        .withColumn("user", F.struct("user"))
+    row = F.struct((F.col("number") % BLOCK).cast("short").alias("place"), "rating")
+    packed = dealt.groupBy("user", F.floor(F.col("number") / BLOCK).cast("int").alias("block")).agg(F.collect_list(row).alias("row"))
+    columns = F.struct(*(F.col(f"row.{c}").alias(c) for c in ("place", "rating")))
     packed = materialize(packed.select("user", "block", columns.alias("row")))
     groups = entries.select("user").distinct().count() // users_per_group + 1
     ours = packed.select("user", F.col("block").alias("low"), F.col("row").alias("ours"))
     theirs = packed.select("user", F.col("block").alias("high"), F.col("row").alias("theirs"))
-    pairs = ours.join(theirs, "user").where("low <= high").withColumn("users", F.pmod(F.xxhash64("user"), F.lit(groups)))
-    products = pairs.repartition("low", "high", "users").sortWithinPartitions("low", "high") \
-        .select("low", "high", "ours", "theirs").mapInArrow(_multiply, PRODUCTS)
-    cells = ["low", "high", "band"]
-    found = products.repartition(*cells).sortWithinPartitions(*cells).mapInArrow(_nearest(k, digits), FOUND)
+    pairs = ours.join(theirs, "user").where("low <= high").withColumn("users", F.pmod(F.xxhash64("user"), F.lit(groups))) \
+        .repartition("low", "high", "users").sortWithinPartitions("low", "high") \
+        .select("low", "high", F.col("user.user").isNull().alias("norms"), "ours", "theirs")
+    nearest = _nearest(k, digits)
+    if groups == 1:
+        # The products of two blocks are complete where they are made.  Dealing the best ones out at once
+        # keeps their sort out of the tasks that hold the sorted pairs.
+        found = pairs.mapInArrow(lambda batches: nearest(_multiply(batches)), FOUND).repartition("item")
+    else:
+        cells = ["low", "high", "band"]
+        found = pairs.mapInArrow(_multiply, PRODUCTS).repartition(*cells).sortWithinPartitions(*cells).mapInArrow(nearest, FOUND)
     best = top_k_per_group(found, ["item"], k, [F.desc("similarity"), F.asc("other")])
     names = items.select("number", "name")
     return best.join(names.toDF("item", "item_name"), "item").join(names.toDF("other", "other_name"), "other") \

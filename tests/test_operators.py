@@ -182,10 +182,10 @@ def test_repeated_clicks_are_no_moves(spark):
     assert [tuple(r) for r in next_queries(df).collect()] == [("a", 1, "b", 2)]
 
 
-@pytest.mark.parametrize("users_per_group", [7, 1000])
-def test_similar_items_match_brute_force(spark, users_per_group):
+@pytest.mark.parametrize("users_per_group, items", [(7, 700), (1000, 700), (7, 2100), (1000, 2100)])
+def test_similar_items_match_brute_force(spark, users_per_group, items):
     rng = random.Random(users_per_group)
-    rows = [(f"u{u}", f"m{m}", rng.choice([0.0, 1.0, 2.0, 5.0])) for u in range(40) for m in range(700) if rng.random() < 0.02 or u == 0]
+    rows = [(f"u{u}", f"m{m}", rng.choice([0.0, 1.0, 2.0, 5.0])) for u in range(40) for m in range(items) if rng.random() < 0.02 or u == 0]
     rows += [("u1", None, 1.0), (None, "m1", 3.0), ("u2", "m1", None)]
     found = similarity.similar_items(spark.createDataFrame(rows, "u string, m string, r double"), "u", "m", "r", 4,
                                      users_per_group=users_per_group)
@@ -200,3 +200,11 @@ def test_similar_items_match_brute_force(spark, users_per_group):
         pairs = [(-int(sum(r * vectors[o][u] for u, r in vectors[m].items() if u in vectors[o]) / (norms[m] * norms[o]) ** 0.5 * 1e6 + 0.5), o)
                  for o in vectors if o != m and norms[m] and norms[o] and vectors[m].keys() & vectors[o].keys()]
         assert got.get(m, []) == [(o, -s / 1e6) for s, o in sorted(pairs)[:4]]
+
+
+def test_products_of_one_group_are_not_shuffled(spark):
+    ratings = spark.createDataFrame([("u", "a", 1.0), ("u", "b", 2.0)], "u string, m string, r double")
+    for users_per_group, steps in ((1, 2), (2, 1)):
+        found = similarity.similar_items(ratings, "u", "m", "r", users_per_group=users_per_group)
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == steps
+        assert sorted(map(tuple, found.collect())) == [("a", 1, "b", 1.0), ("b", 1, "a", 1.0)]
