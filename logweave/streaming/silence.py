Silence alerts: find the gaps of a device without grouping by pandas

Symptom: device_silence_alerts took 3397 CPU seconds a GB, 2874 of them in Python.
Evidence: For each of 5,000 devices in a batch, pandas grouped some 65 records twice and built a result table, also for devices without a silence. This took far longer than reading the records.
Fix: The first and last contact of each hour are found by one sort and kept in a dictionary. A device without a silence gives no table, and its state is asked for once, not twice.
Effect: at 1 GB of input CPU 828 -> 652 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2840 -> 1720 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 818 -> 700 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,23 +37,29 @@ class LastContact(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         # Contacts in the same slot, which is as long as the longest silence, have none between them,
         # so the first and last of each slot suffice, however many records a busy sender has.
-        spans = pd.DataFrame({"first": [], "last": []}, dtype="int64")
+        # Most senders have few records in a batch, for which grouping by pandas takes far longer than this.
+        spans: dict[int, tuple[int, int]] = {}
         for chunk in rows:
-            at = chunk["at"].astype("int64")
-            found = at.groupby(at // self._longest).agg(first="min", last="max")
-            spans = pd.concat([spans, found]).groupby(level=0).agg({"first": "min", "last": "max"})
-        before = self._last.get()[0] if self._last.exists() else None
-        last, silences = before, []
-        for first, latest in spans.sort_index().itertuples(index=False):
+            at = np.sort(chunk["at"].astype("int64"))
+            slots, starts = np.unique(at // self._longest, return_index=True)
+            ends = np.append(starts[1:], len(at)) - 1
+            for slot, first, latest in zip(slots.tolist(), at[starts].tolist(), at[ends].tolist()):
+                known = spans.get(slot, (first, latest))
+                spans[slot] = min(known[0], first), max(known[1], latest)
+        held = self._last.get()
+        before = last = held[0] if held else None
+        silences = []
+        for _, (first, latest) in sorted(spans.items()):
             if last is not None and first - last > self._longest:
-                silences.append((key[0], last, int(first)))
-            last = int(latest) if last is None else max(last, int(latest))
+                silences.append((key[0], last, first))
+            last = latest if last is None else max(last, latest)
         if last != before:
             if before is not None:
                 self._handle.deleteTimer(self._alarm(before))
             self._handle.registerTimer(self._alarm(last))
             self._last.update((last,))
-        yield pd.DataFrame(silences, columns=["sender", "since", "until"]).astype({"until": "Int64"})
+        if silences:
+            yield pd.DataFrame(silences, columns=["sender", "since", "until"])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         alert = {"sender": [key[0]], "since": [self._last.get()[0]], "until": pd.array([None], dtype="Int64")}

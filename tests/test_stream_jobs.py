@@ -5,12 +5,16 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
+from unittest import mock
 
+import pandas as pd
 import pytest
 
 from logweave.plans import calls, devices, recommend, search
 from logweave.sources import jdbc
 from logweave.streaming.runner import drain, run_available
+from logweave.streaming.silence import LastContact
 from logweave.streaming.sinks import BATCH_TIME, batch_text_folders, jdbc_append_batches, jdbc_book_batches
 from logweave.streaming.sources import parquet_stream
 
@@ -160,3 +164,22 @@ def test_silence_is_raised_before_the_device_returns(spark, scratch):
     assert contacts((120.5, None)) == [("b", 60, None), ("c", 60, None)]
     assert contacts((130, "b"), (195, "b")) == [
         ("a", 119, None), ("b", 60, 130), ("b", 130, 195), ("c", 60, None)]
+
+
+@pytest.mark.parametrize("held", [None, 0, 5_000])
+def test_silences_of_records_in_any_order(held):
+    last = mock.Mock()
+    last.exists.return_value, last.get.return_value = held is not None, None if held is None else (held,)
+    watch = LastContact(1000)
+    watch.init(mock.Mock(getValueState=lambda *_: last))
+    rng = random.Random(3)
+    times = [rng.choice([0, 40_000]) + rng.randrange(30_000) for _ in range(60)]
+    found = pd.concat(watch.handleInputRows(("d",), iter([pd.DataFrame({"at": times[i::7]}) for i in range(7)]), None))
+    # A record older than the last one known closes nothing.
+    known = sorted(t for t in times if held is None or t > held)
+    known = known if held is None else [held, *known]
+    assert found.values.tolist() == [["d", a, b] for a, b in zip(known, known[1:]) if b - a > 1000]
+    last.update.assert_called_once_with((known[-1],))
+    # Most senders are not silent; nothing is built for them.
+    last.exists.return_value, last.get.return_value = True, (70_000,)
+    assert list(watch.handleInputRows(("d",), iter([pd.DataFrame({"at": [70_500, 70_001]})]), None)) == []
